@@ -138,16 +138,16 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     return check_unique(df, [key], f"primary_key:{key}")
 
 
-def check_foreign_key(df: DataFrame, key: str, parent_keys: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """Flag rows whose non-NULL key names no row of parent_keys.
+def check_foreign_key(df: DataFrame, key: str, parents: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """Flag rows whose non-NULL key names no row of parents.
 
-    parent_keys must hold each key at most once (the accepted rows of a table whose
-    primary key is enforced do), so the left join never multiplies child rows.
+    parents must hold each key at most once (the accepted rows of a table whose primary
+    key is enforced do), so the left join never multiplies child rows. Columns named in
+    carry come along from the parent, so later steps need no second join.
     """
-    parent_key = parent_key or key
     found = "_parent_found"
-    parents = parent_keys.select(F.col(parent_key).alias(key), F.lit(True).alias(found))
-    joined = df.join(parents, on=key, how="left")
+    side = parents.select(F.col(key), *[F.col(c) for c in carry], F.lit(True).alias(found))
+    joined = df.join(side, on=key, how="left")
     rule = violation(f"foreign_key:{key}", F.col(key).isNotNull() & F.col(found).isNull())
     return add_violations(joined, rule).drop(found)
 

@@ -133,7 +133,7 @@ def per_diem_rate_by_agency(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("duracao_dias").cast("bigint").alias("days"),
-            F.sum("valor_diarias").alias("per_diem"),
+            F.sum("valor_diarias").cast("decimal(22,2)").alias("per_diem"),
         )
         .withColumn("rate", F.col("per_diem").cast("double") / F.col("days").cast("double"))
     )

@@ -83,16 +83,19 @@ def accepted_trips(raw_viagem: DataFrame) -> DataFrame:
     return accepted(trip_rows(raw_viagem)).select(*TRIP_COLUMNS)
 
 
-def child_rows(raw_child: DataFrame, spec: SilverTable, trip_ids: DataFrame) -> DataFrame:
+def child_rows(
+    raw_child: DataFrame, spec: SilverTable, trips: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every raw child row, typed, with row rules, uniqueness and the trip foreign key.
 
-    trip_ids holds the ids of accepted trips (unique by the trip primary key).
+    trips holds accepted trips (unique by the trip primary key); the trip columns named
+    in carry are attached to each child row by the same join that checks the key.
     """
     raw, keep = _prepare(raw_child, spec)
     rows = conform(raw, spec, keep)
     if spec.unique:
         rows = check_unique(rows, list(spec.unique), "unique:" + ",".join(spec.unique))
-    return check_foreign_key(rows, spec.foreign_key, trip_ids.select("id_viagem"))
+    return check_foreign_key(rows, spec.foreign_key, trips, carry)
 
 
 def number_rows(rows: DataFrame, spec: SilverTable, positioned_input: DataFrame | None) -> DataFrame:
@@ -104,9 +107,9 @@ def number_rows(rows: DataFrame, spec: SilverTable, positioned_input: DataFrame
     return rows.withColumn(spec.identity, F.monotonically_increasing_id() + F.lit(1))
 
 
-def accepted_children(raw_child: DataFrame, spec: SilverTable, trip_ids: DataFrame) -> DataFrame:
+def accepted_children(raw_child: DataFrame, spec: SilverTable, trips: DataFrame) -> DataFrame:
     """The typed child table: accepted rows, numbered, in the table's column order."""
-    rows = accepted(child_rows(raw_child, spec, trip_ids))
+    rows = accepted(child_rows(raw_child, spec, trips))
     numbered = number_rows(rows, spec, raw_child if has_position(raw_child) else None)
     return numbered.select(spec.identity, *spec.column_names)
 
