@@ -140,9 +140,13 @@ def decode_cp1252_check(spark: SparkSession, folder: str) -> DataFrame:
     return decode_check_of(required_file_bytes(read_archives(spark, folder)))
 
 
-def file_facts(archives: DataFrame) -> DataFrame:
-    """Per present, non-empty required file: header, record counts, quoting and encoding."""
-    records = required_file_records(archives)
+def file_facts(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per present, non-empty required file: header, record counts, quoting and encoding.
+
+    records may be a staged copy of required_file_records(archives), so the files are
+    tokenized once per job.
+    """
+    records = records if records is not None else required_file_records(archives)
     per_file = records.groupBy("path", "file_name").agg(
         F.max_by("fields", F.when(F.col("record_no") == 0, F.lit(1)).otherwise(F.lit(0))).alias("_first"),
         F.count_if(F.col("record_no") == 0).alias("_has_header"),
@@ -184,7 +188,7 @@ def check_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 # --- verdicts ---------------------------------------------------------------------------
 
 
-def archive_verdicts(archives: DataFrame) -> DataFrame:
+def archive_verdicts(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Per archive: accepted or rejected, with every reason it fails, ascending."""
     members = archive_members(archives)
     archive_level = members.groupBy("path").agg(
@@ -194,7 +198,7 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
     manifest = manifest_of(members).filter(F.col("status") != "ok").select(
         "path", F.concat(F.col("status"), F.lit(":"), F.col("file_name")).alias("reason")
     )
-    facts = file_facts(archives)
+    facts = file_facts(archives, records)
     file_reasons = facts.select(
         "path",
         F.explode(
@@ -231,11 +235,14 @@ def archive_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return archive_verdicts(read_archives(spark, folder))
 
 
-def valid_records(archives: DataFrame) -> DataFrame:
+def valid_records(
+    archives: DataFrame, records: DataFrame | None = None, verdicts: DataFrame | None = None
+) -> DataFrame:
     """Data records (header excluded) of the four files of every valid archive."""
-    valid = archive_verdicts(archives).filter(F.col("status") == "accepted").select("path")
-    records = required_file_records(archives).filter(F.col("record_no") > 0)
-    return records.join(valid, "path", "left_semi")
+    records = records if records is not None else required_file_records(archives)
+    verdicts = verdicts if verdicts is not None else archive_verdicts(archives, records)
+    valid = verdicts.filter(F.col("status") == "accepted").select("path")
+    return records.filter(F.col("record_no") > 0).join(valid, "path", "left_semi")
 
 
 def raw_rows_of(records: DataFrame, file_name: str, keep: tuple[str, ...] = ("path",)) -> DataFrame:
@@ -251,10 +258,11 @@ def scan_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw_rows_of(valid_records(read_archives(spark, folder)), "2025_Viagem.csv")
 
 
-def raw_load_counts_of(archives: DataFrame) -> DataFrame:
-    valid = archive_verdicts(archives).filter(F.col("status") == "accepted").select("path")
+def raw_load_counts_of(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    records = records if records is not None else required_file_records(archives)
+    valid = archive_verdicts(archives, records).filter(F.col("status") == "accepted").select("path")
     per_table = valid.select("path", F.explode(_required_names()).alias("file_name"))
-    counts = required_file_records(archives).filter(F.col("record_no") > 0).groupBy("path", "file_name").agg(
+    counts = records.filter(F.col("record_no") > 0).groupBy("path", "file_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
     return per_table.join(counts, ["path", "file_name"], "left").select(
