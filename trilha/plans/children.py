@@ -370,3 +370,41 @@ def leg_itinerary_gaps(spark: SparkSession, folder: str) -> DataFrame:
         "next_origem_cidade",
         "next_origem_uf",
     )
+
+
+def city_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities grouped into networks connected by accepted legs, in either direction.
+
+    A city is a (cidade, uf) pair with a named city; the component is named by its
+    smallest member 'cidade/uf', and size counts its cities.
+    """
+    from trilha.operators.graph import connected_components
+
+    leg = legs(spark, folder).select("origem_cidade", "origem_uf", "destino_cidade", "destino_uf")
+
+    def key(c, u):
+        return F.to_json(F.struct(F.col(c).alias("c"), F.col(u).alias("u")))
+
+    ends = leg.select(F.col("origem_cidade").alias("cidade"), F.col("origem_uf").alias("uf")).unionByName(
+        leg.select(F.col("destino_cidade").alias("cidade"), F.col("destino_uf").alias("uf"))
+    )
+    nodes = (
+        ends.filter(F.col("cidade").isNotNull())
+        .distinct()
+        .select(
+            "cidade",
+            "uf",
+            key("cidade", "uf").alias("key"),
+            F.concat(F.col("cidade"), F.lit("/"), F.coalesce(F.col("uf"), F.lit(""))).alias("display"),
+        )
+    )
+    edges = leg.filter(F.col("origem_cidade").isNotNull() & F.col("destino_cidade").isNotNull()).select(
+        key("origem_cidade", "origem_uf").alias("src"), key("destino_cidade", "destino_uf").alias("dst")
+    )
+    components = connected_components(nodes.select("key", "display"), edges)
+    sizes = components.groupBy("component_key").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
+    return (
+        nodes.join(components, "key")
+        .join(sizes, "component_key")
+        .select("cidade", "uf", "component", "size")
+    )
