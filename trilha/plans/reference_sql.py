@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib.resources import files
 
 # Relations a report's SQL may read, each defined by its own .sql file.
-SHARED_RELATIONS = ("silver_viagem",)
+SHARED_RELATIONS = ("silver_viagem", "silver_pagamento", "silver_passagem", "silver_trecho_rows", "silver_trecho")
 
 
 def sql_text(name: str) -> str:
@@ -18,9 +18,10 @@ def sql_text(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The full statement for one query: shared relations first, then the query."""
+    """The full statement for one query: the shared relations it may read, then the query."""
     body = sql_text(name).strip().rstrip(";")
-    if name in SHARED_RELATIONS:
+    deps = SHARED_RELATIONS[: SHARED_RELATIONS.index(name)] if name in SHARED_RELATIONS else SHARED_RELATIONS
+    if not deps:
         return body
-    ctes = ",\n".join(f"{r} AS (\n{sql_text(r).strip().rstrip(';')}\n)" for r in SHARED_RELATIONS)
+    ctes = ",\n".join(f"{r} AS (\n{sql_text(r).strip().rstrip(';')}\n)" for r in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
