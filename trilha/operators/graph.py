@@ -43,20 +43,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .agg(F.min("label").alias("_nl"))
         )
         stepped = labels.join(from_neighbours, "key", "left").select(
-            "key", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "key", F.col("label").alias("_old"), F.least("label", F.coalesce("_nl", "label")).alias("label")
         )
         target = stepped.select(F.col("key").alias("_t"), F.col("label").alias("_tl"))
-        jumped = stepped.join(target, F.col("label.key") == F.col("_t"), "left").select(
-            "key", F.least("label", F.coalesce("_tl", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "key")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        jumped = (
+            stepped.join(target, F.col("label.key") == F.col("_t"), "left")
+            .select("key", "_old", F.least("label", F.coalesce("_tl", "label")).alias("label"))
+            .withColumn("_changed", F.col("label") != F.col("_old"))
+            .drop("_old")
+            .checkpoint(eager=True)
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.drop("_changed")
+        if jumped.filter("_changed").limit(1).count() == 0:
             converged = True
             break
     if not converged:

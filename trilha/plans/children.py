@@ -379,8 +379,15 @@ def city_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
     smallest member 'cidade/uf', and size counts its cities.
     """
     from trilha.operators.graph import connected_components
+    from trilha.session import checkpoint_root
 
-    leg = legs(spark, folder).select("origem_cidade", "origem_uf", "destino_cidade", "destino_uf")
+    checkpoint_root(spark)
+    leg = (
+        legs(spark, folder)
+        .select("origem_cidade", "origem_uf", "destino_cidade", "destino_uf")
+        .distinct()
+        .checkpoint(eager=True)
+    )
 
     def key(c, u):
         return F.to_json(F.struct(F.col(c).alias("c"), F.col(u).alias("u")))

@@ -19,10 +19,23 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing raw text is CPU-bound; a small table stored as one row group would otherwise
+    be parsed by a single task. Large inputs already have more splits than cores, so for
+    them nothing changes and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, table: str, positioned: bool = False) -> DataFrame:
     """A raw table; with positioned=True each row also carries its file and row index."""
     df = read_table(spark, folder, table)
-    return with_position(df) if positioned else df
+    return spread_small_input(with_position(df) if positioned else df)
 
 
 def input_file_count(df: DataFrame) -> int:
