@@ -70,3 +70,22 @@ def test_silver_publish_matches_layer_counts_and_is_stable(spark, data_dir, tmp_
     q = read_published(spark, root, "quarantine_trecho")
     assert q.filter(F.size("violations") == 0).count() == 0
     assert q.count() == expected["silver_trecho"][2]
+
+
+def test_upsert_one_by_one_equals_all_at_once(spark, data_dir, tmp_path):
+    from trilha.plans.ingest import merge_deliveries_latest_wins
+
+    folder = f"{data_dir}/sf0.001"
+    archives = read_archives(spark, folder).orderBy("modificationTime", "path")
+    paths = [r.path for r in archives.select("path").collect()]
+    root = str(tmp_path / "merged")
+    # arrival order, in three deliveries; the middle one is applied twice
+    thirds = [paths[: len(paths) // 3], paths[len(paths) // 3: 2 * len(paths) // 3], paths[2 * len(paths) // 3:]]
+    for chunk in (thirds[0], thirds[1], thirds[1], thirds[2]):
+        load.upsert_latest_trips(spark, archives.filter(F.col("path").isin(chunk)), root)
+    merged = read_published(spark, root, load.MERGED_TRIPS)
+    expected = merge_deliveries_latest_wins(spark, folder)
+    assert merged.count() == expected.count() > 0
+    assert _same(merged, expected.select(*merged.columns))
+    ids = merged.groupBy("id_viagem").agg(F.countDistinct("path").alias("archives"))
+    assert ids.filter("archives > 1").count() == 0

@@ -1,4 +1,4 @@
-"""trilha: contract-checked ingest and conformance of travel-spending deliveries on Spark.
+"""trilha: schema-checked ingest and conformance of travel-spending deliveries on Spark.
 
 Zipped, delimited deliveries become raw text tables, then typed Silver tables whose
 relational rules (required values, ranges, lengths, unique and foreign keys) are checked

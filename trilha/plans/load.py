@@ -139,3 +139,25 @@ def build_and_publish_silver(spark: SparkSession, folder: str, root: str | None
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     return latest_run(spark, root)
+
+
+MERGED_TRIPS = "merged_viagem"
+
+
+def upsert_latest_trips(spark: SparkSession, archives: DataFrame, root: str) -> str:
+    """Merge the trip rows of these archives into the persistent merged trip table.
+
+    The table keyed by trip id keeps, per id, the rows of the most recently arrived
+    archive. New rows and the current table are merged with the same latest-wins rule and
+    published as a new run, so applying deliveries one at a time gives the same table as
+    applying them together, and applying the same archives again changes nothing.
+    """
+    from trilha.plans.ingest import latest_trip_rows
+
+    new_rows = raw_rows_of(valid_records(archives), "2025_Viagem.csv").join(
+        archives.select("path", "modificationTime"), "path"
+    )
+    if latest_run(spark, root) is not None:
+        current = read_published(spark, root, MERGED_TRIPS).drop("id_viagem")
+        new_rows = new_rows.unionByName(current)
+    return publish(spark, root, {MERGED_TRIPS: latest_trip_rows(new_rows)})

@@ -151,29 +151,19 @@ def trip_duration_counts(spark: SparkSession, folder: str) -> DataFrame:
 def top_trips_per_agency(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most expensive accepted trips of every agency.
 
-    A per-agency window would put a hot agency's trips in one task, so the top k are
-    first taken inside each (agency, hash bucket of trip id) group, which bounds every
-    window partition; only those candidates meet in the final per-agency ranking.
+    A row_number window filtered to rank <= k is planned with a partial group limit
+    before the shuffle, so each map task sends at most k rows per agency and a hot
+    agency never brings all its trips to one task.
     """
     order = [F.col("valor_total").desc(), F.col("id_viagem").asc()]
-    base = trips(spark, folder).filter(F.col("valor_total").isNotNull()).select(
-        AGENCY, "id_viagem", "valor_total", "nome_viajante", "data_inicio"
-    )
-    return _top_k_per_group(base, [AGENCY], order, k).withColumnRenamed("_rank", "rank").select(
-        AGENCY, "rank", "id_viagem", "valor_total", "nome_viajante", "data_inicio"
+    ranked = (
+        trips(spark, folder)
+        .filter(F.col("valor_total").isNotNull())
+        .select(AGENCY, "id_viagem", "valor_total", "nome_viajante", "data_inicio")
+        .withColumn("rank", F.row_number().over(Window.partitionBy(AGENCY).orderBy(*order)))
+        .filter(F.col("rank") <= k)
     )
-
-
-TOP_K_BUCKETS = 64
-
-
-def _top_k_per_group(df: DataFrame, keys: list[str], order, k: int, salt_col: str = "id_viagem") -> DataFrame:
-    """Exact top k rows per group in two rounds: per (group, bucket), then per group."""
-    bucket = F.pmod(F.xxhash64(F.col(salt_col)), F.lit(TOP_K_BUCKETS))
-    local = Window.partitionBy(*keys, bucket).orderBy(*order)
-    candidates = df.withColumn("_local", F.row_number().over(local)).filter(F.col("_local") <= k).drop("_local")
-    final = Window.partitionBy(*keys).orderBy(*order)
-    return candidates.withColumn("_rank", F.row_number().over(final)).filter(F.col("_rank") <= k)
+    return ranked.select(AGENCY, F.col("rank").cast("int").alias("rank"), "id_viagem", "valor_total", "nome_viajante", "data_inicio")
 
 
 def spend_outliers_by_agency(spark: SparkSession, folder: str) -> DataFrame:

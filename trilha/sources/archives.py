@@ -22,6 +22,7 @@ import csv
 import io
 import itertools
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -85,16 +86,23 @@ def resolve_member(name: str) -> str | None:
     return "/".join(parts)
 
 
-def _open_zip(content: bytes) -> zipfile.ZipFile | None:
-    """The opened archive, or None when it is not a complete, intact ZIP."""
+# Errors raised by an incomplete or damaged archive, on opening or while reading a member.
+ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError, zlib.error)
+
+
+def _open_zip(content: bytes, verify: bool = False) -> zipfile.ZipFile | None:
+    """The opened archive, or None when it is not a complete ZIP.
+
+    verify also reads every member and checks its CRC, which the member listing does once
+    per archive; the other passes skip it (a damaged archive is rejected by the listing,
+    and read errors there only end that archive's output).
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        if zf.testzip() is not None:
+        if verify and zf.testzip() is not None:
             return None
         return zf
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError):
-        return None
-    except Exception:
+    except ZIP_ERRORS:
         return None
 
 
@@ -114,7 +122,7 @@ def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     out: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
+            zf = _open_zip(content, verify=True) if content is not None else None
             if zf is None:
                 out.append((path, None, None, None, None, "bad_archive"))
             else:
@@ -143,15 +151,18 @@ def scan_bytes_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...
                 if info.file_size == 0:
                     continue
                 bad, first, offset = 0, None, 0
-                with zf.open(info) as fh:
-                    while chunk := fh.read(1 << 20):
-                        for b in UNDEFINED_CP1252:
-                            n = chunk.count(b)
-                            if n:
-                                bad += n
-                                pos = offset + chunk.find(bytes([b]))
-                                first = pos if first is None else min(first, pos)
-                        offset += len(chunk)
+                try:
+                    with zf.open(info) as fh:
+                        while chunk := fh.read(1 << 20):
+                            for b in UNDEFINED_CP1252:
+                                n = chunk.count(b)
+                                if n:
+                                    bad += n
+                                    pos = offset + chunk.find(bytes([b]))
+                                    first = pos if first is None else min(first, pos)
+                            offset += len(chunk)
+                except ZIP_ERRORS:
+                    continue
                 out.append((path, info.filename, name, info.file_size, bad, first))
         if out:
             yield _frame(out, BYTES_SCHEMA)
@@ -176,28 +187,32 @@ def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...]
             for name, info in sorted(_required_members(zf, required).items()):
                 if info.file_size == 0:
                     continue
-                with zf.open(info) as raw:
-                    text = io.TextIOWrapper(raw, encoding="cp1252", errors="replace", newline="")
-                    reader = csv.reader(
-                        itertools.chain(text, _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
-                    )
-                    header_fields = None
-                    record_no = 0
-                    for fields in reader:
-                        if not fields:
-                            continue
-                        if fields == [_END_MARK[1:]]:
-                            break
-                        open_quote = fields[-1].endswith(_END_MARK)
-                        if open_quote:
-                            fields[-1] = fields[-1][: -len(_END_MARK)]
-                        if header_fields is None:
-                            header_fields = len(fields)
-                        out.append((path, name, record_no, fields, header_fields, open_quote))
-                        record_no += 1
-                        if len(out) >= BATCH_ROWS:
-                            yield _frame(out, RECORD_SCHEMA)
-                            out = []
+                try:
+                    with zf.open(info) as raw:
+                        text = io.TextIOWrapper(raw, encoding="cp1252", errors="replace", newline="")
+                        reader = csv.reader(
+                            itertools.chain(text, _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
+                        )
+                        header_fields = None
+                        record_no = 0
+                        for fields in reader:
+                            if not fields:
+                                continue
+                            if fields == [_END_MARK[1:]]:
+                                break
+                            open_quote = fields[-1].endswith(_END_MARK)
+                            if open_quote:
+                                fields[-1] = fields[-1][: -len(_END_MARK)]
+                            if header_fields is None:
+                                header_fields = len(fields)
+                            out.append((path, name, record_no, fields, header_fields, open_quote))
+                            record_no += 1
+                            if len(out) >= BATCH_ROWS:
+                                yield _frame(out, RECORD_SCHEMA)
+                                out = []
+                except ZIP_ERRORS:
+                    # a damaged archive: the listing rejects it, its records are never loaded
+                    continue
                 if len(out) >= BATCH_ROWS:
                     yield _frame(out, RECORD_SCHEMA)
                     out = []
