@@ -89,3 +89,43 @@ def test_upsert_one_by_one_equals_all_at_once(spark, data_dir, tmp_path):
     assert _same(merged, expected.select(*merged.columns))
     ids = merged.groupBy("id_viagem").agg(F.countDistinct("path").alias("archives"))
     assert ids.filter("archives > 1").count() == 0
+
+
+def test_silver_jobs_write_table_and_quarantine(spark, data_dir, tmp_path):
+    from trilha.plans import jobs
+
+    folder = f"{data_dir}/odd"
+    root = str(tmp_path / "trips")
+    trips = jobs.build_silver_viagem(spark, folder, root)
+    quarantine = read_published(spark, root, "quarantine_viagem")
+    raw = spark.read.parquet(f"{folder}/raw_viagem.parquet")
+    assert trips.count() + quarantine.count() == raw.count()
+    assert quarantine.filter(F.size("violations") == 0).count() == 0
+    legs_root = str(tmp_path / "legs")
+    legs = jobs.build_silver_trecho(spark, folder, legs_root)
+    legs_q = read_published(spark, legs_root, "quarantine_trecho")
+    assert legs.count() + legs_q.count() == spark.read.parquet(f"{folder}/raw_trecho.parquet").count()
+    assert legs.select("id_trecho").distinct().count() == legs.count()
+
+
+def test_expand_archives_stages_member_bytes(spark, tmp_path):
+    import io
+    import zipfile
+
+    from archive_builder import ARCHIVE_SCHEMA, archive_row, good_members, make_zip
+    from trilha.plans import jobs
+
+    safe = good_members()
+    rows = [
+        archive_row("file:/landing/safe.zip", make_zip(safe)),
+        archive_row("file:/landing/unsafe.zip", make_zip({**good_members(), "../x.csv": b"x"})),
+    ]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(str(folder / "delivery_archives.parquet"))
+    root = str(tmp_path / "expanded")
+    listing = jobs.expand_archives(spark, str(folder), root)
+    assert listing.count() == 9
+    staged = {r.member: bytes(r.content) for r in read_published(spark, root, "staged_members").collect()}
+    assert set(staged) == set(safe)
+    with zipfile.ZipFile(io.BytesIO(make_zip(safe))) as zf:
+        assert all(staged[n] == zf.read(n) for n in safe)

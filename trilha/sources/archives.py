@@ -50,6 +50,10 @@ MEMBER_SCHEMA = "path string, member_index int, member string, size bigint, reso
 BYTES_SCHEMA = (
     "path string, member string, file_name string, size bigint, bad_bytes bigint, first_bad_offset bigint"
 )
+STAGED_SCHEMA = "path string, member string, resolved string, size bigint, content binary"
+# Bytes of member content per Arrow batch when staging members.
+STAGE_BATCH_BYTES = 64 << 20
+
 RECORD_SCHEMA = (
     "path string, file_name string, record_no bigint, fields array<string>, "
     "header_fields int, open_quote boolean"
@@ -138,6 +142,33 @@ def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield _frame(out, MEMBER_SCHEMA)
 
 
+def stage_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas helper: the bytes of every file member of safe, readable archives."""
+    out: list[tuple] = []
+    held = 0
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            zf = _open_zip(content) if content is not None else None
+            if zf is None:
+                continue
+            infos = [i for i in zf.infolist() if not i.is_dir()]
+            resolved = [resolve_member(i.filename) for i in infos]
+            if any(r is None for r in resolved):
+                continue
+            for info, res in zip(infos, resolved):
+                try:
+                    data = zf.read(info)
+                except ZIP_ERRORS:
+                    continue
+                out.append((path, info.filename, res, info.file_size, data))
+                held += len(data)
+                if held >= STAGE_BATCH_BYTES:
+                    yield _frame(out, STAGED_SCHEMA)
+                    out, held = [], 0
+    if out:
+        yield _frame(out, STAGED_SCHEMA)
+
+
 def scan_bytes_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...] = REQUIRED_FILES) -> Iterator[pd.DataFrame]:
     """mapInPandas helper: per required, non-empty member, the undefined-byte count and
     the offset of the first one, read in bounded chunks."""
@@ -255,6 +286,12 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInPandas(list_members_batches, MEMBER_SCHEMA)
 
 
+def staged_members(archives: DataFrame) -> DataFrame:
+    """Every file member (with its bytes) of readable archives whose paths are all safe."""
+    _ship_helpers()
+    return archives.select("path", "content").mapInPandas(stage_members_batches, STAGED_SCHEMA)
+
+
 def required_file_bytes(archives: DataFrame) -> DataFrame:
     """Undefined-byte statistics of each required, non-empty CSV member."""
     _ship_helpers()
