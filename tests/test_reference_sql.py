@@ -48,6 +48,9 @@ CASES = {
     "leg_sequence_gaps": children.leg_sequence_gaps,
     "legs_outside_trip_period": children.legs_outside_trip_period,
     "leg_itinerary_gaps": children.leg_itinerary_gaps,
+    "rejection_rate_by_agency": reports.rejection_rate_by_agency,
+    "payment_coverage_by_agency": children.payment_coverage_by_agency,
+    "repeated_payments": children.repeated_payments,
 }
 
 

@@ -415,3 +415,35 @@ def city_connectivity_components(spark: SparkSession, folder: str) -> DataFrame:
         .join(sizes, "component_key")
         .select("cidade", "uf", "component", "size")
     )
+
+
+def payment_coverage_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared trip spend against accepted payments, per trip agency.
+
+    declared sums the accepted trips' total value; paid sums their accepted payments
+    (aggregated per trip first, never joined row to row); coverage = paid / declared.
+    """
+    trips = _trips(spark, folder)
+    paid = payments(spark, folder, trips=trips).groupBy("id_viagem").agg(F.sum("valor").alias("paid"))
+    per_trip = trips.select("id_viagem", AGENCY, "valor_total").join(paid, "id_viagem", "left")
+    out = per_trip.groupBy(AGENCY).agg(
+        _count().alias("trips"),
+        F.sum("valor_total").alias("declared"),
+        F.sum("paid").cast("decimal(22,2)").alias("paid"),
+    )
+    return out.withColumn(
+        "coverage",
+        F.when(F.col("declared") != 0, F.col("paid").cast("double") / F.col("declared").cast("double")),
+    )
+
+
+def repeated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted payments repeated with the same trip, paying unit, type and amount:
+    candidates for double payment. One row per repeated combination."""
+    keys = ["id_viagem", "nome_ug_pagadora", "tipo_pagamento", "valor"]
+    return (
+        payments(spark, folder)
+        .groupBy(*keys)
+        .agg(_count().alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+    )

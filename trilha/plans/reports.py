@@ -337,3 +337,23 @@ def overlapping_traveller_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.greatest("l_id", "e_id").alias("id_b"),
         overlap.cast("int").alias("overlap_days"),
     )
+
+
+def rejection_rate_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips per cleaned agency name, how many the trip rules reject, and the share.
+
+    Rows without an agency name form the NULL group. A data team watches this to find
+    agencies whose deliveries degrade.
+    """
+    from trilha.operators.rules import VIOLATIONS
+    from trilha.plans.silver import trip_rows
+
+    rows = trip_rows(read_raw(spark, folder, "raw_viagem"))
+    return (
+        rows.groupBy(AGENCY)
+        .agg(
+            F.count(F.lit(1)).alias("raw_trips"),
+            F.count_if(F.size(VIOLATIONS) > 0).alias("rejected"),
+        )
+        .withColumn("rejected_share", F.col("rejected").cast("double") / F.col("raw_trips").cast("double"))
+    )
