@@ -64,10 +64,10 @@ def _prepare(raw: DataFrame, spec: SilverTable, extra: dict | None = None) -> tu
     return raw.withColumns(cols), keep
 
 
-def trip_rows(raw_viagem: DataFrame) -> DataFrame:
-    """Every raw trip, typed, with the rules it breaks (row rules and primary key)."""
+def typed_trips(raw_viagem: DataFrame) -> DataFrame:
+    """Every raw trip, typed and derived, with the row rules it breaks (no table rules)."""
     raw, keep = _prepare(raw_viagem, SILVER_VIAGEM, {RAW_AGENCY: F.col("nome_orgao_superior")})
-    rows = conform(raw, SILVER_VIAGEM, keep).withColumns(
+    return conform(raw, SILVER_VIAGEM, keep).withColumns(
         {
             "valor_total": derive_total(
                 ["valor_diarias", "valor_passagens", "valor_outros_gastos"], ["valor_devolucao"]
@@ -75,7 +75,11 @@ def trip_rows(raw_viagem: DataFrame) -> DataFrame:
             "duracao_dias": derive_duration("data_inicio", "data_fim"),
         }
     )
-    return check_primary_key(rows, "id_viagem")
+
+
+def trip_rows(raw_viagem: DataFrame) -> DataFrame:
+    """Every raw trip, typed, with the rules it breaks (row rules and primary key)."""
+    return check_primary_key(typed_trips(raw_viagem), "id_viagem")
 
 
 def accepted_trips(raw_viagem: DataFrame) -> DataFrame:

@@ -145,12 +145,6 @@ def stream_rows_per_table(spark: SparkSession, root: str) -> DataFrame:
     return rows_per_table(counts)
 
 
-def publish_stream_report(spark: SparkSession, root: str, build) -> None:
-    """Recompute a report from all committed trip rows and publish it as a new snapshot."""
-    trips = read_stream_table(spark, root, "raw_viagem").drop("path")
-    publish(spark, f"{root.rstrip('/')}/report", {"report": build(trips)})
-
-
 def read_stream_report(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, f"{root.rstrip('/')}/report", "report")
 
@@ -171,15 +165,40 @@ def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return stream_rows_per_table(spark, root)
 
 
-def agency_report_from_raw_trips(raw_trips: DataFrame) -> DataFrame:
+TRIP_FACTS = "trip_facts"
+
+
+def trip_facts(raw_trips: DataFrame) -> DataFrame:
+    """The narrow typed facts the agency report needs, with the row-rule verdict."""
+    from trilha.plans.silver import typed_trips
+
+    return typed_trips(raw_trips).select(
+        "id_viagem", "nome_orgao_superior", "valor_total", "duracao_dias", (F.size("violations") == 0).alias("row_ok")
+    )
+
+
+def agency_report_from_facts(facts: DataFrame) -> DataFrame:
+    """The agency report over trip facts: the primary key applies to all facts together."""
+    from trilha.operators.rules import repeated_keys
     from trilha.plans.reports import agency_spend_summary_of
-    from trilha.plans.silver import accepted_trips
 
-    return agency_spend_summary_of(accepted_trips(raw_trips))
+    repeated = repeated_keys(facts, ["id_viagem"]).select("id_viagem")
+    accepted = facts.filter("row_ok").join(repeated, "id_viagem", "left_anti")
+    return agency_spend_summary_of(accepted)
 
 
 def keep_agency_report_current(spark: SparkSession, root: str, batch_id: int) -> None:
-    publish_stream_report(spark, root, agency_report_from_raw_trips)
+    """After a committed batch: type its trips once, then republish the agency report.
+
+    Parsing and row rules run only on the batch's rows; the report reads the narrow facts
+    of all committed batches, applies the trip primary key across them and aggregates.
+    """
+    batch_trips = spark.read.parquet(_batch_path(root, "tables/raw_viagem", batch_id))
+    trip_facts(batch_trips).write.mode("overwrite").parquet(_batch_path(root, TRIP_FACTS, batch_id))
+    facts = spark.read.parquet(f"{root.rstrip('/')}/{TRIP_FACTS}").join(
+        committed_batches(spark, root), "batch", "left_semi"
+    ).drop("batch")
+    publish(spark, f"{root.rstrip('/')}/report", {"report": agency_report_from_facts(facts)})
 
 
 def stream_agency_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
