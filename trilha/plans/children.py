@@ -337,18 +337,20 @@ def leg_itinerary_gaps(spark: SparkSession, folder: str) -> DataFrame:
         F.lead("sequencia_trecho").over(in_block).alias("next_sequencia"),
         F.lead("origem_cidade").over(in_block).alias("next_origem_cidade"),
         F.lead("origem_uf").over(in_block).alias("next_origem_uf"),
+        F.lag("sequencia_trecho").over(in_block).isNull().alias("_first_in_block"),
     )
-    firsts = leg.groupBy("id_viagem", "_block").agg(
-        F.min_by(F.struct("sequencia_trecho", "origem_cidade", "origem_uf"), "sequencia_trecho").alias("_first")
+    # the first leg of each block, from the same window pass (the legs are shuffled once)
+    firsts = nxt.filter("_first_in_block").select(
+        "id_viagem", "_block", F.struct("sequencia_trecho", "origem_cidade", "origem_uf").alias("_first")
     )
     by_block = Window.partitionBy("id_viagem").orderBy("_block")
     following = firsts.select(
         "id_viagem", "_block", F.lead("_first").over(by_block).alias("_following")
     ).filter(F.col("_following").isNotNull())
-    inner = nxt.filter(F.col("next_sequencia").isNotNull())
+    inner = nxt.filter(F.col("next_sequencia").isNotNull()).drop("_first_in_block")
     edge = (
         nxt.filter(F.col("next_sequencia").isNull())
-        .drop("next_sequencia", "next_origem_cidade", "next_origem_uf")
+        .drop("next_sequencia", "next_origem_cidade", "next_origem_uf", "_first_in_block")
         .join(following, ["id_viagem", "_block"])
         .select(
             *leg.columns,
