@@ -22,7 +22,7 @@ from trilha.plans.silver import (
     trip_rows,
 )
 from trilha.session import checkpoint_root, fresh_dir
-from trilha.sinks.snapshot import latest_run, publish, read_published
+from trilha.sinks.snapshot import latest_run, publish, publish_counted, read_published
 from trilha.sources.archives import read_archives, required_file_records
 from trilha.sources.raw import read_raw
 from trilha.specs import RAW_BY_NAME, RAW_TABLES, SILVER_VIAGEM
@@ -83,12 +83,13 @@ def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_counts(spark, root, run)
 
 
-def publish_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> str:
+def publish_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> tuple[str, dict[str, int]]:
     """Build the four Silver tables and their quarantines from one raw snapshot, publish
-    them together, and return the run name.
+    them together, and return the run name and the rows written per table.
 
     Trips are evaluated and checkpointed first; children are checked against the
-    accepted trips of that checkpoint, so each table is computed once.
+    accepted trips of that checkpoint and checkpointed in turn, so each table's rows are
+    computed once for both the table and its quarantine.
     """
     checkpoint_root(spark)
     trips = trip_rows(raw["raw_viagem"]).checkpoint(eager=True)
@@ -99,29 +100,23 @@ def publish_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], root: s
     }
     for spec in CHILD_SPECS:
         raw_child = raw[spec.raw]
-        rows = child_rows(raw_child, spec, accepted_trips)
+        rows = child_rows(raw_child, spec, accepted_trips).checkpoint(eager=True)
         numbered = number_rows(accepted(rows), spec, raw_child)
         tables[spec.name] = numbered.select(spec.identity, *spec.column_names)
         tables["quarantine_" + spec.name.split("_", 1)[1]] = rejected(rows).select(
             F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS
         )
-    return publish(spark, root, tables)
+    return publish_counted(spark, root, tables)
 
 
-def silver_counts(spark: SparkSession, raw: dict[str, DataFrame], root: str, run: str) -> DataFrame:
-    """Input rows (raw) and accepted rows (published) per Silver table."""
-    parts = []
-    for name, raw_table in (("silver_viagem", "raw_viagem"),) + tuple((s.name, s.raw) for s in CHILD_SPECS):
-        parts.append(raw[raw_table].agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("silver_table"), F.col("n").alias("input_rows"), F.lit(0).cast("bigint").alias("accepted")
-        ))
-        parts.append(read_published(spark, root, name, run).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(name).alias("silver_table"), F.lit(0).cast("bigint").alias("input_rows"), F.col("n").alias("accepted")
-        ))
-    counts = reduce(DataFrame.unionByName, parts).groupBy("silver_table").agg(
-        F.sum("input_rows").cast("bigint").alias("input_rows"), F.sum("accepted").cast("bigint").alias("accepted")
-    )
-    return counts.withColumn("rejected", (F.col("input_rows") - F.col("accepted")).cast("bigint"))
+def silver_counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
+    """Input, accepted and rejected rows per Silver table, from the rows each publish wrote
+    (every raw row lands in its table or its quarantine)."""
+    rows = []
+    for name in ("silver_viagem",) + tuple(s.name for s in CHILD_SPECS):
+        ok, bad = written[name], written["quarantine_" + name.split("_", 1)[1]]
+        rows.append((name, ok + bad, ok, bad))
+    return spark.createDataFrame(rows, "silver_table string, input_rows bigint, accepted bigint, rejected bigint")
 
 
 def raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -133,8 +128,8 @@ def build_and_publish_silver(spark: SparkSession, folder: str, root: str | None
     """Publish the Silver layer of a folder of raw tables; counts per Silver table."""
     root = root or fresh_dir(spark, "silver")
     raw = raw_tables(spark, folder)
-    run = publish_silver_layer(spark, raw, root)
-    return silver_counts(spark, raw, root, run)
+    _, written = publish_silver_layer(spark, raw, root)
+    return silver_counts(spark, written)
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.session import run_id
@@ -30,12 +30,24 @@ def run_path(root: str, run: str, table: str | None = None) -> str:
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], run: str | None = None) -> str:
     """Write every table, then commit them together; returns the run name."""
+    return publish_counted(spark, root, tables, run)[0]
+
+
+def publish_counted(
+    spark: SparkSession, root: str, tables: Mapping[str, DataFrame], run: str | None = None
+) -> tuple[str, dict[str, int]]:
+    """As publish, and also return the rows written per table, observed during the writes."""
     run = run or run_id()
+    counts = {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(run_path(root, run, name))
+        observation = Observation()
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            run_path(root, run, name)
+        )
+        counts[name] = int(observation.get.get("rows", 0))
     commit = spark.createDataFrame([(run, sorted(tables))], "run string, tables array<string>")
     commit.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{COMMITS}/{run}")
-    return run
+    return run, counts
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
