@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trilha.functions.text import clean_text
 from trilha.sources.archives import (
     REQUIRED_FILES,
+    SUMMARY_RECORD,
     archive_members,
     read_archives,
     required_file_bytes,
@@ -147,7 +148,7 @@ def file_facts(archives: DataFrame, records: DataFrame | None = None) -> DataFra
     tokenized once per job.
     """
     records = records if records is not None else required_file_records(archives)
-    per_file = records.groupBy("path", "file_name").agg(
+    per_file = records.filter(F.col("record_no") >= 0).groupBy("path", "file_name").agg(
         F.max_by("fields", F.when(F.col("record_no") == 0, F.lit(1)).otherwise(F.lit(0))).alias("_first"),
         F.count_if(F.col("record_no") == 0).alias("_has_header"),
         F.count_if(F.col("record_no") > 0).cast("bigint").alias("records"),
@@ -156,7 +157,7 @@ def file_facts(archives: DataFrame, records: DataFrame | None = None) -> DataFra
     )
     per_file = per_file.withColumn("header", F.when(F.col("_has_header") > 0, F.col("_first"))).drop("_first", "_has_header")
     files = manifest_of(archive_members(archives)).filter(F.col("status") == "ok").select("path", "file_name")
-    encoding = required_file_bytes(archives).select("path", "file_name", "bad_bytes")
+    encoding = records.filter(F.col("record_no") == SUMMARY_RECORD).select("path", "file_name", "bad_bytes")
     return (
         files.join(per_file, ["path", "file_name"], "left")
         .join(encoding, ["path", "file_name"], "left")

@@ -8,9 +8,10 @@ A ZIP cannot be split, so each archive is opened by one task; parallelism comes
 number of archives. Three small executor-side helpers run through mapInPandas, each
 streaming its output in bounded batches:
 
-* member listing, from the ZIP directory (no decompression beyond an integrity test);
-* byte scan of the required CSV members, counting bytes undefined in Windows-1252;
-* CSV tokenizing of the required members into records (arrays of fields).
+* member listing, from the ZIP directory plus one integrity test per archive;
+* CSV tokenizing of the required members into records (arrays of fields), tallying the
+  bytes undefined in Windows-1252 as the stream passes, in a summary row per file;
+* a byte scan alone, for the encoding check when no records are needed.
 
 Everything else (path safety, manifest, routing, header and record checks, verdicts,
 loading) is Spark work over these three DataFrames.
@@ -54,10 +55,13 @@ STAGED_SCHEMA = "path string, member string, resolved string, size bigint, conte
 # Bytes of member content per Arrow batch when staging members.
 STAGE_BATCH_BYTES = 64 << 20
 
+# Records of the required files: record_no 0 is the header, data records follow; one
+# summary row per file (record_no -1, no fields) carries its undefined-byte tally.
 RECORD_SCHEMA = (
     "path string, file_name string, record_no bigint, fields array<string>, "
-    "header_fields int, open_quote boolean"
+    "header_fields int, open_quote boolean, bad_bytes bigint, first_bad_offset bigint"
 )
+SUMMARY_RECORD = -1
 
 
 def read_archives(spark: SparkSession, folder: str, table: str = "delivery_archives") -> DataFrame:
@@ -200,6 +204,32 @@ def scan_bytes_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...
             out = []
 
 
+class _ByteTally(io.RawIOBase):
+    """A readable stream that counts undefined Windows-1252 bytes as they pass."""
+
+    def __init__(self, source):
+        self.source = source
+        self.bad = 0
+        self.first = None
+        self.offset = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.source.read(len(buffer))
+        n = len(data)
+        buffer[:n] = data
+        for b in UNDEFINED_CP1252:
+            count = data.count(b)
+            if count:
+                self.bad += count
+                pos = self.offset + data.find(bytes([b]))
+                self.first = pos if self.first is None else min(self.first, pos)
+        self.offset += n
+        return n
+
+
 def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...] = REQUIRED_FILES) -> Iterator[pd.DataFrame]:
     """mapInPandas helper: the records of each required, non-empty member.
 
@@ -219,8 +249,9 @@ def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...]
                 if info.file_size == 0:
                     continue
                 try:
-                    with zf.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="cp1252", errors="replace", newline="")
+                    with zf.open(info) as member:
+                        tally = _ByteTally(member)
+                        text = io.TextIOWrapper(io.BufferedReader(tally, 1 << 20), encoding="cp1252", errors="replace", newline="")
                         reader = csv.reader(
                             itertools.chain(text, _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
                         )
@@ -236,11 +267,12 @@ def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...]
                                 fields[-1] = fields[-1][: -len(_END_MARK)]
                             if header_fields is None:
                                 header_fields = len(fields)
-                            out.append((path, name, record_no, fields, header_fields, open_quote))
+                            out.append((path, name, record_no, fields, header_fields, open_quote, None, None))
                             record_no += 1
                             if len(out) >= BATCH_ROWS:
                                 yield _frame(out, RECORD_SCHEMA)
                                 out = []
+                        out.append((path, name, SUMMARY_RECORD, None, None, None, tally.bad, tally.first))
                 except ZIP_ERRORS:
                     # a damaged archive: the listing rejects it, its records are never loaded
                     continue
