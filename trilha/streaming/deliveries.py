@@ -110,6 +110,8 @@ def run_stream_ingest(
     must stay current.
     """
     stream = archive_stream(spark, source, fmt, max_files_per_trigger, glob)
+    # an empty commit folder, so readers find the folder before the first batch commits
+    spark.createDataFrame([], "batch long").write.mode("ignore").json(f"{root.rstrip('/')}/_batches/none")
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         append_batch(spark, batch_df, root, batch_id)
