@@ -52,7 +52,11 @@ def publish_counted(
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     """One row per committed run: its name and the tables it published."""
-    return spark.read.schema("run string, tables array<string>").json(f"{root.rstrip('/')}/{COMMITS}/*")
+    return (
+        spark.read.schema("run string, tables array<string>")
+        .option("recursiveFileLookup", "true")
+        .json(f"{root.rstrip('/')}/{COMMITS}")
+    )
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:

@@ -57,7 +57,7 @@ def _batch_path(root: str, what: str, batch_id: int) -> str:
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batch ids whose tables were completely written."""
     try:
-        return spark.read.schema("batch long").json(f"{root.rstrip('/')}/_batches/*")
+        return spark.read.schema("batch long").option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/_batches")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], "batch long")
