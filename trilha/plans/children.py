@@ -16,24 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilha.functions.text import equals_ignore_case
-from trilha.operators.rules import accepted
-from trilha.plans.silver import accepted_trips, child_rows
-from trilha.sources.raw import read_raw
+from trilha.plans.silverset import as_silver
 from trilha.specs import NOT_CARRIED_OUT, SILVER_PAGAMENTO, SILVER_PASSAGEM, SILVER_TRECHO, SilverTable
 
 AGENCY = "nome_orgao_superior"
 
 
-def _trips(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted_trips(read_raw(spark, folder, "raw_viagem"))
+def _trips(spark: SparkSession, folder) -> DataFrame:
+    return as_silver(spark, folder).trips
 
 
 def accepted_child(
-    spark: SparkSession, folder: str, spec: SilverTable, carry: tuple[str, ...] = (), trips: DataFrame | None = None
+    spark: SparkSession, folder, spec: SilverTable, carry: tuple[str, ...] = (), trips: DataFrame | None = None
 ) -> DataFrame:
-    """Accepted rows of one child table (unnumbered), with trip columns in carry."""
-    trips = trips if trips is not None else _trips(spark, folder)
-    return accepted(child_rows(read_raw(spark, folder, spec.raw), spec, trips, carry))
+    """Accepted rows of one child table (unnumbered), with trip columns in carry.
+
+    folder is a raw table folder or a Silver source (see plans.silverset)."""
+    return as_silver(spark, folder).child(spec, carry, trips)
 
 
 def payments(spark, folder, carry=(), trips=None):

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilha.functions.text import STRIP_CHARS, equals_ignore_case
-from trilha.plans.silver import accepted_trips
+from trilha.plans.silverset import as_silver
 from trilha.sources.raw import read_raw
 from trilha.specs import CONFIDENTIAL_NAME
 
 AGENCY = "nome_orgao_superior"
 
 
-def trips(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted_trips(read_raw(spark, folder, "raw_viagem"))
+def trips(spark: SparkSession, folder) -> DataFrame:
+    """Accepted trips of a raw table folder, or of a Silver source."""
+    return as_silver(spark, folder).trips
 
 
 def agency_spend_summary_of(silver_viagem: DataFrame) -> DataFrame:
