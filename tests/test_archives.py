@@ -146,3 +146,20 @@ def test_records_and_header_checks(archives):
     assert facts[("leg_header_no_space", "2025_Trecho.csv")].header[0] == "Identificador do processo de viagem"
     assert not facts[("leg_header_no_space", "2025_Trecho.csv")].header_ok
     assert facts[("ok_lf", "2025_Trecho.csv")].header == TRECHO.header
+
+
+def test_landing_folder_read_through_binary_files(spark, tmp_path):
+    from archive_builder import good_members, make_zip
+    from trilha.sources.archives import read_landing
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.zip").write_bytes(make_zip(good_members(3)))
+    (landing / "b.zip").write_bytes(make_zip({k: v for k, v in good_members(1).items() if k != "2025_Trecho.csv"}))
+    (landing / "notes.txt").write_text("not an archive")
+    archives = read_landing(spark, str(landing))
+    assert archives.count() == 2
+    got = {r.path.split("/")[-1]: (r.status, list(r.reasons)) for r in ingest.archive_verdicts(archives).collect()}
+    assert got == {"a.zip": ("accepted", []), "b.zip": ("rejected", ["missing:2025_Trecho.csv"])}
+    counts = {r.raw_table: r.rows_loaded for r in ingest.rows_per_table(ingest.raw_load_counts_of(archives)).collect()}
+    assert counts == {"raw_viagem": 3, "raw_pagamento": 3, "raw_passagem": 3, "raw_trecho": 3}

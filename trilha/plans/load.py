@@ -132,10 +132,6 @@ def build_and_publish_silver(spark: SparkSession, folder: str, root: str | None
     return silver_counts(spark, written)
 
 
-def current_run(spark: SparkSession, root: str) -> str | None:
-    return latest_run(spark, root)
-
-
 MERGED_TRIPS = "merged_viagem"
 
 
