@@ -129,3 +129,32 @@ def test_expand_archives_stages_member_bytes(spark, tmp_path):
     assert set(staged) == set(safe)
     with zipfile.ZipFile(io.BytesIO(make_zip(safe))) as zf:
         assert all(staged[n] == zf.read(n) for n in safe)
+
+
+def test_strict_loads_publish_nothing_when_anything_is_rejected(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    root = str(tmp_path / "strict_raw")
+    with pytest.raises(load.RejectedInput) as raised:
+        load.load_raw_snapshot(spark, read_archives(spark, folder), root, strict=True)
+    assert "rejected archives" in str(raised.value)
+    assert latest_run(spark, root) is None
+    silver_root = str(tmp_path / "strict_silver")
+    with pytest.raises(load.RejectedInput) as raised:
+        load.publish_silver_layer(spark, load.raw_tables(spark, folder), silver_root, strict=True)
+    assert "primary_key:id_viagem" in str(raised.value) or "not_null" in str(raised.value)
+    assert latest_run(spark, silver_root) is None
+
+
+def test_header_only_files_pass_when_allowed(spark, tmp_path):
+    from archive_builder import ARCHIVE_SCHEMA, archive_row, good_members, header_line, make_zip
+    from trilha.specs import RAW_BY_NAME
+
+    members = good_members()
+    members["2025_Passagem.csv"] = (header_line(RAW_BY_NAME["raw_passagem"]) + "\r\n").encode("cp1252")
+    archives = spark.createDataFrame([archive_row("file:/landing/a.zip", make_zip(members))], ARCHIVE_SCHEMA)
+    assert [r.status for r in ingest.archive_verdicts(archives).collect()] == ["rejected"]
+    assert [r.status for r in ingest.archive_verdicts(archives, allow_empty=True).collect()] == ["accepted"]
+    root = str(tmp_path / "allow_empty")
+    load.load_raw_snapshot(spark, archives, root, allow_empty=True)
+    assert read_published(spark, root, "raw_passagem").count() == 0
+    assert read_published(spark, root, "raw_viagem").count() == 2

@@ -189,8 +189,12 @@ def check_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 # --- verdicts ---------------------------------------------------------------------------
 
 
-def archive_verdicts(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Per archive: accepted or rejected, with every reason it fails, ascending."""
+def archive_verdicts(archives: DataFrame, records: DataFrame | None = None, allow_empty: bool = False) -> DataFrame:
+    """Per archive: accepted or rejected, with every reason it fails, ascending.
+
+    allow_empty accepts a required file that holds a header and no records (by default
+    such a file fails, since loading it would replace a table with nothing).
+    """
     members = archive_members(archives)
     archive_level = members.groupBy("path").agg(
         F.bool_or(F.col("error") == "bad_archive").alias("bad"),
@@ -207,7 +211,7 @@ def archive_verdicts(archives: DataFrame, records: DataFrame | None = None) -> D
                 F.array(
                     F.when(F.col("bad_bytes") > 0, F.concat(F.lit("bad_encoding:"), "file_name")),
                     F.when(~F.col("header_ok"), F.concat(F.lit("bad_header:"), "file_name")),
-                    F.when(F.col("records") == 0, F.concat(F.lit("header_only:"), "file_name")),
+                    F.when((F.col("records") == 0) & F.lit(not allow_empty), F.concat(F.lit("header_only:"), "file_name")),
                     F.when(F.col("malformed") > 0, F.concat(F.lit("malformed:"), "file_name")),
                     F.when(F.col("unclosed_quote"), F.concat(F.lit("unclosed_quote:"), "file_name")),
                 )

@@ -42,16 +42,31 @@ def plain_named(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*[F.col(f"`{h}`").alias(c) for c, h in spec.columns])
 
 
-def load_raw_snapshot(spark: SparkSession, archives: DataFrame, root: str) -> str:
+class RejectedInput(Exception):
+    """A strict load found rejected input and published nothing."""
+
+
+def load_raw_snapshot(
+    spark: SparkSession, archives: DataFrame, root: str, strict: bool = False, allow_empty: bool = False
+) -> str:
     """Load every valid archive into the four raw tables as one committed snapshot.
 
     The required CSV files are tokenized once into a checkpoint in the shared folder;
     checks, verdicts and the four tables all read that copy. The archive verdicts, with
     every reason an archive fails, are published with the tables. Returns the run name.
+
+    strict makes any rejected archive fail the whole load before anything is written,
+    as one database transaction would; otherwise rejected archives are skipped and
+    reported. allow_empty accepts header-only files.
     """
     checkpoint_root(spark)
     records = required_file_records(archives).checkpoint(eager=True)
-    verdicts = archive_verdicts(archives, records).checkpoint(eager=True)
+    verdicts = archive_verdicts(archives, records, allow_empty).checkpoint(eager=True)
+    if strict:
+        failed = verdicts.filter(F.col("status") == "rejected").limit(20).collect()
+        if failed:
+            details = "; ".join(f"{r.path}: {', '.join(r.reasons)}" for r in failed)
+            raise RejectedInput(f"rejected archives, nothing published: {details}")
     valid = valid_records(archives, records, verdicts)
     tables = {t.name: header_named(raw_rows_of(valid, t.file_name, keep=()), t.name) for t in RAW_TABLES}
     tables[VERDICTS] = verdicts
@@ -83,13 +98,18 @@ def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_counts(spark, root, run)
 
 
-def publish_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> tuple[str, dict[str, int]]:
+def publish_silver_layer(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, strict: bool = False
+) -> tuple[str, dict[str, int]]:
     """Build the four Silver tables and their quarantines from one raw snapshot, publish
     them together, and return the run name and the rows written per table.
 
     Trips are evaluated and checkpointed first; children are checked against the
     accepted trips of that checkpoint and checkpointed in turn, so each table's rows are
     computed once for both the table and its quarantine.
+
+    strict fails the whole publish, writing nothing, when any row breaks a rule (as an
+    insert into constrained tables would); the error names the rules broken.
     """
     checkpoint_root(spark)
     trips = trip_rows(raw["raw_viagem"]).checkpoint(eager=True)
@@ -106,6 +126,14 @@ def publish_silver_layer(spark: SparkSession, raw: dict[str, DataFrame], root: s
         tables["quarantine_" + spec.name.split("_", 1)[1]] = rejected(rows).select(
             F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS
         )
+    if strict:
+        broken = []
+        for name, df in tables.items():
+            if name.startswith("quarantine_"):
+                rules = df.select(F.explode(VIOLATIONS).alias("rule")).distinct().limit(20).collect()
+                broken += [f"{name[len('quarantine_'):]}: {r.rule}" for r in rules]
+        if broken:
+            raise RejectedInput("rows break rules, nothing published: " + "; ".join(sorted(broken)))
     return publish_counted(spark, root, tables)
 
 
