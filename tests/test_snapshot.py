@@ -158,3 +158,25 @@ def test_header_only_files_pass_when_allowed(spark, tmp_path):
     load.load_raw_snapshot(spark, archives, root, allow_empty=True)
     assert read_published(spark, root, "raw_passagem").count() == 0
     assert read_published(spark, root, "raw_viagem").count() == 2
+
+
+def test_pipeline_from_archives_to_reports(spark, data_dir, tmp_path):
+    from trilha.plans.reports import agency_spend_summary, agency_spend_summary_of
+    from trilha.plans.silver import accepted_trips
+    from trilha.plans.silverset import Silver
+
+    from helpers import assert_same_rows
+
+    archives = read_archives(spark, f"{data_dir}/sf0.001")
+    raw_root, silver_root = str(tmp_path / "raw"), str(tmp_path / "silver")
+    load.load_raw_snapshot(spark, archives, raw_root)
+    raw = load.raw_snapshot_tables(spark, raw_root)
+    _, written = load.publish_silver_layer(spark, raw, silver_root)
+    for t in RAW_TABLES:
+        short = t.name.split("_", 1)[1]
+        assert written[f"silver_{short}"] + written[f"quarantine_{short}"] == raw[t.name].count()
+    legs = read_published(spark, silver_root, "silver_trecho")
+    assert legs.select("id_trecho").distinct().count() == legs.count()
+    report = agency_spend_summary(spark, Silver.from_published(spark, silver_root)).toPandas()
+    trips = ingest.raw_rows_of(ingest.valid_records(archives), "2025_Viagem.csv", keep=())
+    assert_same_rows(report, agency_spend_summary_of(accepted_trips(trips)).toPandas())

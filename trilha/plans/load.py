@@ -24,6 +24,7 @@ from trilha.plans.silver import (
 from trilha.session import checkpoint_root, fresh_dir
 from trilha.sinks.snapshot import latest_run, publish, publish_counted, read_published
 from trilha.sources.archives import read_archives, required_file_records
+from trilha.operators.identity import SOURCE_FILE, SOURCE_ROW, with_position
 from trilha.sources.raw import read_raw
 from trilha.specs import RAW_BY_NAME, RAW_TABLES, SILVER_VIAGEM
 
@@ -36,10 +37,10 @@ def header_named(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*[F.col(c).alias(h) for c, h in spec.columns])
 
 
-def plain_named(rows: DataFrame, table: str) -> DataFrame:
+def plain_named(rows: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows with plain column names, from delivered-header names."""
     spec = RAW_BY_NAME[table]
-    return rows.select(*[F.col(f"`{h}`").alias(c) for c, h in spec.columns])
+    return rows.select(*[F.col(f"`{h}`").alias(c) for c, h in spec.columns], *keep)
 
 
 class RejectedInput(Exception):
@@ -73,9 +74,24 @@ def load_raw_snapshot(
     return publish(spark, root, tables)
 
 
-def read_raw_snapshot(spark: SparkSession, root: str, table: str, run: str | None = None) -> DataFrame:
-    """A raw table of a committed snapshot, with plain column names."""
-    return plain_named(read_published(spark, root, table, run), table)
+def read_raw_snapshot(
+    spark: SparkSession, root: str, table: str, run: str | None = None, positioned: bool = False
+) -> DataFrame:
+    """A raw table of a committed snapshot, with plain column names; positioned adds each
+    row's file and row index, for identity numbering."""
+    df = read_published(spark, root, table, run)
+    if positioned:
+        df = with_position(df)
+        return plain_named(df, table, keep=(SOURCE_FILE, SOURCE_ROW))
+    return plain_named(df, table)
+
+
+def raw_snapshot_tables(spark: SparkSession, root: str, run: str | None = None) -> dict[str, DataFrame]:
+    """The four raw tables of one committed snapshot (resolved once), ready for Silver."""
+    run = run or latest_run(spark, root)
+    if run is None:
+        raise FileNotFoundError(f"no committed raw snapshot under {root}")
+    return {t.name: read_raw_snapshot(spark, root, t.name, run, positioned=True) for t in RAW_TABLES}
 
 
 def snapshot_counts(spark: SparkSession, root: str, run: str) -> DataFrame:
