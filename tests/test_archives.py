@@ -163,3 +163,61 @@ def test_landing_folder_read_through_binary_files(spark, tmp_path):
     assert got == {"a.zip": ("accepted", []), "b.zip": ("rejected", ["missing:2025_Trecho.csv"])}
     counts = {r.raw_table: r.rows_loaded for r in ingest.rows_per_table(ingest.raw_load_counts_of(archives)).collect()}
     assert counts == {"raw_viagem": 3, "raw_pagamento": 3, "raw_passagem": 3, "raw_trecho": 3}
+
+
+def _protected(content: bytes) -> bytes:
+    """The archive with its members marked as password-protected (made up for the test)."""
+    content = bytearray(content)
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = content.find(mark)
+        while at >= 0:
+            content[at + flags] |= 1
+            at = content.find(mark, at + 4)
+    return bytes(content)
+
+
+def _with_damaged_member() -> bytes:
+    """A complete ZIP whose last member fails its checksum (made up for the test)."""
+    content = bytearray(make_zip(good_members()))
+    at = content.rfind(b"PK\x03\x04")
+    content[at + 60] ^= 0xFF
+    return bytes(content)
+
+
+def test_odd_archives_get_verdicts_and_do_not_stop_others(spark, tmp_path):
+    rows = [
+        archive_row("/in/empty.zip", make_zip({})), archive_row("/in/protected.zip", _protected(make_zip(good_members()))),
+        archive_row("/in/damaged.zip", _with_damaged_member()), archive_row("/in/good.zip", make_zip(good_members())),
+    ]
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "delivery_archives.parquet"))
+    folder = str(tmp_path)
+    verdicts = {r.path: (r.status, r.reasons) for r in ingest.archive_validation_report(spark, folder).collect()}
+    assert verdicts["/in/good.zip"] == ("accepted", [])
+    assert verdicts["/in/empty.zip"][0] == "rejected" and len(verdicts["/in/empty.zip"][1]) == 4
+    assert verdicts["/in/protected.zip"] == verdicts["/in/damaged.zip"] == ("rejected", ["bad_archive"])
+    paths = {r.path: r.members for r in ingest.check_archive_paths(spark, folder).collect()}
+    assert paths == {"/in/empty.zip": 0, "/in/protected.zip": None, "/in/damaged.zip": None, "/in/good.zip": 4}
+    missing = [r for r in ingest.check_manifest(spark, folder).collect() if r.path == "/in/empty.zip"]
+    assert [r.status for r in missing] == ["missing"] * 4
+    assert {r.path for r in ingest.decode_cp1252_check(spark, folder).collect()} == {"/in/good.zip"}
+    assert {r.path for r in ingest.expand_archives(spark, folder).collect() if r.error is None} == {"/in/good.zip"}
+
+
+def test_a_lone_carriage_return_does_not_end_a_record(spark, tmp_path):
+    members = good_members(n=1)
+    width = len(VIAGEM.columns)
+    line = ";".join(["a\rb", *["x"] * (width - 1)])
+    members[VIAGEM.file_name] = f"{header_line(VIAGEM)}\r\n{line}\r\n{line}\n".encode("cp1252")
+    spark.createDataFrame([archive_row("/in/a.zip", make_zip(members))], ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "delivery_archives.parquet"))
+    facts = {r.file_name: r for r in ingest.check_csv_records(spark, str(tmp_path)).collect()}[VIAGEM.file_name]
+    assert (facts.records, facts.malformed, facts.unclosed_quote) == (2, 0, False)
+    assert {r[1 if "path" in r.asDict() else 0] for r in ingest.scan_trip_files(spark, str(tmp_path)).select("path", VIAGEM.columns[0][0]).collect()} == {"a\rb"}
+
+
+def test_a_strict_load_lists_every_rejected_archive(spark, tmp_path):
+    from trilha.plans import load
+
+    archives = spark.createDataFrame([archive_row(f"/in/{i}.zip", b"no archive") for i in range(25)], ARCHIVE_SCHEMA)
+    with pytest.raises(load.RejectedInput) as raised:
+        load.load_raw_snapshot(spark, archives, str(tmp_path / "raw"), strict=True)
+    assert spark.read.parquet(raised.value.path).count() == 25

@@ -14,12 +14,12 @@ def test_identity_equals_row_number_in_storage_order(spark, tmp_path):
     spark.createDataFrame(rows, "k string, v int").repartition(5).write.parquet(path)
     positioned = with_position(spark.read.parquet(path))
     kept = positioned.filter(F.col("v") % 3 != 0)
-    numbered = assign_identity(kept, "id", positioned, file_count=5)
+    numbered = assign_identity(kept, "id", positioned)
     ids = [r.id for r in numbered.select("id").collect()]
     assert len(ids) == len(set(ids)) == kept.count()
     assert min(ids) >= 1
     expected = positioned.withColumn("rn", F.row_number().over(Window.orderBy(SOURCE_FILE, SOURCE_ROW)))
     joined = numbered.join(expected.select(SOURCE_FILE, SOURCE_ROW, "rn"), [SOURCE_FILE, SOURCE_ROW])
     assert joined.filter(F.col("id") != F.col("rn")).count() == 0
-    again = assign_identity(with_position(spark.read.parquet(path)).filter(F.col("v") % 3 != 0), "id", positioned, None)
+    again = assign_identity(with_position(spark.read.parquet(path)).filter(F.col("v") % 3 != 0), "id", positioned)
     assert sorted(ids) == sorted(r.id for r in again.select("id").collect())

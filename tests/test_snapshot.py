@@ -141,7 +141,8 @@ def test_strict_loads_publish_nothing_when_anything_is_rejected(spark, data_dir,
     silver_root = str(tmp_path / "strict_silver")
     with pytest.raises(load.RejectedInput) as raised:
         load.publish_silver_layer(spark, load.raw_tables(spark, folder), silver_root, strict=True)
-    assert "primary_key:id_viagem" in str(raised.value) or "not_null" in str(raised.value)
+    rules = {r.rule for r in spark.read.parquet(raised.value.path).collect()}
+    assert {"primary_key:id_viagem", "not_null:id_viagem"} <= rules
     assert latest_run(spark, silver_root) is None
 
 

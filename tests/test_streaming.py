@@ -58,3 +58,13 @@ def test_replayed_batch_is_applied_once(spark, data_dir, tmp_path):
     got = {r.raw_table: r.rows_loaded for r in deliveries.stream_rows_per_table(spark, root).collect()}
     expected = {r.raw_table: r.rows_loaded for r in ingest.rows_per_table(ingest.raw_load_counts_of(archives)).collect()}
     assert got == expected
+
+
+def test_an_archive_table_of_several_files_streams_like_one_file(spark, data_dir, tmp_path):
+    archives = read_archives(spark, f"{data_dir}/sf0.001")
+    results = []
+    for files in (1, 4):
+        archives.repartition(files).write.parquet(str(tmp_path / str(files) / "delivery_archives.parquet"))
+        results.append(sorted(map(tuple, deliveries.stream_ingest_deliveries(spark, str(tmp_path / str(files))).collect())))
+    one_file = sorted(map(tuple, deliveries.stream_ingest_deliveries(spark, f"{data_dir}/sf0.001").collect()))
+    assert results[0] == results[1] == one_file

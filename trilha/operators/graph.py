@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trilha.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes: (key string, display string); edges: (src, dst) keys, any direction.
 
     Returns (key, component_key, component) where component is the smallest display
@@ -35,8 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .checkpoint(eager=True)
     )
     labels = nodes.select("key", F.struct("display", "key").alias("label")).checkpoint(eager=True)
-    converged = False
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (
             both.join(labels.withColumnRenamed("key", "a"), "a")
             .groupBy(F.col("b").alias("key"))
@@ -55,8 +54,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         )
         labels = jumped.drop("_changed")
         if jumped.filter("_changed").limit(1).count() == 0:
-            converged = True
             break
-    if not converged:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("key", F.col("label.key").alias("component_key"), F.col("label.display").alias("component"))

@@ -8,8 +8,8 @@ the data and no single-partition window over rows:
 * per-file row counts come from an aggregate over scan metadata only;
 * the running offsets are a window over one row per file, so that step grows with the
   number of files, never with the number of rows;
-* the offsets reach the rows through a broadcast join when the file count is known to be
-  small, else through an ordinary join.
+* the offsets reach the rows through an ordinary join, which adaptive execution turns into
+  a broadcast where it measures a small offset table.
 
 Rows keep their number through any filter or join, so rejected rows leave gaps, as
 identity columns allow.
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 SOURCE_FILE = "_src_file"
 SOURCE_ROW = "_src_row"
 
-# Largest number of input files whose offset table is broadcast (about 100 bytes a file).
-BROADCAST_FILE_LIMIT = 100_000
-
 
 def with_position(df: DataFrame) -> DataFrame:
     """Add the source file and row index of each row of a file-based DataFrame."""
@@ -43,15 +40,13 @@ def file_offsets(positioned: DataFrame) -> DataFrame:
     return counts.select(SOURCE_FILE, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
 
 
-def assign_identity(rows: DataFrame, name: str, positioned_input: DataFrame, file_count: int | None = None) -> DataFrame:
+def assign_identity(rows: DataFrame, name: str, positioned_input: DataFrame) -> DataFrame:
     """Add column name = input position + 1 to rows that carry their source position.
 
     positioned_input is the whole input the rows came from (with_position applied), so
     the numbering does not depend on which rows were kept.
     """
     offsets = file_offsets(positioned_input)
-    if file_count is not None and file_count <= BROADCAST_FILE_LIMIT:
-        offsets = F.broadcast(offsets)
     joined = rows.join(offsets, on=SOURCE_FILE, how="left")
     return joined.withColumn(
         name, (F.col("_offset") + F.col(SOURCE_ROW) + F.lit(1)).cast("bigint")

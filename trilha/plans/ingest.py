@@ -53,7 +53,8 @@ def _expected_header(file_name: Column) -> Column:
 
 
 def expand_archives_of(archives: DataFrame) -> DataFrame:
-    return archive_members(archives).select("path", "member", "size", "error")
+    listed = F.col("member").isNotNull() | F.col("error").isNotNull()  # an archive without members lists nothing
+    return archive_members(archives).filter(listed).select("path", "member", "size", "error")
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:

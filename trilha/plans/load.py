@@ -21,7 +21,7 @@ from trilha.plans.silver import (
     number_rows,
     trip_rows,
 )
-from trilha.session import checkpoint_root, fresh_dir
+from trilha.session import checkpoint_root, fresh_dir, run_id
 from trilha.sinks.snapshot import latest_run, publish, publish_counted, read_published
 from trilha.sources.archives import read_archives, required_file_records
 from trilha.operators.identity import SOURCE_FILE, SOURCE_ROW, with_position
@@ -44,7 +44,21 @@ def plain_named(rows: DataFrame, table: str, keep: tuple[str, ...] = ()) -> Data
 
 
 class RejectedInput(Exception):
-    """A strict load found rejected input and published nothing."""
+    """A strict load found rejected input and published nothing; path is the table of all rejections."""
+
+    def __init__(self, message: str, path: str) -> None:
+        super().__init__(message)
+        self.path = path
+
+
+def refuse_rejected(rejected: DataFrame, root: str, what: str) -> None:
+    """Raise RejectedInput if there are any rejected rows, after writing all of them to a table
+    under the target's _rejected folder, which the error names."""
+    if rejected.isEmpty():
+        return
+    path = f"{root.rstrip('/')}/_rejected/{run_id()}/{what}"
+    rejected.write.parquet(path)
+    raise RejectedInput(f"rejected {what}, nothing published; every one is listed in {path}", path)
 
 
 def load_raw_snapshot(
@@ -64,10 +78,7 @@ def load_raw_snapshot(
     records = required_file_records(archives).checkpoint(eager=True)
     verdicts = archive_verdicts(archives, records, allow_empty).checkpoint(eager=True)
     if strict:
-        failed = verdicts.filter(F.col("status") == "rejected").limit(20).collect()
-        if failed:
-            details = "; ".join(f"{r.path}: {', '.join(r.reasons)}" for r in failed)
-            raise RejectedInput(f"rejected archives, nothing published: {details}")
+        refuse_rejected(verdicts.filter(F.col("status") == "rejected"), root, "archives")
     valid = valid_records(archives, records, verdicts)
     tables = {t.name: header_named(raw_rows_of(valid, t.file_name, keep=()), t.name) for t in RAW_TABLES}
     tables[VERDICTS] = verdicts
@@ -143,13 +154,11 @@ def publish_silver_layer(
             F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS
         )
     if strict:
-        broken = []
-        for name, df in tables.items():
-            if name.startswith("quarantine_"):
-                rules = df.select(F.explode(VIOLATIONS).alias("rule")).distinct().limit(20).collect()
-                broken += [f"{name[len('quarantine_'):]}: {r.rule}" for r in rules]
-        if broken:
-            raise RejectedInput("rows break rules, nothing published: " + "; ".join(sorted(broken)))
+        broken = [
+            df.select(F.lit(name.removeprefix("quarantine_")).alias("silver_table"), F.explode(VIOLATIONS).alias("rule"))
+            for name, df in tables.items() if name.startswith("quarantine_")
+        ]
+        refuse_rejected(reduce(DataFrame.unionByName, broken).groupBy("silver_table", "rule").count(), root, "rules")
     return publish_counted(spark, root, tables)
 
 

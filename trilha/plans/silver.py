@@ -36,7 +36,7 @@ from trilha.operators.rules import (
     rejected,
     repeated_keys,
 )
-from trilha.sources.raw import input_file_count, read_raw
+from trilha.sources.raw import read_raw
 from trilha.specs import (
     RAW_BY_NAME,
     SILVER_PAGAMENTO,
@@ -105,8 +105,7 @@ def child_rows(
 def number_rows(rows: DataFrame, spec: SilverTable, positioned_input: DataFrame | None) -> DataFrame:
     """Add the identity column to rows (normally the accepted ones)."""
     if positioned_input is not None and has_position(rows):
-        files = input_file_count(positioned_input)
-        return assign_identity(rows, spec.identity, positioned_input, files)
+        return assign_identity(rows, spec.identity, positioned_input)
     # Input without a file position: a per-partition counter keeps numbers distinct.
     return rows.withColumn(spec.identity, F.monotonically_increasing_id() + F.lit(1))
 

@@ -22,6 +22,8 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -95,7 +97,10 @@ def resolve_member(name: str) -> str | None:
 
 
 # Errors raised by an incomplete or damaged archive, on opening or while reading a member.
-ZIP_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, NotImplementedError, zlib.error)
+# RuntimeError is what a password-protected member raises.
+ZIP_ERRORS = (
+    zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, struct.error,
+)
 
 
 def _open_zip(content: bytes, verify: bool = False) -> zipfile.ZipFile | None:
@@ -126,7 +131,8 @@ def _required_members(zf: zipfile.ZipFile, required: tuple[str, ...]) -> dict[st
 
 
 def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas helper: one row per member; one error row for an unreadable archive."""
+    """mapInPandas helper: one row per member; one error row for an unreadable archive, and
+    one row without a member for an archive that has none."""
     out: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -137,6 +143,8 @@ def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 infos = zf.infolist()
                 resolved = [resolve_member(i.filename) for i in infos]
                 error = "unsafe_path" if any(r is None for r in resolved) else None
+                if not infos:
+                    out.append((path, None, None, None, None, None))
                 for idx, (info, res) in enumerate(zip(infos, resolved)):
                     out.append((path, idx, info.filename, info.file_size, res, error))
             if len(out) >= BATCH_ROWS:
@@ -147,12 +155,12 @@ def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def stage_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas helper: the bytes of every file member of safe, readable archives."""
+    """mapInPandas helper: the bytes of every file member of safe archives whose members all read well."""
     out: list[tuple] = []
     held = 0
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
+            zf = _open_zip(content, verify=True) if content is not None else None
             if zf is None:
                 continue
             infos = [i for i in zf.infolist() if not i.is_dir()]
@@ -160,10 +168,7 @@ def stage_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
             if any(r is None for r in resolved):
                 continue
             for info, res in zip(infos, resolved):
-                try:
-                    data = zf.read(info)
-                except ZIP_ERRORS:
-                    continue
+                data = zf.read(info)
                 out.append((path, info.filename, res, info.file_size, data))
                 held += len(data)
                 if held >= STAGE_BATCH_BYTES:
@@ -179,7 +184,7 @@ def scan_bytes_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...
     out: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
+            zf = _open_zip(content, verify=True) if content is not None else None
             if zf is None:
                 continue
             for name, info in sorted(_required_members(zf, required).items()):
@@ -230,6 +235,19 @@ class _ByteTally(io.RawIOBase):
         return n
 
 
+# Stands for a carriage return that ends no line; Windows-1252 cannot hold this character.
+_LONE_RETURN = "\ue001"
+
+
+def _hide_returns(lines: Iterator[str]) -> Iterator[str]:
+    """Lines in which only CRLF and LF are line ends, as the csv module would split at a lone CR too."""
+    for line in lines:
+        if "\r" in line:
+            body = line.removesuffix("\r\n")
+            line = body.replace("\r", _LONE_RETURN) + line[len(body) :]
+        yield line
+
+
 def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...] = REQUIRED_FILES) -> Iterator[pd.DataFrame]:
     """mapInPandas helper: the records of each required, non-empty member.
 
@@ -251,9 +269,9 @@ def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...]
                 try:
                     with zf.open(info) as member:
                         tally = _ByteTally(member)
-                        text = io.TextIOWrapper(io.BufferedReader(tally, 1 << 20), encoding="cp1252", errors="replace", newline="")
+                        text = io.TextIOWrapper(io.BufferedReader(tally, 1 << 20), encoding="cp1252", errors="replace", newline="\n")
                         reader = csv.reader(
-                            itertools.chain(text, _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
+                            itertools.chain(_hide_returns(text), _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
                         )
                         header_fields = None
                         record_no = 0
@@ -262,6 +280,7 @@ def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...]
                                 continue
                             if fields == [_END_MARK[1:]]:
                                 break
+                            fields = [f.replace(_LONE_RETURN, "\r") for f in fields]
                             open_quote = fields[-1].endswith(_END_MARK)
                             if open_quote:
                                 fields[-1] = fields[-1][: -len(_END_MARK)]

@@ -151,8 +151,9 @@ def read_stream_report(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, f"{root.rstrip('/')}/report", "report")
 
 
-# The archive table of a table folder is the one file of the stream.
-ARCHIVE_FILE = "delivery_archives.parquet"
+# The archive table of a table folder: one file, or a folder of part files.
+# As a pattern, since Spark takes a plain stream path for a folder.
+ARCHIVE_TABLE = "{delivery_archives.parquet}"
 
 
 def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +164,7 @@ def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     from trilha.session import fresh_dir
 
     root = fresh_dir(spark, "stream_ingest")
-    run_stream_ingest(spark, folder, root, glob=ARCHIVE_FILE)
+    run_stream_ingest(spark, f"{folder}/{ARCHIVE_TABLE}", root, glob="*.parquet")
     return stream_rows_per_table(spark, root)
 
 
@@ -209,5 +210,5 @@ def stream_agency_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
     from trilha.session import fresh_dir
 
     root = fresh_dir(spark, "stream_agency_report")
-    run_stream_ingest(spark, folder, root, on_batch=keep_agency_report_current, glob=ARCHIVE_FILE)
+    run_stream_ingest(spark, f"{folder}/{ARCHIVE_TABLE}", root, on_batch=keep_agency_report_current, glob="*.parquet")
     return read_stream_report(spark, root)
