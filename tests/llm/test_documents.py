@@ -109,12 +109,12 @@ def test_shards_are_whole_and_even(docs, no_docs, texts, spark):
 
 
 def test_word_counts_and_probabilities(spark, docs, no_docs):
-    # Two made-up languages: the words of every other text end in q.
-    train = spark.createDataFrame([(i, prose(i, 300).replace(" ", "q " if i % 2 else " "), None, "") for i in range(200)], SCHEMA)
+    # A tenth of the words occur once, so a good model expects new words in new texts.
+    train = spark.createDataFrame([(i, edited(prose(i, 300), i, 0) + "".join(f" w{i}x{j}" for j in range(30)), None, "") for i in range(60)], SCHEMA)
     model = class_lm.train(train)
     got = class_lm.score(docs, model).toPandas().set_index("doc_id")
     assert got.n_tokens[1] == 1 and (got.n_known <= got.n_tokens).all() and (got.score < 0).all()
-    held = class_lm.score(spark.createDataFrame([(1, prose(999, 500).replace(" ", "q "), None, "")], SCHEMA), model).first()
+    held = class_lm.score(spark.createDataFrame([(1, prose(999, 500) + "".join(f" v{j}y" for j in range(50)), None, "")], SCHEMA), model).first()
     assert held.score > held.base_score
     assert np.allclose((10**model.transitions).sum(axis=1), 1)
     assert class_lm.score(no_docs, class_lm.train(no_docs)).count() == 0

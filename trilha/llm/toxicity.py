@@ -23,6 +23,8 @@ from trilha.llm.words import LETTERS, hash_words, mix, shingle_sets, small_batch
 SAMPLE_PER_LABEL = 6000
 SCREENING_Z = 4.0  # features whose log odds are fewer standard errors from zero are noise
 MOST_FEATURES = 1500
+BUCKETS = 1 << 22  # of features, for a first screening in fixed memory
+SLICE = 500  # texts hashed at a time
 SWAP_PENALTY = 10.0
 RIDGE = 1.0
 
@@ -65,6 +67,13 @@ def _find(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, at[found]
 
 
+def _z(inside: np.ndarray, outside: np.ndarray, toxic: float, clean: float) -> np.ndarray:
+    """How many standard errors a feature's log odds between toxic and clean texts lie from zero."""
+    inside, outside = inside + 0.5, outside + 0.5
+    odds = np.log(inside / (toxic + 1 - inside)) - np.log(outside / (clean + 1 - outside))
+    return np.abs(odds) / np.sqrt(1 / inside + 1 / outside)
+
+
 def _presence(keys: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     matrix = np.zeros((len(sets), len(keys)))
     for i, features in enumerate(sets):
@@ -79,7 +88,8 @@ def distinct_texts(texts: pa.Array) -> np.ndarray:
     """
     seen: set[int] = set()
     chosen = []
-    for i, shingles in enumerate(shingle_sets(texts, 4)):
+    slices = (texts.slice(at, SLICE) for at in range(0, len(texts), SLICE))
+    for i, shingles in enumerate(s for part in slices for s in shingle_sets(part, 4)):
         marks = {int(mix(shingles ^ np.uint64(salt)).min()) for salt in range(1, 6)} if len(shingles) else {0}
         if not marks & seen:
             chosen.append(i)
@@ -91,12 +101,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> tuple[np.ndarray, n
     """Sorted feature hashes, their weights and the intercept; share is the share of toxic texts in practice."""
     chosen = distinct_texts(texts)
     texts, toxic = texts.take(pa.array(chosen)), toxic[chosen]
-    words, at = hash_words(texts, LETTERS)
+    words = []
+    for start in range(0, len(texts), SLICE):
+        hashes, at = hash_words(texts.slice(start, SLICE), LETTERS)
+        words += [hashes[a:b].copy() for a, b in zip(at[:-1], at[1:])]
+    held = np.zeros((2, BUCKETS), np.float32)
+    for own, label in zip(words, toxic):
+        held[int(label), np.unique(_features(own) % np.uint64(BUCKETS)).astype(np.int64)] += 1
+    telling = _z(held[1], held[0], toxic.sum(), len(toxic) - toxic.sum()) > SCREENING_Z
     terms, others = _swaps()
     sets, swapped, whose = [], [], []
-    for i in range(len(toxic)):
-        own = words[at[i] : at[i + 1]]
-        sets.append(np.unique(_features(own)))
+    for i, own in enumerate(words):
+        features = _features(own)
+        sets.append(np.unique(features[telling[(features % np.uint64(BUCKETS)).astype(np.int64)]]))
         places, kinds = _find(terms, own)
         if len(places):
             own = own.copy()
@@ -109,10 +126,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> tuple[np.ndarray, n
         return np.empty(0, np.uint64), np.empty(0), prior
     every, held = np.unique(np.concatenate(sets), return_inverse=True)
     labels = np.repeat(toxic.astype(bool), [len(s) for s in sets])
-    inside = np.bincount(held[labels], minlength=len(every)) + 0.5
-    outside = np.bincount(held[~labels], minlength=len(every)) + 0.5
-    odds = np.log(inside / (sizes[0] + 1 - inside)) - np.log(outside / (sizes[1] + 1 - outside))
-    z = np.abs(odds) / np.sqrt(1 / inside + 1 / outside)
+    inside = np.bincount(held[labels], minlength=len(every))
+    outside = np.bincount(held[~labels], minlength=len(every))
+    z = _z(inside, outside, *sizes)
     best = np.argsort(-z, kind="stable")[:MOST_FEATURES]
     keys = every[np.sort(best[z[best] > SCREENING_Z])]
 
