@@ -27,6 +27,7 @@ from trilha.llm.staging import staged
 
 FILE_BYTES = 256 << 20
 SPLIT_BYTES = 32 << 20
+MOST_TASKS = 50_000  # beyond it, a task reads several ranges
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 MAGIC = b"\x1f\x8b\x08"
@@ -211,4 +212,6 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """
     ends = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes))).alias("start")
     ranges = files.where("bytes > 0").select("path", "bytes", ends).withColumn("end", F.least("bytes", F.col("start") + split_bytes))
-    return ranges.repartition("path", "start").mapInArrow(_read_ranges, _RECORD)
+    # A fixed number of tasks: adaptive execution would join ranges, whose rows are tiny, into one.
+    tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartition(tasks).mapInArrow(_read_ranges, _RECORD)
