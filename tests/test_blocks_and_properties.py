@@ -8,8 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from trilha.plans.children import leg_itinerary_gaps
+from trilha.plans.children import leg_itinerary_gaps, leg_sequence_gaps, legs
 from trilha.specs import RAW_TRECHO, RAW_VIAGEM
 
 
@@ -50,6 +51,24 @@ def test_itinerary_gaps_across_blocks_match_brute_force(spark, tmp_path):
     assert got == expected and len(expected) > 100
 
 
+def test_legs_of_a_long_mission_are_spread_over_tasks(spark, tmp_path):
+    tid, folder = "0000000000000000001", str(tmp_path / "tables")
+    row = {c: "" for c, _ in RAW_TRECHO} | {"identificador_processo_viagem": tid}
+    _write_tables(spark, folder, [tid], [tuple((row | {"sequencia_trecho": str(n)}).values()) for n in range(1, 20001)])
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        per_task = [r["count"] for r in legs(spark, folder, carry=("data_inicio",)).groupBy(F.spark_partition_id()).count().collect()]
+        gaps = leg_sequence_gaps(spark, folder).count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(per_task) == 20000 and max(per_task) < 10000
+    assert gaps == 0
+
+
 AMOUNT = re.compile(r"-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?")
 
 

@@ -136,3 +136,8 @@ def test_unparsable_values_are_parse_failures(spark, data_dir):
             total = int(got[(got.raw_table == raw_table) & (got.column_name == raw_col)]["occurrences"].sum())
             assert total == rules.get((silver_table, f"parse:{silver_col}"), 0)
     assert got["value"].map(lambda v: v == v.strip(STRIP) and v != "").all()
+
+
+def test_profile_of_an_empty_table_names_every_column(spark):
+    profile = quality.column_profile_of(spark.createDataFrame([], "a string, b string"), "t")
+    assert sorted(map(tuple, profile.collect())) == [("t", "a", 0, 0, 0, 0, None), ("t", "b", 0, 0, 0, 0, None)]

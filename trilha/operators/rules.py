@@ -8,7 +8,10 @@ need the whole table and are written as aggregate-then-join:
   side, so a key held by a third of all rows still shrinks to one row per map task before
   the shuffle;
 * the counts are joined back with a left join, where a hot key only appears on the
-  streamed side, which adaptive execution splits when it is skewed.
+  streamed side;
+* a foreign key that one parent may dominate is checked in blocks: the distinct (key, block)
+  pairs look up the parent, and child rows join those pairs, so no task gets all of the
+  parent's children.
 
 A rule never filters rows: it adds the rule name to a row's list of violations, so
 accepted plus rejected rows always equal the input.
@@ -138,18 +141,27 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     return check_unique(df, [key], f"primary_key:{key}")
 
 
-def check_foreign_key(df: DataFrame, key: str, parents: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+def check_foreign_key(
+    df: DataFrame, key: str, parents: DataFrame, carry: Iterable[str] = (), block: Column | None = None
+) -> DataFrame:
     """Flag rows whose non-NULL key names no row of parents.
 
     parents must hold each key at most once (the accepted rows of a table whose primary
     key is enforced do), so the left join never multiplies child rows. Columns named in
     carry come along from the parent, so later steps need no second join.
+
+    block, a non-NULL expression over df, cuts the rows of one key into parts. Give it
+    where a single parent may own a large share of all rows.
     """
-    found = "_parent_found"
+    found, part = "_parent_found", "_key_block"
     side = parents.select(F.col(key), *[F.col(c) for c in carry], F.lit(True).alias(found))
-    joined = df.join(side, on=key, how="left")
+    keys = [key]
+    if block is not None:
+        df, keys = df.withColumn(part, block), [key, part]
+        side = df.select(*keys).distinct().join(side, on=key)
+    joined = df.join(side, on=keys, how="left")
     rule = violation(f"foreign_key:{key}", F.col(key).isNotNull() & F.col(found).isNull())
-    return add_violations(joined, rule).drop(found)
+    return add_violations(joined, rule).drop(found, part)
 
 
 def accepted(df: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ needs trip attributes, the foreign-key join that accepts a child row already car
 them, so no second shuffle of the child table is needed.
 
 One trip may own a large share of all legs (a long mission). Aggregates combine on the
-map side, joins keep the hot trip on the streamed side only, and ordered scans over a
-trip's legs are cut into blocks of leg numbers so no task sees the whole trip.
+map side, and joins and ordered scans over a trip's legs are cut into blocks of leg
+numbers, so no task sees the whole trip.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trilha.functions.text import equals_ignore_case
+from trilha.plans.silver import LEG_BLOCK_BITS
 from trilha.plans.silverset import as_silver
 from trilha.specs import NOT_CARRIED_OUT, SILVER_PAGAMENTO, SILVER_PASSAGEM, SILVER_TRECHO, SilverTable
 
@@ -155,29 +156,13 @@ def legs_per_trip_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def paying_unit_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Payments, amounts, trips served and payment types per paying management unit.
 
-    The list of types is built from (unit, type) pairs made distinct first, so it holds
-    at most the distinct types of a unit, never one entry per payment.
+    The types are collected as a set, so a unit's list holds each type once at every step.
     """
-    pay = payments(spark, folder)
-    totals = pay.groupBy("nome_ug_pagadora").agg(
+    return payments(spark, folder).groupBy("nome_ug_pagadora").agg(
         _count().alias("payments"),
         F.count_distinct("id_viagem").alias("trips"),
         F.sum("valor").alias("total"),
-    )
-    types = (
-        pay.filter(F.col("tipo_pagamento").isNotNull())
-        .select("nome_ug_pagadora", "tipo_pagamento")
-        .distinct()
-        .groupBy("nome_ug_pagadora")
-        .agg(F.array_sort(F.collect_list("tipo_pagamento")).alias("types"))
-    )
-    joined = totals.join(types, totals["nome_ug_pagadora"].eqNullSafe(types["nome_ug_pagadora"]), "left")
-    return joined.select(
-        totals["nome_ug_pagadora"],
-        "payments",
-        "trips",
-        "total",
-        F.coalesce(types["types"], F.array().cast("array<string>")).alias("types"),
+        F.array_sort(F.collect_set("tipo_pagamento")).alias("types"),
     )
 
 
@@ -305,10 +290,6 @@ def legs_outside_trip_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Leg numbers per block when ordering a trip's legs; bounds every window partition.
-LEG_BLOCK_BITS = 10
-
-
 def leg_itinerary_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Legs that do not end where the next leg of the same trip starts.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.functions.text import STRIP_CHARS, clean_text, is_blank
+from trilha.operators.rules import repeated_keys
 from trilha.sources.raw import read_raw
 from trilha.specs import RAW_TABLES, RAW_VIAGEM
 
@@ -23,7 +24,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def column_profile_of(raw: DataFrame, table: str) -> DataFrame:
-    """rows, nulls, blanks, exact distinct values and longest value of every column."""
+    """rows, nulls, blanks, exact distinct values and longest value of every column.
+
+    The columns of an empty table have a row too, with zeros and no longest value.
+    """
     cols = raw.columns
     long = raw.unpivot([], cols, "column_name", "value")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -34,7 +38,9 @@ def column_profile_of(raw: DataFrame, table: str) -> DataFrame:
         F.count("value").cast("bigint").alias("distinct_values"),
         F.max(F.length("value")).cast("int").alias("max_length"),
     )
-    return per_column.select(F.lit(table).alias("raw_table"), "column_name", "rows", "nulls", "blanks", "distinct_values", "max_length")
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return names.join(per_column, "column_name", "left").select(F.lit(table).alias("raw_table"), "column_name", *counts, "max_length")
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +75,12 @@ def revised_trip_versions(spark: SparkSession, folder: str) -> DataFrame:
     Versions are the distinct raw rows of an id. A column changed when its values among
     the id's rows differ, NULL counting as a value: min and max differ, or some rows have
     it and some do not. All of these are mergeable aggregates, so a hot id is combined
-    on the map side.
+    on the map side. Ids held by one row are left out first, from the id column alone.
     """
     cols = [c for c, _ in RAW_VIAGEM]
-    raw = read_raw(spark, folder, "raw_viagem")
+    raw = read_raw(spark, folder, "raw_viagem").withColumn("id_viagem", clean_text(cols[0]))
     versions = (
-        raw.withColumn("id_viagem", clean_text(cols[0]))
-        .filter(F.col("id_viagem").isNotNull())
+        raw.join(repeated_keys(raw, ["id_viagem"]), "id_viagem", "left_semi")
         .groupBy("id_viagem", *cols)
         .agg(F.count(F.lit(1)).alias("n"))
     )

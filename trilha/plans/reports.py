@@ -304,38 +304,30 @@ def overlapping_traveller_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of accepted trips by the same named traveller whose periods overlap.
 
     Two closed periods overlap exactly when the one that starts later starts on a day the
-    other covers. Each trip is looked up once, in the calendar month of its start, against
-    the months covered by the same traveller's other trips (an equi-join on traveller and
-    month), and the exact day test runs on those candidates. Each overlapping pair is
-    found once, from its later-starting trip (ties broken by id), so the work grows with
-    trip-months and with the pairs returned, never with the square of a traveller's trips.
+    other covers. Each trip's first day is looked up among the days covered by the same
+    traveller's other trips (an equi-join on traveller and day), so candidates are the
+    overlapping pairs themselves and the work grows with trip-days and pairs returned.
+    Each pair is found from its later-starting trip, ties broken by id.
     """
     base = _named(trips(spark, folder)).filter(
         F.col("data_inicio").isNotNull()
         & F.col("data_fim").isNotNull()
         & (F.col("data_fim") >= F.col("data_inicio"))
     ).select("nome_viajante", "id_viagem", "data_inicio", "data_fim")
-    months = F.sequence(
-        F.trunc("data_inicio", "month"), F.trunc("data_fim", "month"), F.expr("INTERVAL 1 MONTH")
-    )
     covered = base.select(
         "nome_viajante",
         F.col("id_viagem").alias("e_id"),
         F.col("data_inicio").alias("e_start"),
         F.col("data_fim").alias("e_end"),
-        F.explode(months).alias("month"),
+        F.explode(F.sequence("data_inicio", "data_fim")).alias("l_start"),
     )
     later = base.select(
-        "nome_viajante",
-        F.col("id_viagem").alias("l_id"),
-        F.col("data_inicio").alias("l_start"),
-        F.col("data_fim").alias("l_end"),
-        F.trunc("data_inicio", "month").alias("month"),
+        "nome_viajante", F.col("id_viagem").alias("l_id"), F.col("data_inicio").alias("l_start"), F.col("data_fim").alias("l_end")
     )
     starts_later = (F.col("e_start") < F.col("l_start")) | (
         (F.col("e_start") == F.col("l_start")) & (F.col("e_id") < F.col("l_id"))
     )
-    met = later.join(covered, ["nome_viajante", "month"]).filter(starts_later & (F.col("e_end") >= F.col("l_start")))
+    met = later.join(covered, ["nome_viajante", "l_start"]).filter(starts_later)
     overlap = F.datediff(F.least("l_end", "e_end"), F.col("l_start")) + F.lit(1)
     return met.select(
         "nome_viajante",

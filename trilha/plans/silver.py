@@ -87,19 +87,30 @@ def accepted_trips(raw_viagem: DataFrame) -> DataFrame:
     return accepted(trip_rows(raw_viagem)).select(*TRIP_COLUMNS)
 
 
+# Leg numbers per block of a trip's legs; no task needs more than a block of one trip at a time.
+LEG_BLOCK_BITS = 10
+
+
+def leg_block() -> F.Column:
+    """The block of a leg within its trip; legs without a number are spread by what they say."""
+    unnumbered = F.lit(-1) - F.pmod(F.hash("origem_data", "destino_data", "destino_cidade"), F.lit(1024))
+    return F.coalesce(F.shiftright("sequencia_trecho", LEG_BLOCK_BITS), unnumbered)
+
+
 def child_rows(
     raw_child: DataFrame, spec: SilverTable, trips: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Every raw child row, typed, with row rules, uniqueness and the trip foreign key.
 
     trips holds accepted trips (unique by the trip primary key); the trip columns named
-    in carry are attached to each child row by the same join that checks the key.
+    in carry are attached to each child row by the same join that checks the key. A long
+    mission may own a large share of all legs, so legs meet their trip in blocks.
     """
     raw, keep = _prepare(raw_child, spec)
     rows = conform(raw, spec, keep)
     if spec.unique:
         rows = check_unique(rows, list(spec.unique), "unique:" + ",".join(spec.unique))
-    return check_foreign_key(rows, spec.foreign_key, trips, carry)
+    return check_foreign_key(rows, spec.foreign_key, trips, carry, leg_block() if spec is SILVER_TRECHO else None)
 
 
 def number_rows(rows: DataFrame, spec: SilverTable, positioned_input: DataFrame | None) -> DataFrame:
