@@ -28,7 +28,7 @@ from trilha.llm.union_find import Forest, components
 from trilha.llm.words import mix, shingle_sets, small_batches
 
 BLOCK_DOCUMENTS = 1000
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 4_000_000
 
 
 def _sketcher(shingle_words: int, bands: int, rows: int):
@@ -76,7 +76,7 @@ def exact_links(sets: list[np.ndarray], percent: int) -> Forest:
 def _block_linker(shingle_words: int, percent: int):
     def link(block: pa.Table) -> pa.Table:
         ids = block["id"].to_pylist()
-        sets = [s for chunk in block["text"].chunks for s in shingle_sets(chunk, shingle_words)]
+        sets = [s for batch in small_batches(block.select(["text"]).to_batches(), 100) for s in shingle_sets(batch["text"], shingle_words)]
         links = exact_links(sets, percent).links()
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 500_000  # a worker's memory for words; beyond it, new words are encoded each time
+KEPT_WORDS = 150_000  # a worker's memory for words; beyond it, new words are encoded each time
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() counts these as white space, tokenizers do not
 
 

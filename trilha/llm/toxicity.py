@@ -75,12 +75,24 @@ def _z(inside: np.ndarray, outside: np.ndarray, toxic: float, clean: float) -> n
 
 
 def _presence(keys: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    matrix = np.zeros((len(sets), len(keys)))
+    """A row per set: which keys it holds (0 or 1, a byte each), then a 1 for the intercept."""
+    matrix = np.zeros((len(sets), len(keys) + 1), np.int8)
+    matrix[:, -1] = 1
     for i, features in enumerate(sets):
         matrix[i, _find(keys, features)[1]] = 1
     return matrix
 
 
+def _slices(length: int, size: int = SLICE) -> Iterator[slice]:
+    return (slice(at, at + size) for at in range(0, length, size))
+
+
+def _words_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    for part in _slices(len(texts)):
+        hashes, at = hash_words(texts[part], LETTERS)
+        yield from (hashes[a:b] for a, b in zip(at[:-1], at[1:]))
+
+
 def distinct_texts(texts: pa.Array) -> np.ndarray:
     """Positions of texts that share no minimum-hash shingle with an earlier one.
 
@@ -88,8 +100,7 @@ def distinct_texts(texts: pa.Array) -> np.ndarray:
     """
     seen: set[int] = set()
     chosen = []
-    slices = (texts.slice(at, SLICE) for at in range(0, len(texts), SLICE))
-    for i, shingles in enumerate(s for part in slices for s in shingle_sets(part, 4)):
+    for i, shingles in enumerate(s for part in _slices(len(texts)) for s in shingle_sets(texts[part], 4)):
         marks = {int(mix(shingles ^ np.uint64(salt)).min()) for salt in range(1, 6)} if len(shingles) else {0}
         if not marks & seen:
             chosen.append(i)
@@ -98,50 +109,59 @@ def distinct_texts(texts: pa.Array) -> np.ndarray:
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted feature hashes, their weights and the intercept; share is the share of toxic texts in practice."""
+    """Sorted feature hashes, their weights and the intercept; share is the share of toxic texts in practice.
+
+    Texts are hashed anew in each pass and matrices are read in slices, so beside the texts a fit
+    holds little memory.
+    """
     chosen = distinct_texts(texts)
     texts, toxic = texts.take(pa.array(chosen)), toxic[chosen]
-    words = []
-    for start in range(0, len(texts), SLICE):
-        hashes, at = hash_words(texts.slice(start, SLICE), LETTERS)
-        words += [hashes[a:b].copy() for a, b in zip(at[:-1], at[1:])]
+    sizes = np.array([toxic.sum(), len(toxic) - toxic.sum()], float)
+    prior = np.log(max(share, 1e-4) / max(1 - share, 1e-4))
+    if not sizes.all():
+        return np.empty(0, np.uint64), np.empty(0), prior
+
     held = np.zeros((2, BUCKETS), np.float32)
-    for own, label in zip(words, toxic):
+    for own, label in zip(_words_of(texts), toxic):
         held[int(label), np.unique(_features(own) % np.uint64(BUCKETS)).astype(np.int64)] += 1
-    telling = _z(held[1], held[0], toxic.sum(), len(toxic) - toxic.sum()) > SCREENING_Z
+    telling = np.concatenate([_z(held[1, part], held[0, part], *sizes) > SCREENING_Z for part in _slices(BUCKETS, 1 << 18)])
+    del held
+
+    def telling_features(words: np.ndarray) -> np.ndarray:
+        features = _features(words)
+        return np.unique(features[telling[(features % np.uint64(BUCKETS)).astype(np.int64)]])
+
     terms, others = _swaps()
     sets, swapped, whose = [], [], []
-    for i, own in enumerate(words):
-        features = _features(own)
-        sets.append(np.unique(features[telling[(features % np.uint64(BUCKETS)).astype(np.int64)]]))
+    for i, own in enumerate(_words_of(texts)):
+        sets.append(telling_features(own))
         places, kinds = _find(terms, own)
         if len(places):
             own = own.copy()
             own[places] = others[kinds]
-            swapped.append(np.unique(_features(own)))
+            swapped.append(telling_features(own))
             whose.append(i)
-    sizes = np.array([toxic.sum(), len(toxic) - toxic.sum()], float)
-    prior = np.log(max(share, 1e-4) / max(1 - share, 1e-4))
-    if not sizes.all():
-        return np.empty(0, np.uint64), np.empty(0), prior
-    every, held = np.unique(np.concatenate(sets), return_inverse=True)
+    every, codes = np.unique(np.concatenate(sets), return_inverse=True)
     labels = np.repeat(toxic.astype(bool), [len(s) for s in sets])
-    inside = np.bincount(held[labels], minlength=len(every))
-    outside = np.bincount(held[~labels], minlength=len(every))
-    z = _z(inside, outside, *sizes)
+    z = _z(np.bincount(codes[labels], minlength=len(every)), np.bincount(codes[~labels], minlength=len(every)), *sizes)
     best = np.argsort(-z, kind="stable")[:MOST_FEATURES]
     keys = every[np.sort(best[z[best] > SCREENING_Z])]
 
-    x = np.column_stack((_presence(keys, sets), np.ones(len(sets))))
-    change = np.zeros((0, x.shape[1]))
-    if swapped:
-        change = np.column_stack((_presence(keys, swapped) - x[whose, :-1], np.zeros(len(whose))))
-    fixed = SWAP_PENALTY * change.T @ change + RIDGE * np.diag([1.0] * len(keys) + [1e-6])
-    weights = np.zeros(x.shape[1])
+    x, change = _presence(keys, sets), _presence(keys, swapped)
+    change -= x[whose]
+    fixed = RIDGE * np.diag([1.0] * len(keys) + [1e-6])
+    for part in _slices(len(change)):
+        rows = change[part].astype(float)
+        fixed += SWAP_PENALTY * rows.T @ rows
+    weights = np.zeros(len(keys) + 1)
     for _ in range(50):  # Newton steps; the loss is convex
-        score = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        gradient = x.T @ (score - toxic) + fixed @ weights
-        step = np.linalg.solve((x * (score * (1 - score))[:, None]).T @ x + fixed, gradient)
+        gradient, curvature = fixed @ weights, fixed.copy()
+        for part in _slices(len(x)):
+            rows = x[part].astype(float)
+            score = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+            gradient += rows.T @ (score - toxic[part])
+            curvature += (rows * (score * (1 - score))[:, None]).T @ rows
+        step = np.linalg.solve(curvature, gradient)
         weights -= np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-6:
             break
