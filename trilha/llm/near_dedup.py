@@ -115,9 +115,9 @@ def near_duplicates(
     met = (
         members.join(blocks, "component").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "id", "text")
-    )
-    links = met.groupBy("component", "x", "y").applyInArrow(_block_linker(shingle_words, percent), "a long, b long")
+        .select(F.struct("component", F.least("own", "other"), F.greatest("own", "other")).alias("pair"), "id", "text")
+    )  # one key for all three: grouped by columns, the pairs of a cluster would stay in the task of its component
+    links = met.groupBy("pair").applyInArrow(_block_linker(shingle_words, percent), "a long, b long")
 
     groups = components(links)
     of_set = distinct.select(*key, F.col("first.id").alias("id")).join(groups, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
