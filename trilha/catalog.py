@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trilha.plans import children, ingest, jobs, load, quality, reports, silver
+from trilha.plans import audit, children, ingest, jobs, load, quality, reports, silver
 from trilha.streaming import deliveries
 
 QUERIES = {
@@ -34,6 +34,7 @@ QUERIES = {
     "build_silver_passagem": jobs.build_silver_passagem,
     "build_silver_trecho": jobs.build_silver_trecho,
     "build_silver_layer": jobs.build_silver_layer,
+    "build_gold_layer": jobs.build_gold_layer,
     "rule_violation_counts": silver.rule_violation_counts,
     "rejected_trip_rows": silver.rejected_trip_rows,
     "rejected_child_rows": silver.rejected_child_rows,
@@ -60,6 +61,8 @@ QUERIES = {
     "destination_uf_counts": reports.destination_uf_counts,
     "daily_trips_in_progress": reports.daily_trips_in_progress,
     "overlapping_traveller_trips": reports.overlapping_traveller_trips,
+    "traveller_absence_periods": reports.traveller_absence_periods,
+    "trip_audit_findings": audit.trip_audit_findings,
     "rejection_rate_by_agency": reports.rejection_rate_by_agency,
     "trip_child_counts": children.trip_child_counts,
     "cancelled_trips_with_payments": children.cancelled_trips_with_payments,
@@ -75,6 +78,7 @@ QUERIES = {
     "spend_by_transport_mode": children.spend_by_transport_mode,
     "late_ticket_purchases": children.late_ticket_purchases,
     "ticket_purchase_lead_time": children.ticket_purchase_lead_time,
+    "short_notice_fare_premium": children.short_notice_fare_premium,
     "route_pair_counts": children.route_pair_counts,
     "top_destination_cities": children.top_destination_cities,
     "approx_frequent_routes": children.approx_frequent_routes,

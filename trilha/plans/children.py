@@ -76,6 +76,33 @@ def trip_child_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spending_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, spending, payments, tickets and legs by agency, month of start and status, with all subtotals.
+
+    Children are counted per trip, trips per combination of the three dimensions, and only
+    those combinations are expanded to subtotals. grouped_by names a row's dimensions.
+    """
+    dimensions, zero = [AGENCY, "month", "situacao"], F.lit(0)
+    trips = _trips(spark, folder)
+    fare = F.coalesce("valor_passagem", zero) + F.coalesce("taxa_servico", zero)
+    parts = (
+        payments(spark, folder, trips=trips).groupBy("id_viagem").agg(_count().alias("payments"), F.sum("valor").alias("paid")),
+        tickets(spark, folder, trips=trips).groupBy("id_viagem").agg(_count().alias("tickets"), F.sum(fare).alias("ticketed")),
+        legs(spark, folder, trips=trips).groupBy("id_viagem").agg(_count().alias("legs")),
+    )
+    per_trip = trips.select("id_viagem", AGENCY, F.trunc("data_inicio", "month").alias("month"), "situacao", F.col("valor_total").alias("total_value"))
+    for part in parts:
+        per_trip = per_trip.join(part, "id_viagem", "left")
+    types = {
+        "trips": "bigint", "total_value": "decimal(22,2)", "payments": "bigint", "paid": "decimal(22,2)",
+        "tickets": "bigint", "ticketed": "decimal(22,2)", "legs": "bigint",
+    }
+    sums = [F.coalesce(F.sum(c), zero).cast(t).alias(c) for c, t in types.items()]
+    cells = per_trip.withColumn("trips", F.lit(1)).groupBy(*dimensions).agg(*sums)
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions]).alias("grouped_by")
+    return cells.cube(*dimensions).agg(named, *sums).select("grouped_by", *dimensions, *types)
+
+
 def cancelled_trips_with_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted trips reported as not carried out that still have accepted payments."""
     trips = _trips(spark, folder)
@@ -225,6 +252,31 @@ def ticket_purchase_lead_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def short_notice_fare_premium(spark: SparkSession, folder: str, early_days: int = 10) -> DataFrame:
+    """Per route, what tickets bought less than early_days ahead cost above the median early fare.
+
+    The exact median combines counts per distinct fare before the shuffle, so a busy route
+    never brings its tickets to one task.
+    """
+    route = ["meio_transporte", "cidade_origem_ida", "uf_origem_ida", "cidade_destino_ida", "uf_destino_ida"]
+    early = F.datediff("data_inicio", "data_emissao") >= early_days
+    tkt = tickets(spark, folder, carry=("data_inicio",)).filter(early.isNotNull() & F.col("valor_passagem").isNotNull())
+    early_fare, short_fare = F.when(early, F.col("valor_passagem")), F.when(~early, F.col("valor_passagem"))
+    out = tkt.groupBy(*route).agg(
+        F.count(early_fare).alias("early_tickets"),
+        F.count(short_fare).alias("short_tickets"),
+        F.percentile(early_fare, 0.5).cast("decimal(11,3)").alias("early_median"),
+        F.percentile(short_fare, 0.5).cast("decimal(11,3)").alias("short_median"),
+        F.sum(short_fare).alias("_short_total"),
+    )
+    usual = F.col("short_tickets").cast("decimal(18,0)") * F.col("early_median")
+    return (
+        out.filter((F.col("early_tickets") > 0) & (F.col("short_tickets") > 0))
+        .withColumn("extra_cost", (F.col("_short_total") - usual).cast("decimal(23,3)"))
+        .drop("_short_total")
+    )
+
+
 # --- legs -------------------------------------------------------------------------------
 
 

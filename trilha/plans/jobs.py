@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.operators.rules import VIOLATIONS, accepted, rejected
-from trilha.plans import load, reports
+from trilha.plans import children, load, reports
 from trilha.plans.silver import RAW_ID, TRIP_COLUMNS, child_rows, number_rows, trip_rows
 from trilha.session import checkpoint_root, fresh_dir
 from trilha.sinks.snapshot import publish, read_published
@@ -85,6 +85,13 @@ def build_silver_layer(spark: SparkSession, folder: str, root: str | None = None
     return load.build_and_publish_silver(spark, folder, _root(spark, root, "silver_layer"))
 
 
+def build_gold_layer(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the spending cube over all four typed tables as the Gold table; returns it."""
+    root = _root(spark, root, "gold_layer")
+    run = publish(spark, root, {"gold_spending": children.spending_cube(spark, folder)})
+    return read_published(spark, root, "gold_spending", run)
+
+
 def merge_deliveries_latest_wins(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Upsert the trip rows of all valid deliveries into the merged trip table, latest
     archive wins; returns the merged table."""

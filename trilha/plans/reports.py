@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trilha.functions.text import STRIP_CHARS, equals_ignore_case
 from trilha.plans.silverset import as_silver
 from trilha.sources.raw import read_raw
-from trilha.specs import CONFIDENTIAL_NAME
+from trilha.specs import CONFIDENTIAL_NAME, NOT_CARRIED_OUT
 
 AGENCY = "nome_orgao_superior"
 
@@ -337,6 +337,40 @@ def overlapping_traveller_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def traveller_absence_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken periods in which each named traveller was away, over trips not reported as cancelled.
+
+    Trips become one row per traveller and day, combined before any shuffle, so the window
+    that finds unbroken runs sees a traveller's calendar days, however many trips there are.
+    A trip's own figures sit on its first day.
+    """
+    carried_out = ~F.coalesce(equals_ignore_case("situacao", NOT_CARRIED_OUT), F.lit(False))
+    base = _named(trips(spark, folder)).filter(carried_out & (F.col("data_fim") >= F.col("data_inicio")))
+    starts = F.col("day") == F.col("data_inicio")
+    days = (
+        base.select("*", F.explode(F.sequence("data_inicio", "data_fim")).alias("day"))
+        .groupBy("nome_viajante", "day")
+        .agg(
+            F.count_if(starts).alias("trips"),
+            F.sum(F.when(starts, F.col("duracao_dias"))).alias("trip_days"),
+            F.sum(F.when(starts, F.col("valor_diarias"))).alias("valor_diarias"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("nome_viajante").orderBy("day"))
+    runs = days.withColumn("_run", F.date_sub("day", place)).groupBy("nome_viajante", "_run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.sum("trips").alias("trips"),
+        F.sum("trip_days").alias("trip_days"),
+        F.coalesce(F.sum("valor_diarias"), F.lit(0)).cast("decimal(20,2)").alias("valor_diarias"),
+    )
+    return runs.select(
+        "nome_viajante", "first_day", "last_day", "days", "trips", "trip_days",
+        (F.col("trip_days") - F.col("days")).alias("repeated_days"), "valor_diarias",
+    )
+
+
 def rejection_rate_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trips per cleaned agency name, how many the trip rules reject, and the share.
 
