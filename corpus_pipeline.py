@@ -29,8 +29,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group linked by similarities of at least 0.8, the one with the smallest id.
+
+    With 30 bands, about one pair in 150,000 at 0.8 has no band key in common.
+    """
+    return docs.join(near_duplicates(docs, percent=80, bands=30).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
