@@ -23,9 +23,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return with_scores(docs, model, score_column="toxicity_score_").where(F.col("toxicity_score_") < queries.TOXIC_FROM).drop("toxicity_score_")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a unique row_key_, as ids may be null or repeated; staged, as a later scan need not number rows alike."""
+    return staged(docs.withColumn("row_key_", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest doc_id of each group (a null id is last); groups has row_key_ and group_."""
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key_")
+    firsts = rows.select("row_key_", "doc_id").join(groups, "row_key_").groupBy("group_").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first.row_key_"), "row_key_", "left_semi").drop("row_key_")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal texts, the one with the smallest id."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = _keyed(docs)
+    return _first_of_groups(rows, exact_duplicates(rows, "row_key_").select("row_key_", F.col("keep_id").alias("group_")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +46,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     With 30 bands, about one pair in 150,000 at 0.8 has no band key in common.
     """
-    return docs.join(near_duplicates(docs, percent=80, bands=30).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = _keyed(docs)
+    groups = near_duplicates(rows, "row_key_", percent=80, bands=30)
+    return _first_of_groups(rows, groups.select("row_key_", F.col("component_id").alias("group_")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,13 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
     rows = [(1, words(0, 104), None), (2, words(10, 104), None), (3, words(1000, 104), None), (4, words(1012, 104), None)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_do_not(spark):
+    rows = [(None, words(0, 50), "a"), (None, words(100, 50), "b"), (7, words(200, 50), "c"), (7, words(200, 50), "c")]
+    rows += [(7, words(300, 50), None), (None, words(400, 50), "d"), (9, words(400, 50), "e"), (8, words(400, 50), "f"), (None, None, "g")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted((rows[i] for i in (0, 1, 2, 4, 7, 8)), key=str)
