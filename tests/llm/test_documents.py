@@ -156,5 +156,15 @@ def test_licence_notices_are_named_and_prose_is_not(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in licence_scan.find_licences(rows, model).collect()] == [(1, 1, "MIT"), (1, 3, "Apache-2.0")]
 
 
+def test_every_notice_has_its_family_and_other_grants_are_unknown(spark):
+    model = licence_scan.train([prose(i, 30) for i in range(100)])
+    expected = [(notice, family) for family, notices in licence_scan.NOTICES.items() for notice in notices]
+    # Licences made up for the test.
+    expected += [("Released under the Quillfeather Community Licence.", "unknown"), ("Permission to copy these maps is hereby granted.", "unknown")]
+    lines = [notice for notice, _ in expected] + list(licence_scan.OTHER_TEXTS)
+    rows = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert [(r.notice, r.family) for r in licence_scan.find_licences(rows, model).orderBy("paragraph").collect()] == expected
+
+
 def test_short_texts_are_one_shingle():
     assert [len(s) for s in shingle_sets(pa.array(["a b", "A  b", None, "a b c d e f"]), 5)] == [1, 1, 0, 2]

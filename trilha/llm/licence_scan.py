@@ -3,7 +3,8 @@
 A softmax regression over words and word pairs, trained on notices of each licence family and on
 ordinary paragraphs, names the family or says unknown. Its probabilities are calibrated on held-out
 paragraphs. A finding counts only when the paragraph's word triples also occur in the family's
-known notices, so prose about licences is not reported.
+known notices, so prose about licences is not reported. Paragraphs that grant a licence in customary
+words but match no family are reported as unknown.
 """
 
 from __future__ import annotations
@@ -63,6 +64,44 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    "zlib": (
+        "Released under the zlib License.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    "Artistic": (
+        "Licensed under the Artistic License 2.0.",
+        "This is free software; you can redistribute it and/or modify it under the terms of the Artistic License 2.0.",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at http://www.boost.org/LICENSE_1_0.txt)",
+    ),
     "public domain": (
         "Released into the public domain under CC0 1.0.",
         "This is free and unencumbered software released into the public domain.",
@@ -76,6 +115,12 @@ OTHER_TEXTS = (
     "The restaurant lost its license under the new law.", "Copyright law differs between countries.",
     "The general public was not permitted to enter.", "This version of the work is free for students.",
 )
+# Wordings that grant a licence, whichever it is.
+GRANT = (
+    r"(?i)\b(licen[sc]ed|released|distributed|redistribute|published|available|provided|governed|covered|modify)\b[^.]{0,40}?"
+    r"\b(under|by|subject to)\s+(an?\s+|the\s+)?(terms\s+(and\s+conditions\s+)?of\s+)?[^.;]{0,80}?\b(public\s+)?licen[sc]e\b"
+    r"|\bpermission\b[^.]{0,120}\bis\s+(hereby\s+)?granted\b|\bpermission\s+is\s+(hereby\s+)?granted\b"
+)
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 SAMPLE_DOCUMENTS = 300
@@ -176,7 +221,8 @@ def find_licences(
     """One row per licence notice: id, paragraph (line number from 0), family, probability, overlap, notice.
 
     overlap is the share of the paragraph's word triples, or of those of the notice nearest to it, that both
-    have. Null and empty texts have no notices. Every line of every text is classified.
+    have. The family is unknown where a licence is granted that matches none of NOTICES; probability is then
+    that of no known family. Null and empty texts have no notices. Every line of every text is classified.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     known = {family: [_triples(n) for n in notices] for family, notices in NOTICES.items()}
@@ -188,13 +234,21 @@ def find_licences(
             first = np.searchsorted(parents, np.arange(batch.num_rows))
             probabilities = model.probabilities(texts)
             best = probabilities.argmax(axis=1)
+            named = (best > 0) & (probabilities.max(axis=1) >= least_probability)
+            grants = pc.match_substring_regex(texts, GRANT).to_numpy(zero_copy_only=False)
             rows = []
-            for i in np.flatnonzero((best > 0) & (probabilities.max(axis=1) >= least_probability)):
-                text, family = texts[int(i)].as_py(), FAMILIES[best[i]]
+            for i in np.flatnonzero(named | grants):
+                text, label = texts[int(i)].as_py(), best[i] if named[i] else 0
                 own = _triples(text)
-                overlap = max(len(np.intersect1d(own, n)) / max(1, min(len(own), len(n))) for n in known[family])
-                if overlap >= least_overlap:
-                    rows.append((int(parents[i]), int(i - first[parents[i]]), family, float(probabilities[i, best[i]]), overlap, text))
+                overlaps = {
+                    family: max(len(np.intersect1d(own, n)) / max(1, min(len(own), len(n))) for n in notices)
+                    for family, notices in known.items() if label == 0 or family == FAMILIES[label]
+                }
+                overlap = max(overlaps.values())
+                if overlap < least_overlap:
+                    label = 0
+                if label or grants[i]:
+                    rows.append((int(parents[i]), int(i - first[parents[i]]), FAMILIES[label], float(probabilities[i, label]), overlap, text))
             document, *columns = zip(*rows) if rows else [()] * 6
             types = (pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
             yield pa.RecordBatch.from_arrays(
