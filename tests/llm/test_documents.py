@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trilha.llm import block_naming, class_lm, licence_scan, near_dedup, sharding, toxicity, union_find
 from trilha.llm.lz_fingerprint import fingerprint
 from trilha.llm.superminhash import superminhash
-from trilha.llm.words import mix, shingle_sets
+from trilha.llm.words import hash_words, mix, shingle_sets
 
 SCHEMA = "doc_id long, text string, rank int, score string"  # the last two clash with working columns
 PROSE = "the river ran past old stone houses while children played near quiet gardens and boats went slowly north".split()
@@ -120,6 +120,27 @@ def test_word_counts_and_probabilities(spark, docs, no_docs):
     assert class_lm.score(no_docs, class_lm.train(no_docs)).count() == 0
 
 
+def test_rarer_words_get_classes_by_their_neighbours(spark, monkeypatch):
+    # Made-up texts: x words stand between "the" and "runs", y words between "go" and "now", all of equal length.
+    # Without rounds of clustering, each of the six frequent words has a class of its own.
+    chosen = random.Random(4)
+    kinds = [("the x{:02} runs", "go y{:02} now")[i % 2].format(max(0, chosen.randrange(-40, 40))) for i in range(6000)]
+    docs = spark.createDataFrame([(i, " ".join(kinds[i * 60 : i * 60 + 60]) + " x01 y01 zz", None, "") for i in range(100)], SCHEMA)
+    clustering = class_lm.cluster_words
+    monkeypatch.setattr(class_lm, "cluster_words", lambda pairs, words: clustering(pairs, words, 0))
+    monkeypatch.setattr(class_lm, "CLUSTERED_SHARE", 0.05)
+    model = class_lm.train(docs)
+    classes = dict(zip(hash_words(pa.array([" ".join(f"x{i:02} y{i:02}" for i in range(2, 40))]))[0].view(np.int64).tolist(), range(76)))
+    got = {classes[r["word"]]: r["class"] for r in model.counts.collect() if r["word"] in classes}
+    of_x, of_y = ({c for i, c in got.items() if i % 2 == side} for side in (0, 1))
+    assert len(got) == 76 and max(of_x | of_y) < class_lm.CLASSES and not of_x & of_y
+    assert np.isclose(model.class_tokens.sum(), model.tokens) and np.allclose((10**model.transitions).sum(axis=1), 1)
+    broadcast = class_lm.score(docs, model).toPandas().set_index("doc_id").sort_index()
+    monkeypatch.setattr(class_lm, "BROADCAST_SHARE", 0.04)
+    joined = class_lm.score(docs, class_lm.train(docs)).toPandas().set_index("doc_id").sort_index()
+    assert np.allclose(broadcast, joined)
+
+
 def test_fingerprints_tell_edited_from_other_texts():
     def likeness(a, b):
         return np.mean([a[i : i + 4] == b[i : i + 4] for i in range(0, len(a), 4)])

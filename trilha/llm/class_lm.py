@@ -2,12 +2,13 @@
 
 Words belong to classes; a word's probability is that of its class after the class before it,
 times the word's own probability within its class. Frequent words get classes by exchange clustering: a word
-moves to the class where the class bigrams of the corpus become likeliest. All others
+moves to the class where the class bigrams of the corpus become likeliest. Then every other word seen
+CLASSED_FROM times or more joins the class that suits its neighbours best. The rest
 have fixed classes by length, so that also words never seen in training have one.
 
 Word counts cover the whole corpus and are never sent around whole. A word that makes up more than a
 given share of all tokens is one of a bounded number, and only such words are broadcast;
-counts of rarer ones are joined to the documents that hold them.
+counts and classes of rarer ones are joined to the documents that hold them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ LENGTHS = 16  # classes of unclustered words, by length in bytes
 END = 0  # stands for the end of a text, in place of a word's hash; its class is CLASSES (length 0)
 CLUSTERED_SHARE = 2.0**-16  # so at most 65,536 words are clustered
 BROADCAST_SHARE = 2.0**-19  # so at most 524,288 words have their counts broadcast
+CLASSED_FROM = 20  # occurrences from which an unclustered word gets a class by its neighbours
 ROUNDS = 6
 WORD_GROUPS = 64
 
@@ -74,11 +77,11 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
+def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray, allowed: np.ndarray = np.arange(CLASSES)) -> np.ndarray:
     """The class in which each word makes the corpus likeliest, all other words staying where they are.
 
     after and before: how often each class follows and precedes each word; own: the words' classes;
-    table: counts of class pairs. The first CLASSES classes can be chosen.
+    table: counts of class pairs. Of the first CLASSES classes, those in allowed can be chosen.
     """
     best = np.empty(len(own), np.int64)
     for i, (f, p, c) in enumerate(zip(after, before, own)):
@@ -90,7 +93,7 @@ def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table:
         gain += (_xlogx(rest[:, :CLASSES] + p[:, None]) - _xlogx(rest[:, :CLASSES])).sum(axis=0)
         for total, n in ((rest[:CLASSES].sum(axis=1), f.sum()), (rest[:, :CLASSES].sum(axis=0), p.sum())):
             gain -= _xlogx(total + n) - _xlogx(total)
-        best[i] = gain.argmax()
+        best[i] = allowed[gain[allowed].argmax()]
     return best
 
 
@@ -144,21 +147,85 @@ def cluster_words(pairs: DataFrame, words: int, rounds: int = ROUNDS) -> tuple[n
     return classes, table
 
 
+def _count_neighbours(clustered: np.ndarray, classes: np.ndarray):
+    """How often each class follows (slot) and precedes (slot + number of classes) each unclustered word."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = CLASSES + LENGTHS
+        for batch in small_batches(batches, 4000):
+            words = _with_ends(batch["text"])[0]
+            own = classes[_units(words, clustered)]
+            rare = np.flatnonzero(own > CLASSES)  # never the last, which is an end
+            distinct, at = np.unique(words[rare], return_inverse=True)
+            before = np.concatenate(([CLASSES], own[:-1]))[rare]
+            cells, counts = np.unique(np.concatenate((at * 2 * span + own[rare + 1], (at * 2 + 1) * span + before)), return_counts=True)
+            yield pa.record_batch({"word": pa.array(distinct[cells // (2 * span)]), "slot": pa.array(cells % (2 * span)), "n": pa.array(counts)})
+
+    return count
+
+
+def _rare_pairs(clustered: np.ndarray):
+    """Adjacent words that are both unclustered."""
+
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 4000):
+            words = _with_ends(batch["text"])[0]
+            rare = (_lookup(clustered, words) < 0) & (words != END)
+            at = np.flatnonzero(rare[:-1] & rare[1:])
+            yield pa.record_batch({"a": pa.array(words[at]), "b": pa.array(words[at + 1])})
+
+    return pairs
+
+
+def class_other_words(texts: DataFrame, counts: DataFrame, clustered: np.ndarray, classes: np.ndarray, table: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The best class of each unclustered word seen CLASSED_FROM times or more, as (word, class), and the new counts of class pairs."""
+    span = CLASSES + LENGTHS
+    used = np.unique(classes[: len(clustered)])  # an empty class suits any single word, so unlike words would meet there
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            near = batch["near"]
+            profile = np.zeros((batch.num_rows, 2 * span))
+            profile[pc.list_parent_indices(near).to_numpy(), near.flatten().field("slot").to_numpy()] = near.flatten().field("n").to_numpy()
+            own = CLASSES + (batch["word"].to_numpy() & 15)
+            yield pa.record_batch({"word": batch["word"], "class": pa.array(best_classes(profile[:, :span], profile[:, span:], own, table, used))})
+
+    near = staged(texts.mapInArrow(_count_neighbours(clustered, classes), "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n")), "neighbours")
+    often = counts.where((F.col("n") >= CLASSED_FROM) & F.lit(len(used) > 0)).select("word")
+    profiles = near.join(often, "word").groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near"))  # at most 2 * span entries
+    chosen = staged(profiles.mapInArrow(choose, "word long, class long"), "word-classes")
+
+    # Pairs with a clustered word or an end move along with the word; pairs of two unclustered words are counted anew.
+    table = table.copy()
+    moved = near.where(F.col("slot") % span <= CLASSES).join(chosen, "word").groupBy(F.expr("word & 15").alias("length"), "class", "slot").agg(F.sum("n").alias("n"))
+    length, new, slot, n = moved.toPandas().to_numpy(np.int64).reshape(-1, 4).T
+    follows, other = slot < span, slot % span
+    for classed, sign in ((CLASSES + length, -1), (new, 1)):
+        np.add.at(table, (np.where(follows, classed, other), np.where(follows, other, classed)), sign * n)
+    table[CLASSES + 1 :, CLASSES + 1 :] = 0
+    pairs = texts.mapInArrow(_rare_pairs(clustered), "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(chosen.select(F.col("word").alias(side), F.col("class").alias(f"class_{side}")), side, "left")
+    by_class = [F.coalesce(f"class_{side}", F.expr(f"{CLASSES} + ({side} & 15)")).alias(f"of_{side}") for side in "ab"]
+    a, b, n = pairs.groupBy(*by_class).agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64).reshape(-1, 3).T
+    np.add.at(table, (a, b), n)
+    return chosen, table
+
+
 @dataclass
 class ClassModel:
-    """counts is the table (word, n) of all training words; the arrays have bounded sizes."""
+    """counts is the table (word, n, class) of all training words; the arrays have bounded sizes."""
 
     counts: DataFrame
     tokens: int
     types: int
     known: np.ndarray  # frequent words, sorted
     known_counts: np.ndarray
-    clustered: np.ndarray  # the most frequent of them, sorted
-    classes: np.ndarray  # the class of each clustered word, then of each length
+    known_classes: np.ndarray
     transitions: np.ndarray  # log10 probability of a class after a class
     class_tokens: np.ndarray
     class_types: np.ndarray
-    discount: float  # taken from the count of each unclustered word, for unknown ones
+    discount: float  # taken from the count of each word classed by length, for unknown ones
 
 
 def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
@@ -174,20 +241,26 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
     pairs = staged(texts.mapInArrow(_count_pairs(clustered), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "pairs")
     classes, table = cluster_words(pairs, len(clustered))
 
-    lengths = counts.groupBy(F.expr("word & 15").alias("length")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
-    length = lengths["length"].to_numpy(np.int64)
+    chosen, table = class_other_words(texts, counts, clustered, classes, table)
+    by_length = F.expr(f"{CLASSES} + (word & 15)")
+    counts = staged(counts.join(chosen, "word", "left").select("word", "n", F.coalesce("class", by_length).alias("class")), "classed-words")
+
+    sums = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
+    at = sums["class"].to_numpy(np.int64)
     class_tokens, class_types = np.zeros(CLASSES + LENGTHS), np.zeros(CLASSES + LENGTHS)
-    class_tokens[CLASSES + length], class_types[CLASSES + length] = lengths["n"], lengths["types"]
-    mass = known_counts[_lookup(words, clustered)] if len(clustered) else np.empty(0, np.int64)
-    own = classes[: len(clustered)]
-    np.add.at(class_tokens, own, mass)
-    np.subtract.at(class_tokens, CLASSES + (clustered & 15), mass)
-    np.subtract.at(class_types, CLASSES + (clustered & 15), 1)
+    class_tokens[at], class_types[at] = sums["n"], sums["types"]
+    known = counts.where((F.col("n") > tokens * BROADCAST_SHARE) & (F.col("word") != END)).orderBy("word").toPandas()
+    known_classes, own = known["class"].to_numpy(np.int64).copy(), classes[: len(clustered)]
+    places = _lookup(words, clustered)
+    for moved, sign in ((known_classes[places], -1), (own, 1)):  # the table of counts has clustered words by length
+        np.add.at(class_tokens, moved, sign * known_counts[places])
+        np.add.at(class_types, moved, sign)
+    known_classes[places] = own
 
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * len(table))
     transitions = np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5))
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    return ClassModel(counts, int(tokens), int(types), words, known_counts, clustered, classes, transitions, class_tokens, class_types, discount)
+    return ClassModel(counts, int(tokens), int(types), words, known_counts, known_classes, transitions, class_tokens, class_types, discount)
 
 
 def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,55 +271,67 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
     word of their length. Null texts are empty.
     """
     light = {k: v for k, v in vars(model).items() if k != "counts"}
-    shared = docs.sparkSession.sparkContext.broadcast(light)  # bounded by BROADCAST_SHARE and CLUSTERED_SHARE
+    shared = docs.sparkSession.sparkContext.broadcast(light)  # bounded by BROADCAST_SHARE
+
+    lists_of = ("word", "before", "after", "following")  # of each word to be looked up; following is END unless it is one too
 
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        span = CLASSES + LENGTHS
         totals = np.log10(np.maximum(m["class_tokens"], 1))
         for batch in small_batches(batches):
             words, at = _with_ends(batch["text"])
-            classes = m["classes"][_units(words, m["clustered"])]
+            found, ends = _lookup(m["known"], words), words == END
+            counted = found >= 0
+            counts, classes = np.zeros(len(words)), np.where(ends, CLASSES, -1)  # -1: to be looked up
+            counts[counted], classes[counted] = m["known_counts"][found[counted]], m["known_classes"][found[counted]]
             before = np.concatenate(([CLASSES], classes[:-1]))
-            found = _lookup(m["known"], words)
-            counts = m["known_counts"][found] if len(m["known"]) else np.zeros(len(words))
-            counted = (found >= 0)
             taken = np.where(classes < CLASSES, 0, m["discount"])
-            ends = words == END
-            value = m["transitions"][before, classes] - np.where(ends, 0, totals[classes])
-            value += np.where(counted, np.log10(np.maximum(counts - taken, 1e-9)), 0)
+            value = np.where((before >= 0) & (classes >= 0), m["transitions"][before, classes], 0)
+            value += np.where(counted, np.log10(np.maximum(counts - taken, 1e-9)) - totals[classes], 0)
             base = np.where(counted, np.log10(counts + 1.0), 0)
-            rare = np.flatnonzero(~counted & ~ends)
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(at))[rare]
-            order = np.lexsort((words[rare], owner))
-            owner, rare_words = owner[order], words[rare][order]
-            new = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (rare_words[1:] != rare_words[:-1])))[: len(owner)])
-            times = np.diff(np.append(new, len(owner)))
-            offsets = pa.array(np.searchsorted(owner[new], np.arange(batch.num_rows + 1)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (rare_words[new], times)]
+            rare = np.flatnonzero(classes < 0)  # never the last, which is an end
+            offsets = pa.array(np.searchsorted(rare, at).astype(np.int32))
+            following = np.where(classes[rare + 1] < 0, words[rare + 1], END)
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (words[rare], before[rare], classes[rare + 1], following)]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["id"], pa.array(np.diff(at)), pa.array(np.add.reduceat(counted.astype(np.int64), at[:-1])),
                  pa.array(np.add.reduceat(base, at[:-1])), pa.array(np.add.reduceat(value, at[:-1])), *lists],
-                ["row", "id", "n_tokens", "n_known", "base", "value", "words", "times"],
+                ["row", "id", "n_tokens", "n_known", "base", "value", *lists_of],
             )
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     partials = staged(texts.mapInArrow(
-        partial, f"row long, id {kind}, n_tokens long, n_known long, base double, value double, words array<long>, times array<long>"
+        partial, f"row long, id {kind}, n_tokens long, n_known long, base double, value double, " + ", ".join(f"{c} array<long>" for c in lists_of)
     ), "partial-scores")
-    rare = partials.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
-    rarely = model.counts.where(F.col("n") <= model.tokens * BROADCAST_SHARE).withColumnRenamed("word", "words")
-    n = F.col("n")
-    types = F.element_at(F.array(*(F.lit(float(max(t, 1))) for t in model.class_types[CLASSES:])), (F.expr("words & 15") + 1).cast("int"))
-    within = F.when(n.isNotNull(), F.log10(n - model.discount)).otherwise(F.log10(F.lit(model.discount) * types))
-    sums = rare.join(rarely, "words", "left").groupBy("row").agg(
-        F.sum(F.when(n.isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce(n, F.lit(0)) + 1)).alias("more_base"), F.sum(F.col("times") * within).alias("more_value"),
+    rare = partials.select("row", F.explode(F.arrays_zip(*lists_of)).alias("w")).select("row", "w.*")
+    rarely = model.counts.where(F.col("n") <= model.tokens * BROADCAST_SHARE)
+    n, own, span = F.col("n"), F.col("class"), CLASSES + LENGTHS
+    transitions = F.lit(model.transitions.ravel())
+
+    def step(a: Column, b: Column) -> Column:
+        return F.when((a >= 0) & (b >= 0), F.get(transitions, (a * span + b).cast("int"))).otherwise(0.0)
+
+    def by_class(values: np.ndarray) -> Column:
+        return F.get(F.lit(np.log10(np.maximum(values, 1))), own.cast("int"))
+
+    within = F.when(n.isNull(), float(np.log10(model.discount)) + by_class(model.class_types)).when(own < CLASSES, F.log10(n)).otherwise(F.log10(n - model.discount))
+    looked_up = staged(
+        rare.join(rarely, "word", "left").withColumn("class", F.coalesce("class", F.expr(f"{CLASSES} + (word & 15)"))).select(
+            "row", "class", "following", n.isNotNull().cast("long").alias("more_known"), F.log10(F.coalesce(n, F.lit(0)) + 1).alias("more_base"),
+            (within - by_class(model.class_tokens) + step(F.col("before"), own) + step(own, F.col("after"))).alias("more_value"),
+        ), "looked-up-words",
+    )
+    next_words = rarely.select(F.col("word").alias("following"), F.col("class").alias("next"))
+    next_class = F.coalesce("next", F.expr(f"{CLASSES} + (following & 15)"))
+    between = looked_up.where(F.col("following") != END).join(next_words, "following", "left").select(
+        "row", F.lit(0).cast("long").alias("more_known"), F.lit(0.0).alias("more_base"), step(own, next_class).alias("more_value")
     )
+    more = ("more_known", "more_base", "more_value")
+    sums = looked_up.select("row", *more).unionByName(between).groupBy("row").agg(*(F.sum(c).alias(c) for c in more))
     end_count = model.counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     zero = F.lit(0)
-    return partials.drop("words", "times").join(sums, "row", "left").select(
+    return partials.drop(*lists_of).join(sums, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", zero) + int(end_count > 0)).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) + float(np.log10(end_count + 1))
