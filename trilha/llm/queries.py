@@ -1,7 +1,7 @@
 """The operators of this package over whole tables of a folder, with production settings.
 
-Each function takes the session and a folder that holds documents.parquet, pages.parquet and
-labels.parquet, and returns the operator's results as narrow rows: ids, sizes, checksums.
+Each function takes the session and a folder that holds documents.parquet, pages.parquet,
+labels.parquet and embeddings.parquet, and returns the operator's results as narrow rows: ids, sizes, checksums.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.llm import block_naming, class_lm, licence_scan, near_dedup, packing, sharding, toxicity, warc
+from trilha.llm import block_naming, centroid_clusters, class_lm, filter_audit, licence_scan, near_dedup, packing, quality, sharding, toxicity, warc
 from trilha.session import fresh_dir
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 16
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +118,25 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return docs.mapInArrow(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents, by a model that learns from four of five folds."""
+    docs, held_out = _table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    model = quality.train(docs, _table(spark, folder, "labels"), ~held_out)
+    return quality.quality_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes from each language, at every step of every order of five filters."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failed = filter_audit.failed_filters(_table(spark, folder, "documents"), F.col("lang")).join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.filter_interactions(failed, "ABCDE", losses)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector, around eight centroids."""
+    return centroid_clusters.centroid_clusters(_table(spark, folder, "embeddings"))
