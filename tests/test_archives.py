@@ -111,9 +111,7 @@ def test_paths_and_manifest(archives):
 
 
 def test_decode_check_offsets(archives):
-    from trilha.sources.archives import required_file_bytes
-
-    rows = {(r.path.split("/")[-1][:-4], r.file_name): r for r in ingest.decode_check_of(required_file_bytes(archives)).collect()}
+    rows = {(r.path.split("/")[-1][:-4], r.file_name): r for r in ingest.decode_check_of(ingest.archive_members(archives)).collect()}
     bad = rows[("bad_byte", "2025_Viagem.csv")]
     assert (bad.bad_bytes, bad.decodes) == (1, False)
     assert bad.first_bad_offset == BAD_OFFSET

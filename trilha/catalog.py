@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from trilha.plans import audit, children, ingest, jobs, load, quality, reports, silver
-from trilha.streaming import deliveries
+from trilha.plans import audit, children, history, ingest, jobs, lasting, load, quality, reports, silver
+from trilha.streaming import agency_report, deliveries
 
 QUERIES = {
     # delivered archives
@@ -21,7 +21,14 @@ QUERIES = {
     "repeated_deliveries": ingest.repeated_deliveries,
     "ingest_raw_snapshot": load.ingest_raw_snapshot,
     "stream_ingest_deliveries": deliveries.stream_ingest_deliveries,
-    "stream_agency_spend_summary": deliveries.stream_agency_spend_summary,
+    "stream_agency_spend_summary": agency_report.stream_agency_spend_summary,
+    "agency_report_state": agency_report.agency_report_state,
+    "archive_row_lineage": lasting.archive_row_lineage,
+    "replay_raw_loads": lasting.replay_raw_loads,
+    "append_deliveries_once": lasting.append_deliveries_once,
+    "refresh_silver_from_deliveries": lasting.refresh_silver_from_deliveries,
+    "trip_version_history": history.trip_version_history,
+    "agency_spend_restatements": history.agency_spend_restatements,
     # raw table quality
     "raw_column_profile": quality.raw_column_profile,
     "raw_duplicate_rows": quality.raw_duplicate_rows,

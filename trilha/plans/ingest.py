@@ -6,10 +6,9 @@ exactly their table's delivered header, hold at least one record, every record h
 header's field count, and no quote is left open. A valid archive contributes every record
 of its four files; an invalid one contributes nothing.
 
-The per-archive and per-file facts come from three executor-side scans (see
-sources.archives); all checks, verdicts and counts are Spark aggregates and joins over
-them. Small lookup tables (four required files) are inlined as literal maps, so they are
-never joined.
+Archives are opened once for all checks: `sources.archives.archive_facts` gives one nested row
+per archive, and every check, verdict and count is an expression within that row, without a
+join or shuffle. Loads open valid archives a second time, for their records.
 """
 
 from __future__ import annotations
@@ -18,15 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trilha.functions.text import clean_text
-from trilha.sources.archives import (
-    REQUIRED_FILES,
-    SUMMARY_RECORD,
-    archive_members,
-    read_archives,
-    required_file_bytes,
-    required_file_records,
-)
-from trilha.specs import RAW_BY_FILE, RAW_TABLES, RAW_VIAGEM
+from trilha.sources.archives import REQUIRED_FILES, archive_facts, file_records, read_archives
+from trilha.specs import RAW_BY_FILE, RAW_BY_NAME, RAW_TABLES, RAW_VIAGEM
 
 
 def _literal_map(pairs: dict) -> Column:
@@ -52,9 +44,20 @@ def _expected_header(file_name: Column) -> Column:
 # --- archive members --------------------------------------------------------------------
 
 
+def archive_members(archives: DataFrame) -> DataFrame:
+    """archives with their facts, files not split into records."""
+    return archive_facts(archives.select("path", "content"), tokenize=False).select("path", "facts")
+
+
+def _escapes(member: Column) -> Column:
+    return member["resolved"].isNull()
+
+
 def expand_archives_of(archives: DataFrame) -> DataFrame:
-    listed = F.col("member").isNotNull() | F.col("error").isNotNull()  # an archive without members lists nothing
-    return archive_members(archives).filter(listed).select("path", "member", "size", "error")
+    error = F.when(~F.col("facts.readable"), F.lit("bad_archive")).when(F.exists("facts.members", _escapes), F.lit("unsafe_path"))
+    listed = archive_members(archives).select("path", error.alias("error"), F.explode_outer("facts.members").alias("m"))
+    # an archive without members lists nothing
+    return listed.filter("m IS NOT NULL OR error IS NOT NULL").select("path", "m.member", "m.size", "error")
 
 
 def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +66,14 @@ def expand_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_archive_paths_of(members: DataFrame) -> DataFrame:
-    readable = F.col("error").isNull() | (F.col("error") != "bad_archive")
-    return members.groupBy("path").agg(
-        F.when(F.bool_and(readable), F.count("member")).cast("bigint").alias("members"),
-        F.when(F.bool_and(readable), F.count_if(F.col("member").isNotNull() & F.col("resolved").isNull()))
-        .cast("bigint")
-        .alias("unsafe_members"),
-    ).withColumn("unsafe", F.when(F.col("members").isNotNull(), F.col("unsafe_members") > 0))
+    readable = members.select("path", F.when(F.col("facts.readable"), F.col("facts.members")).alias("members"))
+    unsafe = F.size(F.filter("members", _escapes)).cast("bigint")
+    return readable.select(
+        "path",
+        F.when(F.col("members").isNotNull(), F.size("members").cast("bigint")).alias("members"),
+        F.when(F.col("members").isNotNull(), unsafe).alias("unsafe_members"),
+        F.when(F.col("members").isNotNull(), unsafe > 0).alias("unsafe"),
+    )
 
 
 def check_archive_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,22 +83,18 @@ def check_archive_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_members(members: DataFrame) -> DataFrame:
     """Members whose resolved name is a required root file, with their raw table."""
-    return members.filter(F.col("resolved").isin(*REQUIRED_FILES)).select(
+    routed = members.select("path", F.explode("facts.members").alias("m")).filter(F.col("m.resolved").isin(*REQUIRED_FILES))
+    return routed.select(
         "path",
-        "member_index",
-        "member",
-        "size",
-        F.col("resolved").alias("file_name"),
-        F.element_at(_literal_map(RAW_TABLE_OF), F.col("resolved")).alias("raw_table"),
-        F.element_at(_literal_map(LOAD_ORDER_OF), F.col("resolved")).cast("int").alias("load_order"),
+        "m.member",
+        F.element_at(_literal_map(RAW_TABLE_OF), F.col("m.resolved")).alias("raw_table"),
+        F.element_at(_literal_map(LOAD_ORDER_OF), F.col("m.resolved")).cast("int").alias("load_order"),
     )
 
 
 def route_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each required CSV member of each readable archive, sent to its raw table."""
-    return route_members(archive_members(read_archives(spark, folder))).select(
-        "path", "member", "raw_table", "load_order"
-    )
+    return route_members(archive_members(read_archives(spark, folder)))
 
 
 def manifest_of(members: DataFrame) -> DataFrame:
@@ -103,20 +103,11 @@ def manifest_of(members: DataFrame) -> DataFrame:
     When several members resolve to the same required name, the last one in the archive
     is the one extraction keeps.
     """
-    readable = members.filter(F.col("error").isNull() | (F.col("error") != "bad_archive"))
-    expected = readable.select("path").distinct().select("path", F.explode(_required_names()).alias("file_name"))
-    present = (
-        route_members(readable)
-        .groupBy("path", "file_name")
-        .agg(F.max_by("size", "member_index").alias("size"))
-    )
-    joined = expected.join(present, ["path", "file_name"], "left")
-    status = (
-        F.when(F.col("size").isNull(), F.lit("missing"))
-        .when(F.col("size") == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
-    return joined.select("path", "file_name", status.alias("status"), F.col("size").cast("bigint").alias("size"))
+    present = F.map_from_arrays("facts.files.file_name", "facts.files.size")
+    sized = members.filter("facts.readable").select("path", F.explode(_required_names()).alias("file_name"), present.alias("sizes"))
+    size = F.try_element_at("sizes", F.col("file_name"))
+    status = F.when(size.isNull(), F.lit("missing")).when(size == 0, F.lit("empty")).otherwise(F.lit("ok"))
+    return sized.select("path", "file_name", status.alias("status"), size.alias("size"))
 
 
 def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,52 +118,29 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
 # --- file contents ----------------------------------------------------------------------
 
 
-def decode_check_of(file_bytes: DataFrame) -> DataFrame:
-    return file_bytes.select(
-        "path",
-        "file_name",
-        "bad_bytes",
-        (F.col("bad_bytes") == 0).alias("decodes"),
-        "first_bad_offset",
+def _nonempty_files(facts: DataFrame) -> DataFrame:
+    return facts.select("path", F.inline("facts.files")).filter("size > 0")
+
+
+def decode_check_of(members: DataFrame) -> DataFrame:
+    return _nonempty_files(members).select(
+        "path", "file_name", "bad_bytes", (F.col("bad_bytes") == 0).alias("decodes"), "first_bad_offset"
     )
 
 
 def decode_cp1252_check(spark: SparkSession, folder: str) -> DataFrame:
     """Required CSV files containing bytes Windows-1252 cannot decode."""
-    return decode_check_of(required_file_bytes(read_archives(spark, folder)))
+    return decode_check_of(archive_members(read_archives(spark, folder)))
 
 
-def file_facts(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Per present, non-empty required file: header, record counts, quoting and encoding.
+def _header_ok(file: Column) -> Column:
+    return F.coalesce(file["header"], F.array().cast("array<string>")).eqNullSafe(_expected_header(file["file_name"]))
 
-    records may be a staged copy of required_file_records(archives), so the files are
-    tokenized once per job.
-    """
-    records = records if records is not None else required_file_records(archives)
-    per_file = records.filter(F.col("record_no") >= 0).groupBy("path", "file_name").agg(
-        F.max_by("fields", F.when(F.col("record_no") == 0, F.lit(1)).otherwise(F.lit(0))).alias("_first"),
-        F.count_if(F.col("record_no") == 0).alias("_has_header"),
-        F.count_if(F.col("record_no") > 0).cast("bigint").alias("records"),
-        F.count_if((F.col("record_no") > 0) & (F.size("fields") != F.col("header_fields"))).cast("bigint").alias("malformed"),
-        F.bool_or("open_quote").alias("unclosed_quote"),
-    )
-    per_file = per_file.withColumn("header", F.when(F.col("_has_header") > 0, F.col("_first"))).drop("_first", "_has_header")
-    files = manifest_of(archive_members(archives)).filter(F.col("status") == "ok").select("path", "file_name")
-    encoding = records.filter(F.col("record_no") == SUMMARY_RECORD).select("path", "file_name", "bad_bytes")
-    return (
-        files.join(per_file, ["path", "file_name"], "left")
-        .join(encoding, ["path", "file_name"], "left")
-        .select(
-            "path",
-            "file_name",
-            "header",
-            F.coalesce("header", F.array().cast("array<string>")).eqNullSafe(_expected_header(F.col("file_name"))).alias("header_ok"),
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce("malformed", F.lit(0)).cast("bigint").alias("malformed"),
-            F.coalesce("unclosed_quote", F.lit(False)).alias("unclosed_quote"),
-            F.coalesce("bad_bytes", F.lit(0)).cast("bigint").alias("bad_bytes"),
-        )
-    )
+
+def file_facts(archives: DataFrame) -> DataFrame:
+    """Per present, non-empty required file: header, record counts, quoting and encoding."""
+    files = archive_facts(archives.select("path", "content")).select("path", F.explode("facts.files").alias("f")).filter("f.size > 0")
+    return files.select("path", "f.*", _header_ok(F.col("f")).alias("header_ok"))
 
 
 def check_csv_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,65 +158,55 @@ def check_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 # --- verdicts ---------------------------------------------------------------------------
 
 
-def archive_verdicts(archives: DataFrame, records: DataFrame | None = None, allow_empty: bool = False) -> DataFrame:
-    """Per archive: accepted or rejected, with every reason it fails, ascending.
+def judged(archives: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """archives with their facts and `reasons`: everything an archive fails for, ascending.
 
     allow_empty accepts a required file that holds a header and no records (by default
     such a file fails, since loading it would replace a table with nothing).
     """
-    members = archive_members(archives)
-    archive_level = members.groupBy("path").agg(
-        F.bool_or(F.col("error") == "bad_archive").alias("bad"),
-        F.bool_or(F.col("error") == "unsafe_path").alias("unsafe"),
-    )
-    manifest = manifest_of(members).filter(F.col("status") != "ok").select(
-        "path", F.concat(F.col("status"), F.lit(":"), F.col("file_name")).alias("reason")
-    )
-    facts = file_facts(archives, records)
-    file_reasons = facts.select(
-        "path",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(F.col("bad_bytes") > 0, F.concat(F.lit("bad_encoding:"), "file_name")),
-                    F.when(~F.col("header_ok"), F.concat(F.lit("bad_header:"), "file_name")),
-                    F.when((F.col("records") == 0) & F.lit(not allow_empty), F.concat(F.lit("header_only:"), "file_name")),
-                    F.when(F.col("malformed") > 0, F.concat(F.lit("malformed:"), "file_name")),
-                    F.when(F.col("unclosed_quote"), F.concat(F.lit("unclosed_quote:"), "file_name")),
-                )
-            )
-        ).alias("reason"),
-    )
-    reasons = manifest.unionByName(file_reasons).groupBy("path").agg(F.collect_set("reason").alias("_file_reasons"))
-    out = archive_level.join(reasons, "path", "left")
-    all_reasons = F.when(F.col("bad"), F.array(F.lit("bad_archive"))).otherwise(
-        F.array_sort(
-            F.concat(
-                F.when(F.col("unsafe"), F.array(F.lit("unsafe_path"))).otherwise(F.array().cast("array<string>")),
-                F.coalesce("_file_reasons", F.array().cast("array<string>")),
-            )
-        )
-    )
-    return out.select(
-        "path",
-        F.when(F.size(all_reasons) == 0, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        all_reasons.alias("reasons"),
+
+    def faults(file: Column) -> Column:
+        filled = file["size"] > 0
+        found = {
+            "empty:": ~filled,
+            "bad_encoding:": filled & (file["bad_bytes"] > 0),
+            "bad_header:": filled & ~_header_ok(file),
+            "header_only:": filled & (file["records"] == 0) & F.lit(not allow_empty),
+            "malformed:": filled & (file["malformed"] > 0),
+            "unclosed_quote:": filled & file["unclosed_quote"],
+        }
+        return F.array_compact(F.array(*[F.when(is_so, F.concat(F.lit(fault), file["file_name"])) for fault, is_so in found.items()]))
+
+    missing = F.transform(F.array_except(_required_names(), "facts.files.file_name"), lambda name: F.concat(F.lit("missing:"), name))
+    unsafe = F.when(F.exists("facts.members", _escapes), F.array(F.lit("unsafe_path"))).otherwise(F.array().cast("array<string>"))
+    reasons = F.array_sort(F.concat(unsafe, missing, F.flatten(F.transform("facts.files", faults))))
+    return archive_facts(archives).withColumn(
+        "reasons", F.when(F.col("facts.readable"), reasons).otherwise(F.array(F.lit("bad_archive")))
     )
 
 
+def is_valid() -> Column:
+    """Whether a judged archive is valid."""
+    return F.size("reasons") == 0
+
+
+def verdicts_of(judged_archives: DataFrame) -> DataFrame:
+    return judged_archives.select("path", F.when(is_valid(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"), "reasons")
+
+
+def archive_verdicts(archives: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """Per archive: accepted or rejected, with every reason it fails, ascending."""
+    return verdicts_of(judged(archives.select("path", "content"), allow_empty))
+
+
 def archive_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered archive's verdict with every reason it fails."""
     return archive_verdicts(read_archives(spark, folder))
 
 
-def valid_records(
-    archives: DataFrame, records: DataFrame | None = None, verdicts: DataFrame | None = None
-) -> DataFrame:
-    """Data records (header excluded) of the four files of every valid archive."""
-    records = records if records is not None else required_file_records(archives)
-    verdicts = verdicts if verdicts is not None else archive_verdicts(archives, records)
-    valid = verdicts.filter(F.col("status") == "accepted").select("path")
-    return records.filter(F.col("record_no") > 0).join(valid, "path", "left_semi")
+def valid_records(archives: DataFrame, keep: tuple[str, ...] = ("path",), files: tuple[str, ...] = REQUIRED_FILES) -> DataFrame:
+    """Data records (header excluded) of the given files of every valid archive."""
+    return file_records(judged(archives).filter(is_valid()), keep, files).filter("record_number > 0")
 
 
 def raw_rows_of(records: DataFrame, file_name: str, keep: tuple[str, ...] = ("path",)) -> DataFrame:
@@ -259,25 +217,30 @@ def raw_rows_of(records: DataFrame, file_name: str, keep: tuple[str, ...] = ("pa
     )
 
 
+def trip_records(archives: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFrame:
+    """The trip file's records of every valid archive as raw trip rows, with the archive's columns in keep."""
+    trips = RAW_BY_NAME["raw_viagem"].file_name
+    return raw_rows_of(valid_records(archives, keep, (trips,)), trips, keep)
+
+
 def scan_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Trip records of every valid archive, values exactly as delivered, with their archive."""
-    return raw_rows_of(valid_records(read_archives(spark, folder)), "2025_Viagem.csv")
+    return trip_records(read_archives(spark, folder))
 
 
-def raw_load_counts_of(archives: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    records = records if records is not None else required_file_records(archives)
-    valid = archive_verdicts(archives, records).filter(F.col("status") == "accepted").select("path")
-    per_table = valid.select("path", F.explode(_required_names()).alias("file_name"))
-    counts = records.filter(F.col("record_no") > 0).groupBy("path", "file_name").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return per_table.join(counts, ["path", "file_name"], "left").select(
-        "path",
-        F.element_at(_literal_map(RAW_TABLE_OF), F.col("file_name")).alias("raw_table"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+def records_per_table(judged_archives: DataFrame, *keep: str) -> DataFrame:
+    """Four rows per judged archive: each raw table and the records its file holds."""
+    held = F.map_from_arrays("facts.files.file_name", "facts.files.records")
+    tables = F.explode(F.array(*[F.struct(F.lit(t.name).alias("raw_table"), F.lit(t.file_name).alias("file_name")) for t in RAW_TABLES]))
+    return judged_archives.select(*keep, held.alias("held"), tables.alias("t")).select(
+        *keep, "t.raw_table", F.coalesce(F.try_element_at("held", F.col("t.file_name")), F.lit(0)).cast("bigint").alias("rows")
     )
 
 
+def raw_load_counts_of(archives: DataFrame) -> DataFrame:
+    return records_per_table(judged(archives).filter(is_valid()), "path")
+
+
 def raw_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each valid archive contributes to each raw table."""
     return raw_load_counts_of(read_archives(spark, folder))
@@ -320,11 +283,7 @@ def latest_trip_rows(trip_rows: DataFrame) -> DataFrame:
 
 def merge_deliveries_latest_wins(spark: SparkSession, folder: str) -> DataFrame:
     """Trip rows of all valid deliveries, each trip keeping its latest archive's version."""
-    archives = read_archives(spark, folder)
-    rows = raw_rows_of(valid_records(archives), "2025_Viagem.csv").join(
-        archives.select("path", "modificationTime"), "path"
-    )
-    return latest_trip_rows(rows)
+    return latest_trip_rows(trip_records(read_archives(spark, folder), ("path", "modificationTime")))
 
 
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:

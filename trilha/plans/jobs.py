@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.operators.rules import VIOLATIONS, accepted, rejected
+from trilha.operators.rules import VIOLATIONS, accepted
 from trilha.plans import children, load, reports
 from trilha.plans.silver import RAW_ID, TRIP_COLUMNS, child_rows, number_rows, trip_rows
-from trilha.session import checkpoint_root, fresh_dir
+from trilha.session import fresh_dir
 from trilha.sinks.snapshot import publish, read_published
+from trilha.sinks.staging import split_by_verdict, staged
 from trilha.sources.archives import read_archives, staged_members
 from trilha.sources.raw import read_raw
 from trilha.specs import SILVER_PAGAMENTO, SILVER_PASSAGEM, SILVER_TRECHO, SilverTable
@@ -33,35 +34,29 @@ def agency_spend_summary(spark: SparkSession, folder: str, root: str | None = No
 
 
 def _quarantine(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rejected(rows).select(F.col(RAW_ID).alias("raw_id"), *columns, VIOLATIONS)
+    return rows.select(F.col(RAW_ID).alias("raw_id"), *columns, VIOLATIONS)
 
 
 def build_silver_viagem(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the typed trip table and its quarantine together; returns the trip table.
 
-    The typed rows are checkpointed once, so accepted and rejected rows come from the
-    same evaluation and always add up to the input.
+    Rows are typed once and staged by verdict, so accepted and rejected rows always add up
+    to the input.
     """
     root = _root(spark, root, "silver_viagem")
-    checkpoint_root(spark)
-    rows = trip_rows(read_raw(spark, folder, "raw_viagem")).checkpoint(eager=True)
-    run = publish(
-        spark,
-        root,
-        {"silver_viagem": accepted(rows).select(*TRIP_COLUMNS), "quarantine_viagem": _quarantine(rows, TRIP_COLUMNS)},
-    )
+    trips, refused = split_by_verdict(trip_rows(read_raw(spark, folder, "raw_viagem")), "typed-trips")
+    run = publish(spark, root, {"silver_viagem": trips.select(*TRIP_COLUMNS), "quarantine_viagem": _quarantine(refused, TRIP_COLUMNS)})
     return read_published(spark, root, "silver_viagem", run)
 
 
 def _build_child(spark: SparkSession, folder: str, spec: SilverTable, root: str | None) -> DataFrame:
     root = _root(spark, root, spec.name)
-    checkpoint_root(spark)
-    trips = accepted(trip_rows(read_raw(spark, folder, "raw_viagem"))).select(*TRIP_COLUMNS).checkpoint(eager=True)
+    trips = staged(accepted(trip_rows(read_raw(spark, folder, "raw_viagem"))).select("id_viagem"), "trip-ids")
     raw = read_raw(spark, folder, spec.raw, positioned=True)
-    rows = child_rows(raw, spec, trips).checkpoint(eager=True)
-    numbered = number_rows(accepted(rows), spec, raw).select(spec.identity, *spec.column_names)
+    rows, refused = split_by_verdict(child_rows(raw, spec, trips), f"typed-{spec.name}")
+    numbered = number_rows(rows, spec, raw).select(spec.identity, *spec.column_names)
     suffix = spec.name.split("_", 1)[1]
-    run = publish(spark, root, {spec.name: numbered, f"quarantine_{suffix}": _quarantine(rows, spec.column_names)})
+    run = publish(spark, root, {spec.name: numbered, f"quarantine_{suffix}": _quarantine(refused, spec.column_names)})
     return read_published(spark, root, spec.name, run)
 
 

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.operators.rules import VIOLATIONS, accepted, rejected
-from trilha.plans.ingest import archive_verdicts, raw_rows_of, valid_records
+from trilha.operators.rules import VIOLATIONS
+from trilha.plans.ingest import is_valid, judged, latest_trip_rows, raw_rows_of, trip_records, verdicts_of
 from trilha.plans.silver import (
     CHILD_SPECS,
     RAW_ID,
@@ -21,9 +21,10 @@ from trilha.plans.silver import (
     number_rows,
     trip_rows,
 )
-from trilha.session import checkpoint_root, fresh_dir, run_id
+from trilha.session import fresh_dir, run_id
 from trilha.sinks.snapshot import latest_run, publish, publish_counted, read_published
-from trilha.sources.archives import read_archives, required_file_records
+from trilha.sinks.staging import split_by_verdict, staged
+from trilha.sources.archives import file_records, read_archives
 from trilha.operators.identity import SOURCE_FILE, SOURCE_ROW, with_position
 from trilha.sources.raw import read_raw
 from trilha.specs import RAW_BY_NAME, RAW_TABLES, SILVER_VIAGEM
@@ -61,28 +62,35 @@ def refuse_rejected(rejected: DataFrame, root: str, what: str) -> None:
     raise RejectedInput(f"rejected {what}, nothing published; every one is listed in {path}", path)
 
 
+def stage_deliveries(archives: DataFrame, allow_empty: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Verdicts of all archives, and the records of the valid ones with path and modificationTime.
+
+    Both read one staged copy. Archives are opened twice in a single pass: once for all
+    checks and, where valid, once for their records.
+    """
+    checked = judged(archives.select("path", "modificationTime", "content"), allow_empty)
+    loaded = checked.withColumn("content", F.when(is_valid(), F.col("content")))
+    rows = staged(file_records(loaded, ("path", "modificationTime", "reasons")), "deliveries")
+    return verdicts_of(rows.filter("file_name IS NULL")), rows.filter("record_number > 0").drop("reasons")
+
+
 def load_raw_snapshot(
     spark: SparkSession, archives: DataFrame, root: str, strict: bool = False, allow_empty: bool = False
 ) -> str:
     """Load every valid archive into the four raw tables as one committed snapshot.
 
-    The required CSV files are tokenized once into a checkpoint in the shared folder;
-    checks, verdicts and the four tables all read that copy. The archive verdicts, with
-    every reason an archive fails, are published with the tables. Returns the run name.
+    The archive verdicts, with every reason an archive fails, are published with the
+    tables. A later load under the same root replaces all of them. Returns the run name.
 
     strict makes any rejected archive fail the whole load before anything is written,
     as one database transaction would; otherwise rejected archives are skipped and
     reported. allow_empty accepts header-only files.
     """
-    checkpoint_root(spark)
-    records = required_file_records(archives).checkpoint(eager=True)
-    verdicts = archive_verdicts(archives, records, allow_empty).checkpoint(eager=True)
+    verdicts, records = stage_deliveries(archives, allow_empty)
     if strict:
         refuse_rejected(verdicts.filter(F.col("status") == "rejected"), root, "archives")
-    valid = valid_records(archives, records, verdicts)
-    tables = {t.name: header_named(raw_rows_of(valid, t.file_name, keep=()), t.name) for t in RAW_TABLES}
-    tables[VERDICTS] = verdicts
-    return publish(spark, root, tables)
+    tables = {t.name: header_named(raw_rows_of(records, t.file_name, keep=()), t.name) for t in RAW_TABLES}
+    return publish(spark, root, tables | {VERDICTS: verdicts})
 
 
 def read_raw_snapshot(
@@ -115,51 +123,47 @@ def snapshot_counts(spark: SparkSession, root: str, run: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def ingest_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_snapshot(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load all valid delivered archives as a new raw snapshot; rows loaded per table.
 
-    The snapshot is written to a fresh folder under the shared checkpoint folder.
+    The snapshot replaces the one under root; without root it goes to a fresh folder under the
+    shared checkpoint folder.
     """
-    root = fresh_dir(spark, "raw_snapshot")
+    root = root or fresh_dir(spark, "raw_snapshot")
     run = load_raw_snapshot(spark, read_archives(spark, folder), root)
     return snapshot_counts(spark, root, run)
 
 
 def publish_silver_layer(
-    spark: SparkSession, raw: dict[str, DataFrame], root: str, strict: bool = False
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, strict: bool = False, also: dict[str, DataFrame] | None = None
 ) -> tuple[str, dict[str, int]]:
     """Build the four Silver tables and their quarantines from one raw snapshot, publish
     them together, and return the run name and the rows written per table.
 
-    Trips are evaluated and checkpointed first; children are checked against the
-    accepted trips of that checkpoint and checkpointed in turn, so each table's rows are
-    computed once for both the table and its quarantine.
+    Trips are typed and checked first, children then against the accepted trips. Each raw
+    row is typed once, into a staged table split by verdict; a Silver table and its
+    quarantine read only their own part. Tables named in also join the same publish.
 
     strict fails the whole publish, writing nothing, when any row breaks a rule (as an
     insert into constrained tables would); the error names the rules broken.
     """
-    checkpoint_root(spark)
-    trips = trip_rows(raw["raw_viagem"]).checkpoint(eager=True)
-    accepted_trips = accepted(trips).select(*TRIP_COLUMNS)
+    trips, refused = split_by_verdict(trip_rows(raw["raw_viagem"]), "typed-trips")
     tables = {
-        SILVER_VIAGEM.name: accepted_trips,
-        "quarantine_viagem": rejected(trips).select(F.col(RAW_ID).alias("raw_id"), *TRIP_COLUMNS, VIOLATIONS),
+        SILVER_VIAGEM.name: trips.select(*TRIP_COLUMNS),
+        "quarantine_viagem": refused.select(F.col(RAW_ID).alias("raw_id"), *TRIP_COLUMNS, VIOLATIONS),
     }
     for spec in CHILD_SPECS:
         raw_child = raw[spec.raw]
-        rows = child_rows(raw_child, spec, accepted_trips).checkpoint(eager=True)
-        numbered = number_rows(accepted(rows), spec, raw_child)
-        tables[spec.name] = numbered.select(spec.identity, *spec.column_names)
-        tables["quarantine_" + spec.name.split("_", 1)[1]] = rejected(rows).select(
-            F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS
-        )
+        rows, refused = split_by_verdict(child_rows(raw_child, spec, trips), f"typed-{spec.name}")
+        tables[spec.name] = number_rows(rows, spec, raw_child).select(spec.identity, *spec.column_names)
+        tables["quarantine_" + spec.name.split("_", 1)[1]] = refused.select(F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS)
     if strict:
         broken = [
             df.select(F.lit(name.removeprefix("quarantine_")).alias("silver_table"), F.explode(VIOLATIONS).alias("rule"))
             for name, df in tables.items() if name.startswith("quarantine_")
         ]
         refuse_rejected(reduce(DataFrame.unionByName, broken).groupBy("silver_table", "rule").count(), root, "rules")
-    return publish_counted(spark, root, tables)
+    return publish_counted(spark, root, tables | (also or {}))
 
 
 def silver_counts(spark: SparkSession, written: dict[str, int]) -> DataFrame:
@@ -196,11 +200,7 @@ def upsert_latest_trips(spark: SparkSession, archives: DataFrame, root: str) ->
     published as a new run, so applying deliveries one at a time gives the same table as
     applying them together, and applying the same archives again changes nothing.
     """
-    from trilha.plans.ingest import latest_trip_rows
-
-    new_rows = raw_rows_of(valid_records(archives), "2025_Viagem.csv").join(
-        archives.select("path", "modificationTime"), "path"
-    )
+    new_rows = trip_records(archives, ("path", "modificationTime"))
     if latest_run(spark, root) is not None:
         current = read_published(spark, root, MERGED_TRIPS).drop("id_viagem")
         new_rows = new_rows.unionByName(current)

@@ -64,9 +64,12 @@ def _prepare(raw: DataFrame, spec: SilverTable, extra: dict | None = None) -> tu
     return raw.withColumns(cols), keep
 
 
-def typed_trips(raw_viagem: DataFrame) -> DataFrame:
-    """Every raw trip, typed and derived, with the row rules it breaks (no table rules)."""
-    raw, keep = _prepare(raw_viagem, SILVER_VIAGEM, {RAW_AGENCY: F.col("nome_orgao_superior")})
+def typed_trips(raw_viagem: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw trip, typed and derived, with the row rules it breaks (no table rules).
+
+    Columns named in keep come along unchanged.
+    """
+    raw, keep = _prepare(raw_viagem, SILVER_VIAGEM, {RAW_AGENCY: F.col("nome_orgao_superior"), **{c: F.col(c) for c in keep}})
     return conform(raw, SILVER_VIAGEM, keep).withColumns(
         {
             "valor_total": derive_total(

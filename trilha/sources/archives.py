@@ -5,16 +5,15 @@ file's bytes in content (the layout of Spark's binaryFile source, so a landing f
 be read with `spark.read.format("binaryFile")` or as a stream).
 
 A ZIP cannot be split, so each archive is opened by one task; parallelism comes from the
-number of archives. Three small executor-side helpers run through mapInPandas, each
-streaming its output in bounded batches:
+number of archives. Two Python helpers open archives, one archive at a time:
 
-* member listing, from the ZIP directory plus one integrity test per archive;
-* CSV tokenizing of the required members into records (arrays of fields), tallying the
-  bytes undefined in Windows-1252 as the stream passes, in a summary row per file;
-* a byte scan alone, for the encoding check when no records are needed.
+* `archive_facts` reads every member once, which also checks it, and gives one nested row per
+  archive: its members, and per required file the header, record counts, quoting and bytes
+  undefined in Windows-1252;
+* `file_records` gives the records of the required files, as arrays of fields.
 
 Everything else (path safety, manifest, routing, header and record checks, verdicts,
-loading) is Spark work over these three DataFrames.
+loading) is Spark work over these rows, most of it within a row.
 """
 
 from __future__ import annotations
@@ -26,11 +25,15 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from trilha.specs import RAW_TABLES
 
@@ -41,29 +44,30 @@ UNDEFINED_CP1252 = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 
 REQUIRED_FILES = tuple(t.file_name for t in RAW_TABLES)
 
-# Rows per Arrow batch emitted by the helpers.
-BATCH_ROWS = 8192
+# Records per Arrow batch, and characters of fields after which a batch ends early.
+BATCH_RECORDS = 8192
+BATCH_CHARACTERS = 32 << 20
 
 # Appended after a file's text when tokenizing: a character Windows-1252 decoding never
 # produces. If the file ends inside a quoted field the marker is swallowed by that field,
 # which is how an unclosed quote is detected without a second pass.
 _END_MARK = "\n\ue000"
 
-MEMBER_SCHEMA = "path string, member_index int, member string, size bigint, resolved string, error string"
-BYTES_SCHEMA = (
-    "path string, member string, file_name string, size bigint, bad_bytes bigint, first_bad_offset bigint"
-)
 STAGED_SCHEMA = "path string, member string, resolved string, size bigint, content binary"
 # Bytes of member content per Arrow batch when staging members.
 STAGE_BATCH_BYTES = 64 << 20
 
-# Records of the required files: record_no 0 is the header, data records follow; one
-# summary row per file (record_no -1, no fields) carries its undefined-byte tally.
-RECORD_SCHEMA = (
-    "path string, file_name string, record_no bigint, fields array<string>, "
-    "header_fields int, open_quote boolean, bad_bytes bigint, first_bad_offset bigint"
+MEMBER = "member_index int, member string, size bigint, resolved string"
+FILE = (
+    "file_name string, member string, size bigint, bad_bytes bigint, first_bad_offset bigint, "
+    "header array<string>, records bigint, malformed bigint, unclosed_quote boolean"
 )
-SUMMARY_RECORD = -1
+# readable is false for anything but a complete ZIP, which then has no members and no files.
+FACTS = f"readable boolean, members array<struct<{MEMBER}>>, files array<struct<{FILE}>>"
+
+# record_number runs from 1 (0 is the header); width is the number of fields in the header.
+# Every archive also has one row without file_name, so that archives without records are seen.
+RECORD = "file_name string, record_number bigint, fields array<string>, width int, open_quote boolean"
 
 
 def read_archives(spark: SparkSession, folder: str, table: str = "delivery_archives") -> DataFrame:
@@ -130,30 +134,6 @@ def _required_members(zf: zipfile.ZipFile, required: tuple[str, ...]) -> dict[st
     return chosen
 
 
-def list_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas helper: one row per member; one error row for an unreadable archive, and
-    one row without a member for an archive that has none."""
-    out: list[tuple] = []
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content, verify=True) if content is not None else None
-            if zf is None:
-                out.append((path, None, None, None, None, "bad_archive"))
-            else:
-                infos = zf.infolist()
-                resolved = [resolve_member(i.filename) for i in infos]
-                error = "unsafe_path" if any(r is None for r in resolved) else None
-                if not infos:
-                    out.append((path, None, None, None, None, None))
-                for idx, (info, res) in enumerate(zip(infos, resolved)):
-                    out.append((path, idx, info.filename, info.file_size, res, error))
-            if len(out) >= BATCH_ROWS:
-                yield _frame(out, MEMBER_SCHEMA)
-                out = []
-    if out:
-        yield _frame(out, MEMBER_SCHEMA)
-
-
 def stage_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas helper: the bytes of every file member of safe archives whose members all read well."""
     out: list[tuple] = []
@@ -172,41 +152,10 @@ def stage_members_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 out.append((path, info.filename, res, info.file_size, data))
                 held += len(data)
                 if held >= STAGE_BATCH_BYTES:
-                    yield _frame(out, STAGED_SCHEMA)
+                    yield pd.DataFrame(out, columns=["path", "member", "resolved", "size", "content"])
                     out, held = [], 0
     if out:
-        yield _frame(out, STAGED_SCHEMA)
-
-
-def scan_bytes_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...] = REQUIRED_FILES) -> Iterator[pd.DataFrame]:
-    """mapInPandas helper: per required, non-empty member, the undefined-byte count and
-    the offset of the first one, read in bounded chunks."""
-    out: list[tuple] = []
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content, verify=True) if content is not None else None
-            if zf is None:
-                continue
-            for name, info in sorted(_required_members(zf, required).items()):
-                if info.file_size == 0:
-                    continue
-                bad, first, offset = 0, None, 0
-                try:
-                    with zf.open(info) as fh:
-                        while chunk := fh.read(1 << 20):
-                            for b in UNDEFINED_CP1252:
-                                n = chunk.count(b)
-                                if n:
-                                    bad += n
-                                    pos = offset + chunk.find(bytes([b]))
-                                    first = pos if first is None else min(first, pos)
-                            offset += len(chunk)
-                except ZIP_ERRORS:
-                    continue
-                out.append((path, info.filename, name, info.file_size, bad, first))
-        if out:
-            yield _frame(out, BYTES_SCHEMA)
-            out = []
+        yield pd.DataFrame(out, columns=["path", "member", "resolved", "size", "content"])
 
 
 class _ByteTally(io.RawIOBase):
@@ -248,79 +197,61 @@ def _hide_returns(lines: Iterator[str]) -> Iterator[str]:
         yield line
 
 
-def tokenize_batches(batches: Iterator[pd.DataFrame], required: tuple[str, ...] = REQUIRED_FILES) -> Iterator[pd.DataFrame]:
-    """mapInPandas helper: the records of each required, non-empty member.
+def read_records(stream: io.RawIOBase) -> Iterator[tuple[list[str], bool]]:
+    """The records of a delivered CSV file, header first, and whether a quote is left open in them.
 
     Bytes decode as Windows-1252 (undefined bytes become U+FFFD). Records split at LF or
     CRLF outside quotes, ';' separates fields, '""' inside quotes is one quote, line breaks
     inside quotes are kept as delivered, and empty lines are not records. The file is
-    streamed, so memory holds one batch of records, not the file.
+    streamed, so memory holds one record, not the file.
     """
     csv.field_size_limit(2**31 - 1)
-    out: list[tuple] = []
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            zf = _open_zip(content) if content is not None else None
-            if zf is None:
-                continue
-            for name, info in sorted(_required_members(zf, required).items()):
-                if info.file_size == 0:
-                    continue
-                try:
-                    with zf.open(info) as member:
-                        tally = _ByteTally(member)
-                        text = io.TextIOWrapper(io.BufferedReader(tally, 1 << 20), encoding="cp1252", errors="replace", newline="\n")
-                        reader = csv.reader(
-                            itertools.chain(_hide_returns(text), _END_MARK), delimiter=";", quotechar='"', doublequote=True, strict=False
-                        )
-                        header_fields = None
-                        record_no = 0
-                        for fields in reader:
-                            if not fields:
-                                continue
-                            if fields == [_END_MARK[1:]]:
-                                break
-                            fields = [f.replace(_LONE_RETURN, "\r") for f in fields]
-                            open_quote = fields[-1].endswith(_END_MARK)
-                            if open_quote:
-                                fields[-1] = fields[-1][: -len(_END_MARK)]
-                            if header_fields is None:
-                                header_fields = len(fields)
-                            out.append((path, name, record_no, fields, header_fields, open_quote, None, None))
-                            record_no += 1
-                            if len(out) >= BATCH_ROWS:
-                                yield _frame(out, RECORD_SCHEMA)
-                                out = []
-                        out.append((path, name, SUMMARY_RECORD, None, None, None, tally.bad, tally.first))
-                except ZIP_ERRORS:
-                    # a damaged archive: the listing rejects it, its records are never loaded
-                    continue
-                if len(out) >= BATCH_ROWS:
-                    yield _frame(out, RECORD_SCHEMA)
-                    out = []
-    if out:
-        yield _frame(out, RECORD_SCHEMA)
-
-
-def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:
-    names = [part.strip().split(" ")[0] for part in _split_schema(schema)]
-    return pd.DataFrame.from_records(rows, columns=names)
+    text = io.TextIOWrapper(io.BufferedReader(stream, 1 << 20), encoding="cp1252", errors="replace", newline="\n")
+    lines = itertools.chain(_hide_returns(text), _END_MARK)
+    for fields in csv.reader(lines, delimiter=";", quotechar='"', doublequote=True, strict=False):
+        if fields == [_END_MARK[1:]]:
+            return
+        if fields:
+            open_quote = fields[-1].endswith(_END_MARK)
+            if open_quote:
+                fields[-1] = fields[-1][: -len(_END_MARK)]
+            yield [f.replace(_LONE_RETURN, "\r") for f in fields], open_quote
+
+
+def _file_facts(tally: _ByteTally, tokenize: bool) -> dict:
+    facts = {"header": None, "records": None, "malformed": None, "unclosed_quote": None}
+    if tokenize:
+        header, records, malformed, unclosed = None, 0, 0, False
+        for fields, open_quote in read_records(tally):
+            unclosed |= open_quote
+            if header is None:
+                header = fields
+            else:
+                records += 1
+                malformed += len(fields) != len(header)
+        facts = {"header": header, "records": records, "malformed": malformed, "unclosed_quote": unclosed}
+    while tally.read(1 << 20):
+        pass
+    return facts | {"bad_bytes": tally.bad, "first_bad_offset": tally.first}
 
 
-def _split_schema(schema: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in schema:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    parts.append(cur)
-    return parts
+def examine(content: bytes | None, tokenize: bool) -> dict:
+    """What `archive_facts` says about one archive. Every member is read to its end, so its
+    checksum is verified."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content or b""))
+        required = {info.header_offset: name for name, info in _required_members(zf, REQUIRED_FILES).items()}
+        members, files = [], []
+        for at, info in enumerate(zf.infolist()):
+            members.append({"member_index": at, "member": info.filename, "size": info.file_size, "resolved": resolve_member(info.filename)})
+            name = required.get(info.header_offset)
+            with zf.open(info) as member:
+                facts = _file_facts(_ByteTally(member), tokenize and name is not None)
+            if name is not None:
+                files.append({"file_name": name, "member": info.filename, "size": info.file_size, **facts})
+        return {"readable": True, "members": members, "files": files}
+    except ZIP_ERRORS:
+        return {"readable": False, "members": [], "files": []}
 
 
 def _ship_helpers() -> None:
@@ -331,25 +262,69 @@ def _ship_helpers() -> None:
     cloudpickle.register_pickle_by_value(trilha)
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per archive member (or one error row per unreadable archive)."""
+def archive_facts(archives: DataFrame, tokenize: bool = True) -> DataFrame:
+    """archives with `facts` (see FACTS) in one pass over their bytes.
+
+    Without tokenize, files are read but not split into records: header, records,
+    malformed and unclosed_quote are NULL.
+    """
     _ship_helpers()
-    return archives.select("path", "content").mapInPandas(list_members_batches, MEMBER_SCHEMA)
+    fields = T.DataType.fromDDL(f"struct<{FACTS}>")
+    arrow_fields = to_arrow_type(fields)
 
+    def facts(contents: pa.Array) -> pa.Array:
+        return pa.array([examine(content.as_py(), tokenize) for content in contents], arrow_fields)
+
+    # marked as nondeterministic, so that no plan runs it twice
+    return archives.withColumn("facts", F.arrow_udf(facts, fields).asNondeterministic()("content"))
 
-def staged_members(archives: DataFrame) -> DataFrame:
-    """Every file member (with its bytes) of readable archives whose paths are all safe."""
-    _ship_helpers()
-    return archives.select("path", "content").mapInPandas(stage_members_batches, STAGED_SCHEMA)
 
+def file_records(archives: DataFrame, keep: tuple[str, ...] = ("path",), files: tuple[str, ...] = REQUIRED_FILES) -> DataFrame:
+    """Every record of the given files (see RECORD), with the archive's columns named in keep.
 
-def required_file_bytes(archives: DataFrame) -> DataFrame:
-    """Undefined-byte statistics of each required, non-empty CSV member."""
+    Archives that cannot be read, or whose content is NULL, have only their row without file_name.
+    """
     _ship_helpers()
-    return archives.select("path", "content").mapInPandas(scan_bytes_batches, BYTES_SCHEMA)
+    kept = archives.select(*keep)
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                own = batch.slice(at, 1)
+                for rows in _record_rows(own.column(0)[0].as_py(), files):
+                    names, numbers, fields, widths, quotes = zip(*rows)
+                    repeated = [column.take(pa.array([0] * len(rows))) for column in own.columns[1:]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*repeated, pa.array(names, pa.string()), pa.array(numbers, pa.int64()), pa.array(fields, pa.list_(pa.string())),
+                         pa.array(widths, pa.int32()), pa.array(quotes, pa.bool_())],
+                        [*own.schema.names[1:], "file_name", "record_number", "fields", "width", "open_quote"],
+                    )
+
+    schema = T.StructType([*kept.schema.fields, *T.DataType.fromDDL(RECORD).fields])
+    return archives.select("content", *keep).mapInArrow(split, schema)
+
+
+def _record_rows(content: bytes | None, files: tuple[str, ...]) -> Iterator[list[tuple]]:
+    rows, characters = [(None, None, None, None, None)], 0
+    zf = _open_zip(content) if content is not None else None
+    for name, info in sorted(_required_members(zf, files).items()) if zf is not None else ():
+        try:
+            with zf.open(info) as member:
+                width = None
+                for number, (fields, open_quote) in enumerate(read_records(member)):
+                    width = len(fields) if width is None else width
+                    rows.append((name, number, fields, width, open_quote))
+                    characters += sum(map(len, fields))
+                    if len(rows) >= BATCH_RECORDS or characters >= BATCH_CHARACTERS:
+                        yield rows
+                        rows, characters = [], 0
+        except ZIP_ERRORS:  # a damaged archive: its facts say so, and its records are never loaded
+            continue
+    if rows:
+        yield rows
 
 
-def required_file_records(archives: DataFrame) -> DataFrame:
-    """Every record (header first, record_no 0) of each required, non-empty CSV member."""
+def staged_members(archives: DataFrame) -> DataFrame:
+    """Every file member (with its bytes) of readable archives whose paths are all safe."""
     _ship_helpers()
-    return archives.select("path", "content").mapInPandas(tokenize_batches, RECORD_SCHEMA)
+    return archives.select("path", "content").mapInPandas(stage_members_batches, STAGED_SCHEMA)

@@ -1,33 +1,33 @@
 """Ingesting archives as they arrive, with Structured Streaming.
 
 The landing folder is a file stream of archives (the binaryFile source, or Parquet files
-of archive rows). Each micro-batch is handled by foreachBatch:
-
-* the batch's archives are validated exactly as in a snapshot load;
-* the four raw tables of the valid archives are written under a folder named by the
-  batch id, `<root>/tables/<table>/batch=<id>`, replacing whatever a failed attempt of the
-  same batch left there;
-* a commit record for the batch is written last, under `<root>/_batches/<id>`.
-
-A batch replayed after a failure rewrites the same folders, and a batch whose commit
-record exists is skipped, so every archive is applied exactly once; the stream's own
-checkpoint (under `<root>/_checkpoint`) lets a restart resume where it stopped. Readers
-only see rows of committed batches, so an archive's four files appear together or not
-at all.
+of archive rows). Each micro-batch is handled by foreachBatch: its archives are validated exactly
+as in a snapshot load, and the records of the valid ones are appended to the raw tables under a name
+made of the batch's number. An append counts only once it is complete, and a complete one is never
+repeated, so a batch replayed after a failure is applied exactly once. The stream's own checkpoint
+lets a restart resume where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trilha.plans.ingest import archive_verdicts, raw_rows_of, rows_per_table, valid_records
-from trilha.sinks.snapshot import publish, read_published
-from trilha.sources.archives import required_file_records
+from trilha.plans.ingest import raw_rows_of, rows_per_table
+from trilha.plans.load import VERDICTS, stage_deliveries
+from trilha.session import fresh_dir
+from trilha.sinks.tables import append_once, appended_rows
 from trilha.specs import RAW_TABLES
 
 ARCHIVE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The archive table of a table folder: one file, or a folder of part files.
+# As a pattern, since Spark takes a plain stream path for a folder.
+ARCHIVE_TABLE = "{delivery_archives.parquet}"
+
 
 def archive_stream(
     spark: SparkSession,
@@ -50,76 +50,15 @@ def archive_stream(
     return reader.load(source).select("path", "modificationTime", "length", "content")
 
 
-def _batch_path(root: str, what: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{what}/batch={batch_id}"
-
-
-def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batch ids whose tables were completely written."""
-    try:
-        return spark.read.schema("batch long").option("recursiveFileLookup", "true").json(f"{root.rstrip('/')}/_batches")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], "batch long")
-        raise
-
-
-def _is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return committed_batches(spark, root).filter(F.col("batch") == batch_id).limit(1).count() > 0
-
-
-def append_batch(spark: SparkSession, archives: DataFrame, root: str, batch_id: int, tables=RAW_TABLES) -> None:
-    """Validate one batch of archives and append their raw rows under the batch's folders."""
-    if _is_committed(spark, root, batch_id):
-        return
-    archives = archives.persist()
-    try:
-        records = required_file_records(archives).persist()
-        verdicts = archive_verdicts(archives, records)
-        verdicts.write.mode("overwrite").parquet(_batch_path(root, "tables/archive_verdicts", batch_id))
-        valid = valid_records(archives, records, spark.read.parquet(_batch_path(root, "tables/archive_verdicts", batch_id)))
-        for t in tables:
-            raw_rows_of(valid, t.file_name).write.mode("overwrite").parquet(_batch_path(root, f"tables/{t.name}", batch_id))
-        records.unpersist()
-    finally:
-        archives.unpersist()
-    spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").json(
-        f"{root.rstrip('/')}/_batches/{batch_id}"
-    )
-
-
-def read_stream_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows of one table from committed batches only."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/tables/{table}")
-    return df.join(committed_batches(spark, root), "batch", "left_semi").drop("batch")
+def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str, stop_after_batches: int | None = None) -> None:
+    """Hand every micro-batch to handle until the source is drained (or after some batches).
 
-
-def run_stream_ingest(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-    on_batch=None,
-    stop_after_batches: int | None = None,
-    glob: str | None = None,
-) -> None:
-    """Run the ingest stream until the source is drained (or after some batches).
-
-    on_batch(spark, root, batch_id) runs after each committed batch, for reports that
-    must stay current.
+    Progress is kept under root, where a later call resumes. Rows that a stateful query has changed
+    arrive in each batch.
     """
-    stream = archive_stream(spark, source, fmt, max_files_per_trigger, glob)
-    # an empty commit folder, so readers find the folder before the first batch commits
-    spark.createDataFrame([], "batch long").write.mode("ignore").json(f"{root.rstrip('/')}/_batches/none")
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        append_batch(spark, batch_df, root, batch_id)
-        if on_batch is not None:
-            on_batch(spark, root, batch_id)
-
     query = (
         stream.writeStream.foreachBatch(handle)
+        .outputMode("update")
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -136,79 +75,42 @@ def run_stream_ingest(
         raise query.exception()
 
 
-def stream_rows_per_table(spark: SparkSession, root: str) -> DataFrame:
-    """Rows loaded per raw table over all committed batches (0 for an empty table)."""
-    counts = None
-    for t in RAW_TABLES:
-        part = read_stream_table(spark, root, t.name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("-").alias("path"), F.lit(t.name).alias("raw_table"), "rows"
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return rows_per_table(counts)
+def append_batch(spark: SparkSession, archives: DataFrame, root: str, batch_id: int) -> None:
+    """Validate one batch of archives and append the records of the valid ones to the raw tables."""
+    verdicts, records = stage_deliveries(archives)
+    tables = {t.name: raw_rows_of(records, t.file_name) for t in RAW_TABLES}
+    append_once(spark, root, tables | {VERDICTS: verdicts}, f"batch {batch_id}")
 
 
-def read_stream_report(spark: SparkSession, root: str) -> DataFrame:
-    return read_published(spark, f"{root.rstrip('/')}/report", "report")
+def run_stream_ingest(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    stop_after_batches: int | None = None,
+    glob: str | None = None,
+) -> None:
+    """Append the raw rows of arriving archives to the tables under root; resumes where it stopped."""
+    stream = archive_stream(spark, source, fmt, max_files_per_trigger, glob)
+    drain(stream, lambda archives, batch_id: append_batch(spark, archives, root, batch_id), root, stop_after_batches)
 
 
-# The archive table of a table folder: one file, or a folder of part files.
-# As a pattern, since Spark takes a plain stream path for a folder.
-ARCHIVE_TABLE = "{delivery_archives.parquet}"
+def stream_rows_per_table(spark: SparkSession, root: str) -> DataFrame:
+    """Rows loaded per raw table over all complete batches (0 for an empty table)."""
+    counts = [
+        appended_rows(spark, root, t.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("raw_table"), "rows")
+        for t in RAW_TABLES
+    ]
+    return rows_per_table(reduce(DataFrame.unionByName, counts))
 
 
-def stream_ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stream the folder's archives into raw tables; final rows per raw table.
 
-    Progress and tables live in a fresh folder under the shared checkpoint folder.
+    A call with the root of an earlier one takes in only new archives. Without root, progress and
+    tables live in a fresh folder under the shared checkpoint folder.
     """
-    from trilha.session import fresh_dir
-
-    root = fresh_dir(spark, "stream_ingest")
+    root = root or fresh_dir(spark, "stream_ingest")
     run_stream_ingest(spark, f"{folder}/{ARCHIVE_TABLE}", root, glob="*.parquet")
     return stream_rows_per_table(spark, root)
-
-
-TRIP_FACTS = "trip_facts"
-
-
-def trip_facts(raw_trips: DataFrame) -> DataFrame:
-    """The narrow typed facts the agency report needs, with the row-rule verdict."""
-    from trilha.plans.silver import typed_trips
-
-    return typed_trips(raw_trips).select(
-        "id_viagem", "nome_orgao_superior", "valor_total", "duracao_dias", (F.size("violations") == 0).alias("row_ok")
-    )
-
-
-def agency_report_from_facts(facts: DataFrame) -> DataFrame:
-    """The agency report over trip facts: the primary key applies to all facts together."""
-    from trilha.operators.rules import repeated_keys
-    from trilha.plans.reports import agency_spend_summary_of
-
-    repeated = repeated_keys(facts, ["id_viagem"]).select("id_viagem")
-    accepted = facts.filter("row_ok").join(repeated, "id_viagem", "left_anti")
-    return agency_spend_summary_of(accepted)
-
-
-def keep_agency_report_current(spark: SparkSession, root: str, batch_id: int) -> None:
-    """After a committed batch: type its trips once, then republish the agency report.
-
-    Parsing and row rules run only on the batch's rows; the report reads the narrow facts
-    of all committed batches, applies the trip primary key across them and aggregates.
-    """
-    batch_trips = spark.read.parquet(_batch_path(root, "tables/raw_viagem", batch_id))
-    trip_facts(batch_trips).write.mode("overwrite").parquet(_batch_path(root, TRIP_FACTS, batch_id))
-    facts = spark.read.parquet(f"{root.rstrip('/')}/{TRIP_FACTS}").join(
-        committed_batches(spark, root), "batch", "left_semi"
-    ).drop("batch")
-    publish(spark, f"{root.rstrip('/')}/report", {"report": agency_report_from_facts(facts)})
-
-
-def stream_agency_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's archives and keep the agency spend report current after each
-    batch; the report as published after the last batch."""
-    from trilha.session import fresh_dir
-
-    root = fresh_dir(spark, "stream_agency_report")
-    run_stream_ingest(spark, f"{folder}/{ARCHIVE_TABLE}", root, on_batch=keep_agency_report_current, glob="*.parquet")
-    return read_stream_report(spark, root)
