@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from trilha.plans import audit, children, history, ingest, jobs, lasting, load, quality, reports, silver
+from trilha.plans import audit, children, history, ingest, jobs, lasting, load, matching, quality, reports, silver, trip_cost
 from trilha.streaming import agency_report, deliveries
 
 QUERIES = {
@@ -27,6 +27,7 @@ QUERIES = {
     "replay_raw_loads": lasting.replay_raw_loads,
     "append_deliveries_once": lasting.append_deliveries_once,
     "refresh_silver_from_deliveries": lasting.refresh_silver_from_deliveries,
+    "recover_rejected_deliveries": lasting.recover_rejected_deliveries,
     "trip_version_history": history.trip_version_history,
     "agency_spend_restatements": history.agency_spend_restatements,
     # raw table quality
@@ -93,4 +94,8 @@ QUERIES = {
     "legs_outside_trip_period": children.legs_outside_trip_period,
     "leg_itinerary_gaps": children.leg_itinerary_gaps,
     "city_connectivity_components": children.city_connectivity_components,
+    "conform_city_names": matching.conform_city_names,
+    "reconcile_tickets_with_legs": matching.reconcile_tickets_with_legs,
+    "resolve_travellers": matching.resolve_travellers,
+    "expected_trip_cost": trip_cost.expected_trip_cost,
 }

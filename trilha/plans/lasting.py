@@ -186,3 +186,55 @@ def refresh_silver(spark: SparkSession, archives: DataFrame, root: str) -> DataF
 def refresh_silver_from_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Silver tables of every trip's newest delivered trip row, payments, tickets and legs; their counts."""
     return refresh_silver(spark, read_archives(spark, folder), root or fresh_dir(spark, "current_silver"))
+
+
+# --- what rejected archives still hold --------------------------------------------------
+
+FAULTS = "faults"
+
+
+def recover_records(spark: SparkSession, archives: DataFrame, root: str) -> str:
+    """Publish the sound records of rejected archives as raw tables, and the others with their faults.
+
+    Taken are archives that are complete ZIPs without unsafe paths. A record is sound when its file has the
+    delivered header, apart from case and white space at the ends of names, and the record has as many
+    fields, only defined bytes and no open quote. The publish also lists the files looked at.
+    """
+
+    def plain(names: Column) -> Column:
+        return F.transform(names, lambda name: F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", "")))
+
+    expected = {t.file_name: F.array(*[F.lit(h.strip().lower()) for h in t.header]) for t in RAW_TABLES}
+
+    def fits(file: Column) -> Column:
+        return F.exists(F.array(*[F.struct(F.lit(n).alias("n"), h.alias("h")) for n, h in expected.items()]), lambda e: (e["n"] == file["file_name"]) & (e["h"] == plain(file["header"])))
+
+    checked = judged(archives).filter(~is_valid() & F.col("facts.readable") & ~F.array_contains("reasons", "unsafe_path"))
+    filled = F.filter("facts.files", lambda f: f["size"] > 0)
+    files = checked.withColumns({
+        "looked_at": F.transform(filled, lambda f: f["file_name"]),
+        "fitting": F.transform(F.filter(filled, lambda f: F.coalesce(fits(f), F.lit(False))), lambda f: f["file_name"]),
+    })
+    rows = staged(file_records(files, ("path", "looked_at", "fitting")), "rejected-records")
+    faults = {
+        "bad_header": ~F.array_contains("fitting", F.col("file_name")),
+        "field_count": F.size("fields") != F.col("width"),
+        "undefined_bytes": F.exists("fields", lambda f: f.contains("\ufffd")),  # nothing else decodes to this character
+        "open_quote": F.col("open_quote"),
+    }
+    found = F.array_compact(F.array(*[F.when(is_so, F.lit(fault)) for fault, is_so in faults.items()]))
+    records = rows.filter("record_number > 0").withColumn(FAULTS, found)
+    sound = records.filter(F.size(FAULTS) == 0)
+    tables = {t.name: header_named(raw_rows_of(sound, t.file_name, keep=()), t.name) for t in RAW_TABLES}
+    tables["quarantine"] = records.filter(F.size(FAULTS) > 0).select("path", "file_name", "record_number", "fields", FAULTS)
+    looked_at = rows.filter("file_name IS NULL").select("path", F.explode("looked_at").alias("file_name"))
+    both = [F.count_if(F.size(FAULTS) == 0).alias("recovered"), F.count_if(F.size(FAULTS) > 0).alias("quarantined")]
+    tables["files"] = looked_at.join(records.groupBy("path", "file_name").agg(*both), ["path", "file_name"], "left").na.fill(0)
+    return publish(spark, root, tables)
+
+
+def recover_rejected_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Recover the sound records of rejected archives; per file, how many were recovered and quarantined."""
+    root = root or fresh_dir(spark, "recovered_records")
+    run = recover_records(spark, read_archives(spark, folder), root)
+    return read_published(spark, root, "files", run)

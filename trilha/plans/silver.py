@@ -80,9 +80,9 @@ def typed_trips(raw_viagem: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def trip_rows(raw_viagem: DataFrame) -> DataFrame:
+def trip_rows(raw_viagem: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every raw trip, typed, with the rules it breaks (row rules and primary key)."""
-    return check_primary_key(typed_trips(raw_viagem), "id_viagem")
+    return check_primary_key(typed_trips(raw_viagem, keep), "id_viagem")
 
 
 def accepted_trips(raw_viagem: DataFrame) -> DataFrame:
@@ -101,15 +101,16 @@ def leg_block() -> F.Column:
 
 
 def child_rows(
-    raw_child: DataFrame, spec: SilverTable, trips: DataFrame, carry: tuple[str, ...] = ()
+    raw_child: DataFrame, spec: SilverTable, trips: DataFrame, carry: tuple[str, ...] = (), keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Every raw child row, typed, with row rules, uniqueness and the trip foreign key.
 
     trips holds accepted trips (unique by the trip primary key); the trip columns named
-    in carry are attached to each child row by the same join that checks the key. A long
-    mission may own a large share of all legs, so legs meet their trip in blocks.
+    in carry are attached to each child row by the same join that checks the key, and raw
+    columns named in keep come along unchanged. A long mission may own a large share of all
+    legs, so legs meet their trip in blocks.
     """
-    raw, keep = _prepare(raw_child, spec)
+    raw, keep = _prepare(raw_child, spec, {c: F.col(c) for c in keep})
     rows = conform(raw, spec, keep)
     if spec.unique:
         rows = check_unique(rows, list(spec.unique), "unique:" + ",".join(spec.unique))
