@@ -108,6 +108,16 @@ def test_shards_are_whole_and_even(docs, no_docs, texts, spark):
     assert sharding.place_by_bytes(no_docs, 4, F.xxhash64("text")).count() == 0
 
 
+def test_equal_texts_share_a_shard_beside_a_common_one(spark):
+    rows = [(i, "common " * 20) for i in range(4000)] + [(9000 + i, None if i % 8 == 0 else "" if i % 8 == 1 else f"text {i // 4} " * 3) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sharding.place_by_bytes(docs, 16, F.xxhash64(F.coalesce("text", F.lit("")))).join(docs, "doc_id")
+    split = got.groupBy(F.coalesce("text", F.lit(""))).agg(F.count_distinct("shard").alias("n")).where("n > 1")
+    assert split.count() <= 15  # as many as there are cuts
+    sizes = [r.n for r in got.groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 300
+
+
 def test_word_counts_and_probabilities(spark, docs, no_docs):
     # A tenth of the words occur once, so a good model expects new words in new texts.
     train = spark.createDataFrame([(i, edited(prose(i, 300), i, 0) + "".join(f" w{i}x{j}" for j in range(30)), None, "") for i in range(60)], SCHEMA)
@@ -170,6 +180,20 @@ def test_toxicity_learns_insults_and_ignores_groups(spark):
     assert toxicity.train(frame.limit(0), frame.select("doc_id", "toxic").limit(0)).scores(pa.array(["a"])).shape == (1,)
 
 
+def test_toxicity_uses_every_telling_word():
+    # Made-up texts of random words; half of them also have many of 2000 insults.
+    chosen = random.Random(1)
+
+    def words(mark: str, letters: int, n: int) -> list[str]:
+        return [mark + "".join(chosen.choices("abcdefghijklm"[: 13 if letters > 3 else 12], k=letters)) for _ in range(n)]
+
+    texts = [" ".join(words("", 9, 12) + words("bad", 3, 90 if i % 2 else 0)) for i in range(3000)]
+    keys, weights, intercept = toxicity.fit(pa.array(texts), np.arange(3000) % 2, 0.5)
+    assert len(keys) > 1500 and np.isfinite(weights).all()
+    scores = toxicity.ToxicityModel(keys, weights, intercept).scores(pa.array(texts))
+    assert ((scores > 0.5) == np.arange(3000) % 2).mean() > 0.99
+
+
 def test_licence_notices_are_named_and_prose_is_not(spark):
     model = licence_scan.train([prose(i, 30) for i in range(100)])
     lines = [prose(500, 20), "Released under the MIT License.", "He got his driving license.", "(c) 2020 Licensed under the Apache License, Version 2.0."]

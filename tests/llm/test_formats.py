@@ -11,7 +11,7 @@ import pytest
 
 from trilha.llm import byte_bpe, packing, warc
 
-TEXTS = ["", "It's  fine.\nNext line, 123 times", "Größe élève ñandú", "漢字かな 😀👍🏽 é", "<|endoftext|> a\x1cb c", "word" * 3000, "a " * 9000, None]
+TEXTS = ["", "It's  fine.\nNext line, 123 times", "Größe élève ñandú", "漢字かな 😀👍🏽 é", "<|endoftext|> a\x1cb c", "word" * 3000, "a " * 9000, "BELEDİYESİ. İ, (İ)!", None]
 
 
 def _folder() -> str:
@@ -85,3 +85,9 @@ def test_a_damaged_record_is_passed_over(spark, tmp_path):
         out.write(content)
     files = spark.createDataFrame([(file.path, len(content))], "path string, bytes long")
     assert 18 <= warc.read_warc(files).count() <= 19
+
+
+def test_header_names_in_any_case_and_lengths_that_are_none():
+    record = b"WARC/1.0\r\nwarc-type:response\r\nWARC-RECORD-ID: <urn:a>\r\ncontent-length: %s\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody"
+    assert warc.parse_record(record % b"23")["payload"] == b"body"
+    assert warc.parse_record(record % b"many") is None and warc.parse_record(record.replace(b"content-length", b"x") % b"23") is None

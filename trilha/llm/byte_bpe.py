@@ -98,32 +98,44 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _ending(self, state: int, byte: int) -> tuple[int, ...]:
+        """The tokens not emitted yet if the word ends after this byte: the longest last token that stays apart counts."""
         before, places = self.states[state]
-        following, complete, apart = [], None, self.apart
+        following, apart = self.next.get, self.apart
         for node, path in places:
-            reached = self.next.get(node << 8 | byte)
-            if reached is None:
-                continue
-            node, token, goes_on = reached
-            if goes_on:
-                following.append((node, path))
-            if token is not None and complete is None:
-                left = path[-1] if path else before
+            reached = following(node << 8 | byte)
+            if reached is not None and reached[1] is not None:
+                left, token = path[-1] if path else before, reached[1]
                 pair = left << 32 | token
                 fits = left < 0 or apart.get(pair)
                 if fits is None:
                     fits = apart[pair] = self.stays_apart(left, token)
                 if fits:
-                    complete = (*path, token)
+                    return (*path, token)
+        raise ValueError("a single byte is not in the vocabulary")
+
+    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        complete = self._ending(state, byte)
+        before, places = self.states[state]
+        following, waits = [], False  # waits: a token may have begun right after the emitted ones
+        for node, path in places:
+            reached = self.next.get(node << 8 | byte)
+            if reached is not None and reached[2]:
+                following.append((reached[0], path))
+                waits = waits or not path
         following.append((_ROOT, complete))
-        agreed = len(complete)
-        for _, path in following:
-            agreed = min(agreed, len(path))
-            while path[:agreed] != complete[:agreed]:
-                agreed -= 1
-        emitted = complete[:agreed]
-        reached = (emitted[-1] if emitted else before, tuple((node, path[agreed:]) for node, path in following))
+        emitted = ()
+        if not waits:
+            agreed = min([len(path) for _, path in following])
+            for _, path in following:
+                while path[:agreed] != complete[:agreed]:
+                    agreed -= 1
+            if agreed:
+                emitted = complete[:agreed]
+                following = [(node, path[agreed:]) for node, path in following]
+                waits = any([not path for _, path in following])
+        # the token before only matters to one that begins right after it; otherwise words share the state
+        reached = ((emitted[-1] if emitted else before) if waits else -1, tuple(following))
         number = self.numbers.setdefault(reached, len(self.states))
         if number == len(self.states):
             self.states.append(reached)
@@ -132,17 +144,17 @@ class Transducer:
 
     def encode(self, word: bytes) -> list[int]:
         whole = self.ranks.get(word)
-        if whole is not None:
-            return [whole]
+        if whole is not None or not word:
+            return [whole] if word else []
         if len(self.states) > KEPT_STATES:
             self._forget()
         steps, state, ids = self.steps, 0, []
-        for byte in word:
+        for byte in word[:-1]:
             step = steps.get(state << 8 | byte) or self._step(state, byte)
             state = step[0]
             if step[1]:
                 ids.extend(step[1])
-        ids.extend(self.states[state][1][-1][1])
+        ids.extend(self._ending(state, word[-1]))  # no state is made for an end, as few words share it
         return ids
 
 

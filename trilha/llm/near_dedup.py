@@ -117,7 +117,8 @@ def near_duplicates(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.struct("component", F.least("own", "other"), F.greatest("own", "other")).alias("pair"), "id", "text")
     )  # one key for all three: grouped by columns, the pairs of a cluster would stay in the task of its component
-    links = met.groupBy("pair").applyInArrow(_block_linker(shingle_words, percent), "a long, b long")
+    # staged, so that comparing and merging links don't hold Python workers side by side
+    links = staged(met.groupBy("pair").applyInArrow(_block_linker(shingle_words, percent), "a long, b long"), "similar")
 
     groups = components(links)
     of_set = distinct.select(*key, F.col("first.id").alias("id")).join(groups, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))

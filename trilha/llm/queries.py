@@ -69,7 +69,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents dealt to SHARDS shards of near-equal bytes, equal texts next to each other."""
-    placed = sharding.place_by_bytes(_table(spark, folder, "documents"), SHARDS, F.xxhash64("text"))
+    placed = sharding.place_by_bytes(_table(spark, folder, "documents"), SHARDS, F.xxhash64(F.coalesce("text", F.lit(""))))
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
 
 

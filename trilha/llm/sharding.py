@@ -1,14 +1,17 @@
 """Shards of near-equal bytes by sampled splitters, in DataFrame operations only.
 
 Keys are sampled with a probability proportional to their row's size; the sample's quantiles
-cut the key space into ranges of similar weight. A range that still holds too much, such as a key
-shared by very many rows, is subdivided. Running sizes within each part, on top
+cut the key space into ranges of similar weight. A key that fills ranges alone, shared by very many
+rows, gets a range of its own, subdivided by id; other ranges that hold too much are subdivided by
+key, so rows with equal keys stay next to each other. Running sizes within each part, on top
 of the sizes of all parts before it, give every row its place in one long line of bytes, which is
 cut into shards of equal length. Only ids, keys and sizes are moved, never texts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,14 +41,17 @@ def place_by_bytes(docs: DataFrame, shards: int, key: Column, id_column: str = "
 
     draw = F.pmod(F.xxhash64("id", "key", "size"), F.lit(_UNIT)) / _UNIT
     sample = rows.where(draw < F.col("size") * (RANGES * SAMPLES_PER_RANGE / total)).agg(F.array_sort(F.collect_list("key"))).first()[0]
-    splitters = sorted({sample[len(sample) * i // RANGES] for i in range(1, RANGES)}) if sample else []
+    heavy = [k for k, drawn in Counter(sample).items() if drawn >= SAMPLES_PER_RANGE]  # at most about RANGES keys
+    quantiles = {sample[len(sample) * i // RANGES] for i in range(1, RANGES)} if sample else set()
+    splitters = sorted(quantiles | set(heavy) | {k + 1 for k in heavy if k < 2**63 - 1})
     bounds = F.array(*map(F.lit, splitters)) if splitters else F.expr("CAST(array() AS array<bigint>)")
     ranged = rows.withColumn("range", F.size(F.filter(bounds, lambda b: b <= F.col("key"))))
 
     weights = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     overfull = weights.select("range", F.greatest(F.lit(1), F.ceil(F.col("bytes") * RANGES / total / 2)).cast("int").alias("pieces"))
-    part = F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int")
-    parts = staged(ranged.join(F.broadcast(overfull), "range").withColumn("part", part).drop("pieces"), "parts")  # at most RANGES rows
+    spread = F.when(F.col("key").isin(heavy), F.xxhash64("id")).otherwise(F.xxhash64("key"))
+    part = F.pmod(spread, F.col("pieces")).cast("int")
+    parts = staged(ranged.join(F.broadcast(overfull), "range").withColumn("part", part).drop("pieces"), "parts")  # a row per range
 
     line = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part, a few hundred
     sums = parts.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))

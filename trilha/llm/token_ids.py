@@ -37,7 +37,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(string.punctuation)
-        if len(core) < len(word) and core.isalpha():
+        if len(core) < len(word) and core.lower().isalpha():  # lower-casing can add a mark that punctuation then joins
             return self[core] + self[word[len(core) :]]
         if word.isalpha() and unicodedata.is_normalized("NFC", word) and "Σ" not in word:
             letters = word.lower()

@@ -16,13 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trilha.llm.words import LETTERS, hash_words, mix, shingle_sets, small_batches
+from trilha.llm.words import LETTERS, hash_words, mix, shingle_sets
 
 SAMPLE_PER_LABEL = 6000
 SCREENING_Z = 4.0  # features whose log odds are fewer standard errors from zero are noise
-MOST_FEATURES = 1500
 BUCKETS = 1 << 22  # of features, for a first screening in fixed memory
 SLICE = 500  # texts hashed at a time
 SWAP_PENALTY = 10.0
@@ -74,13 +72,40 @@ def _z(inside: np.ndarray, outside: np.ndarray, toxic: float, clean: float) -> n
     return np.abs(odds) / np.sqrt(1 / inside + 1 / outside)
 
 
-def _presence(keys: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """A row per set: which keys it holds (0 or 1, a byte each), then a 1 for the intercept."""
-    matrix = np.zeros((len(sets), len(keys) + 1), np.int8)
-    matrix[:, -1] = 1
-    for i, features in enumerate(sets):
-        matrix[i, _find(keys, features)[1]] = 1
-    return matrix
+class _Presence:
+    """Which of the sorted keys each set holds, as a sparse matrix with a 1 for the intercept in a last column."""
+
+    def __init__(self, keys: np.ndarray, sets: list[np.ndarray], minus: list[np.ndarray] | None = None) -> None:
+        found = [np.append(_find(keys, features)[1], len(keys)) for features in sets]
+        taken = [np.append(_find(keys, features)[1], len(keys)) for features in minus or ()]
+        sizes = [[len(places) for places in side] for side in (found, taken)]
+        self.shape = len(sets), len(keys) + 1
+        self.row = np.concatenate([np.repeat(np.arange(len(side)), side) for side in sizes]).astype(np.int64)
+        self.column = np.concatenate([*found, *taken, np.empty(0, np.int64)]).astype(np.int64)
+        self.value = np.repeat([1.0, -1.0], [sum(side) for side in sizes])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
+
+    def transposed_times(self, rows: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, self.value * rows[self.row], self.shape[1])
+
+
+def _solve(times, scale: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The x with times(x) = target, by conjugate gradients; scale is about the diagonal of times."""
+    x, left = np.zeros_like(target), target.copy()
+    ahead = direction = left / scale
+    size = left @ ahead
+    for _ in range(500):
+        if size <= 1e-20 * (target @ (target / scale)):
+            break
+        moved = times(direction)
+        step = size / (direction @ moved)
+        x, left = x + step * direction, left - step * moved
+        ahead = left / scale
+        size, before = left @ ahead, size
+        direction = ahead + size / before * direction
+    return x
 
 
 def _slices(length: int, size: int = SLICE) -> Iterator[slice]:
@@ -111,8 +136,8 @@ def distinct_texts(texts: pa.Array) -> np.ndarray:
 def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, float]:
     """Sorted feature hashes, their weights and the intercept; share is the share of toxic texts in practice.
 
-    Texts are hashed anew in each pass and matrices are read in slices, so beside the texts a fit
-    holds little memory.
+    Texts are hashed anew in each pass and matrices are sparse, so beside the texts a fit holds little
+    memory, however many features tell texts apart.
     """
     chosen = distinct_texts(texts)
     texts, toxic = texts.take(pa.array(chosen)), toxic[chosen]
@@ -144,24 +169,21 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> tuple[np.ndarray, n
     every, codes = np.unique(np.concatenate(sets), return_inverse=True)
     labels = np.repeat(toxic.astype(bool), [len(s) for s in sets])
     z = _z(np.bincount(codes[labels], minlength=len(every)), np.bincount(codes[~labels], minlength=len(every)), *sizes)
-    best = np.argsort(-z, kind="stable")[:MOST_FEATURES]
-    keys = every[np.sort(best[z[best] > SCREENING_Z])]
-
-    x, change = _presence(keys, sets), _presence(keys, swapped)
-    change -= x[whose]
-    fixed = RIDGE * np.diag([1.0] * len(keys) + [1e-6])
-    for part in _slices(len(change)):
-        rows = change[part].astype(float)
-        fixed += SWAP_PENALTY * rows.T @ rows
+    keys = every[z > SCREENING_Z]
+
+    x, change = _Presence(keys, sets), _Presence(keys, swapped, [sets[i] for i in whose])
+    ridge = np.append(np.full(len(keys), RIDGE), 1e-6)
+
+    def fixed(weights: np.ndarray) -> np.ndarray:
+        return ridge * weights + SWAP_PENALTY * change.transposed_times(change.times(weights))
+
     weights = np.zeros(len(keys) + 1)
     for _ in range(50):  # Newton steps; the loss is convex
-        gradient, curvature = fixed @ weights, fixed.copy()
-        for part in _slices(len(x)):
-            rows = x[part].astype(float)
-            score = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-            gradient += rows.T @ (score - toxic[part])
-            curvature += (rows * (score * (1 - score))[:, None]).T @ rows
-        step = np.linalg.solve(curvature, gradient)
+        score = 1 / (1 + np.exp(-np.clip(x.times(weights), -30, 30)))
+        gradient = fixed(weights) + x.transposed_times(score - toxic)
+        spread = score * (1 - score)
+        scale = ridge + np.bincount(x.column, spread[x.row], x.shape[1]) + SWAP_PENALTY * np.bincount(change.column, minlength=x.shape[1])
+        step = _solve(lambda w: fixed(w) + x.transposed_times(spread * x.times(w)), scale, gradient)
         weights -= np.clip(step, -4, 4)
         if np.abs(step).max() < 1e-6:
             break
@@ -216,10 +238,13 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "score") -> DataFrame:
-    """docs with its toxicity score as a last column; null texts are scored as empty ones."""
+    """docs with its toxicity score, in place of any column of that name; null texts are scored as empty ones.
+
+    Only the texts pass through Python; the other columns wait in the executor.
+    """
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.scores(batch[text_column]))], [*batch.schema.names, score_column])
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(texts[part]) for part in _slices(len(texts))]
+        return pa.array(np.concatenate(parts) if parts else np.empty(0))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(score_column, T.DoubleType())]))
+    return docs.withColumn(score_column, F.arrow_udf(score, "double")(text_column))

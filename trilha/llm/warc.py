@@ -166,23 +166,25 @@ def _members(file, start: int, end: int, size: int) -> Iterator[bytes]:
 
 
 def parse_record(record: bytes) -> dict | None:
-    """The fields of a response or revisit record; None for other types and for records without a header's end."""
+    """The fields of a response or revisit record; None for other types and for records without a
+    header's end or a valid length. Header names count in any case."""
     head, found, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.partition(": ")[::2] for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    kind = fields.get("WARC-Type")
-    if not found or kind not in ("response", "revisit"):
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    kind, length = fields.get("warc-type"), fields.get("content-length", "")
+    if not found or kind not in ("response", "revisit") or not (length.isascii() and length.isdigit()):
         return None
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    http, _, payload = rest[: int(length)].partition(b"\r\n\r\n")
     size, digest = len(payload), base32_sha1(hashlib.sha1(payload).digest())
     if kind == "revisit":
         lengths = [line.split(b":")[1] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-        size, digest, payload = int(lengths[0]) if lengths else None, fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"), None
+        size, digest, payload = int(lengths[0]) if lengths and lengths[0].strip().isdigit() else None, fields.get("warc-payload-digest", "").removeprefix("sha1:"), None
 
     def named(field: str) -> str | None:
-        return unquote(fields.get(field, "").strip("<>").removeprefix(_ID)) or None
+        return unquote(fields.get(field.lower(), "").strip("<>").removeprefix(_ID)) or None
 
     return {
-        "record_id": named("WARC-Record-ID"), "record_type": kind, "target_uri": fields.get("WARC-Target-URI"),
+        "record_id": named("WARC-Record-ID"), "record_type": kind, "target_uri": fields.get("warc-target-uri"),
         "refers_to": named("WARC-Refers-To"), "payload_bytes": size, "payload_digest": digest, "payload": payload,
     }
 
