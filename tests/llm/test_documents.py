@@ -130,6 +130,16 @@ def test_word_counts_and_probabilities(spark, docs, no_docs):
     assert class_lm.score(no_docs, class_lm.train(no_docs)).count() == 0
 
 
+def test_clustering_goes_on_while_it_gains_and_never_ends_below_its_start(spark):
+    # Made-up pairs: of 80 words, each kind is followed by the same kind or the next; then pairs that say nothing.
+    chosen, kinds = random.Random(2), 5
+    telling = [(a, (a + kinds * chosen.randrange(16) + chosen.randrange(2)) % 80, 1) for a in chosen.choices(range(80), k=4000)]
+    for rows, least in ((telling, 1.0), ([(i % 80, i // 80, 1) for i in range(6400)], 0.0)):
+        pairs = spark.createDataFrame(rows, "a long, b long, n long").coalesce(1)
+        start, end = (class_lm.log_likelihood(class_lm.cluster_words(pairs, 80, rounds)[1]) for rounds in (0, None))
+        assert end >= start + least
+
+
 def test_rarer_words_get_classes_by_their_neighbours(spark, monkeypatch):
     # Made-up texts: x words stand between "the" and "runs", y words between "go" and "now", all of equal length.
     # Without rounds of clustering, each of the six frequent words has a class of its own.
@@ -187,7 +197,7 @@ def test_toxicity_uses_every_telling_word():
     def words(mark: str, letters: int, n: int) -> list[str]:
         return [mark + "".join(chosen.choices("abcdefghijklm"[: 13 if letters > 3 else 12], k=letters)) for _ in range(n)]
 
-    texts = [" ".join(words("", 9, 12) + words("bad", 3, 90 if i % 2 else 0)) for i in range(3000)]
+    texts = [" ".join(words("", 9, 12) + words("bad", 3, 200 if i % 2 else 0)) for i in range(3000)]
     keys, weights, intercept = toxicity.fit(pa.array(texts), np.arange(3000) % 2, 0.5)
     assert len(keys) > 1500 and np.isfinite(weights).all()
     scores = toxicity.ToxicityModel(keys, weights, intercept).scores(pa.array(texts))

@@ -31,7 +31,8 @@ END = 0  # stands for the end of a text, in place of a word's hash; its class is
 CLUSTERED_SHARE = 2.0**-16  # so at most 65,536 words are clustered
 BROADCAST_SHARE = 2.0**-19  # so at most 524,288 words have their counts broadcast
 CLASSED_FROM = 20  # occurrences from which an unclustered word gets a class by its neighbours
-ROUNDS = 6
+SMALL_GAIN = 5e-4  # clustering ends when the log likelihood rises by less than this share of itself
+FEWEST_MOVING = 1 / 16  # of the clustered words at a time
 WORD_GROUPS = 64
 
 
@@ -113,16 +114,24 @@ def _class_table(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
     return table.reshape(CLASSES + LENGTHS, -1)
 
 
-def cluster_words(pairs: DataFrame, words: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def log_likelihood(table: np.ndarray) -> float:
+    """Of the corpus under its own class pairs, apart from what no change of classes alters."""
+    return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
+
+
+def cluster_words(pairs: DataFrame, words: int, rounds: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Exchange clustering of units 0 to words - 1; pairs (a, b, n) says how often b follows a.
 
-    Returns the class of every unit and the counts of class pairs. In each round half of the words may
-    move, so that words which attract each other do not swap places for ever.
+    Returns the class of every unit and the counts of class pairs. In each round a part of the words may
+    move, so that words which attract each other do not swap places for ever; it starts with half of them.
+    A round that doesn't raise the likelihood is taken back, and smaller parts move from then on.
+    Rounds end when the likelihood hardly rises, or after the given number.
     """
     span = CLASSES + LENGTHS
     classes = np.concatenate((np.arange(words) % CLASSES, CLASSES + np.arange(LENGTHS)))
     table = _class_table(pairs, classes)
-    for turn in range(rounds if words else 0):
+    turn, parts, quiet = 0, 2, 0  # quiet: rounds in a row without a notable gain
+    while words and turn != rounds and quiet < parts <= 1 / FEWEST_MOVING:
 
         def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -138,12 +147,19 @@ def cluster_words(pairs: DataFrame, words: int, rounds: int = ROUNDS) -> tuple[n
             counts[row, group["slot"].to_numpy()] = group["n"].to_numpy()
             return pa.table({"unit": units, "class": best_classes(counts[:, :span], counts[:, span:], classes[units], table)})
 
-        moving = (F.col("unit") < words) & (F.pmod(F.xxhash64("unit"), F.lit(2)) == turn % 2)
+        moving = (F.col("unit") < words) & (F.pmod(F.xxhash64("unit"), F.lit(parts)) == turn % parts)
         profiles = pairs.mapInArrow(profile, "unit long, slot long, n long").where(moving).groupBy("unit", "slot").agg(F.sum("n").alias("n"))
         chosen = profiles.groupBy(F.pmod("unit", F.lit(WORD_GROUPS))).applyInArrow(choose, "unit long, class long").toPandas()
-        classes = classes.copy()
-        classes[chosen["unit"].to_numpy(np.int64)] = chosen["class"]
-        table = _class_table(pairs, classes)
+        moved = classes.copy()
+        moved[chosen["unit"].to_numpy(np.int64)] = chosen["class"]
+        moved_table = _class_table(pairs, moved)
+        gain = log_likelihood(moved_table) - log_likelihood(table)
+        quiet = quiet + 1 if gain < SMALL_GAIN * abs(log_likelihood(table)) else 0
+        if gain > 0:
+            classes, table = moved, moved_table
+        else:
+            parts *= 2
+        turn += 1
     return classes, table
 
 
