@@ -31,7 +31,7 @@ END = 0  # stands for the end of a text, in place of a word's hash; its class is
 CLUSTERED_SHARE = 2.0**-16  # so at most 65,536 words are clustered
 BROADCAST_SHARE = 2.0**-19  # so at most 524,288 words have their counts broadcast
 CLASSED_FROM = 20  # occurrences from which an unclustered word gets a class by its neighbours
-SMALL_GAIN = 5e-4  # clustering ends when the log likelihood rises by less than this share of itself
+SMALL_GAIN = 1e-3  # clustering ends when the log likelihood rises by less than this share of itself
 FEWEST_MOVING = 1 / 16  # of the clustered words at a time
 WORD_GROUPS = 64
 
