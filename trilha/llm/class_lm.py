@@ -119,6 +119,16 @@ def log_likelihood(table: np.ndarray) -> float:
     return float(_xlogx(table).sum() - _xlogx(table.sum(axis=0)).sum() - _xlogx(table.sum(axis=1)).sum())
 
 
+def _neighbours(pairs: DataFrame, words: int) -> DataFrame:
+    """Each word's neighbours as (unit, other, n), a word's rows together; a preceding one has words + LENGTHS added to it.
+
+    With a word's rows in one place, a round of clustering shuffles counts by class, not by neighbour.
+    """
+    follows = F.struct(F.col("a").alias("unit"), F.col("b").alias("other"), "n")
+    precedes = F.struct(F.col("b").alias("unit"), (F.col("a") + words + LENGTHS).alias("other"), "n")
+    return staged(pairs.select(F.explode(F.array(follows, precedes)).alias("side")).select("side.*").where(F.col("unit") < words).repartition("unit"), "neighbours-of-words")
+
+
 def cluster_words(pairs: DataFrame, words: int, rounds: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Exchange clustering of units 0 to words - 1; pairs (a, b, n) says how often b follows a.
 
@@ -127,28 +137,30 @@ def cluster_words(pairs: DataFrame, words: int, rounds: int | None = None) -> tu
     A round that doesn't raise the likelihood is taken back, and smaller parts move from then on.
     Rounds end when the likelihood hardly rises, or after the given number.
     """
-    span = CLASSES + LENGTHS
+    span, units = CLASSES + LENGTHS, words + LENGTHS
     classes = np.concatenate((np.arange(words) % CLASSES, CLASSES + np.arange(LENGTHS)))
     table = _class_table(pairs, classes)
+    near = _neighbours(pairs, words) if words and rounds != 0 else None
     turn, parts, quiet = 0, 2, 0  # quiet: rounds in a row without a notable gain
     while words and turn != rounds and quiet < parts <= 1 / FEWEST_MOVING:
+        slots = np.concatenate((classes, span + classes))
 
         def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(units * 2 * span, np.int64)  # at most 84 MB
             for batch in batches:
-                a, b, n = (batch[c].to_numpy() for c in "abn")
-                cells = np.concatenate((a * 2 * span + classes[b], (b * 2 + 1) * span + classes[a]))
-                cells, at = np.unique(cells, return_inverse=True)
-                total = np.bincount(at, np.concatenate((n, n))).astype(np.int64)
-                yield pa.record_batch({"unit": pa.array(cells // (2 * span)), "slot": pa.array(cells % (2 * span)), "n": pa.array(total)})
+                unit, other, n = (batch[c].to_numpy() for c in ("unit", "other", "n"))
+                np.add.at(total, unit * 2 * span + slots[other], n)
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"unit": pa.array(cells // (2 * span)), "slot": pa.array(cells % (2 * span)), "n": pa.array(total[cells])})
 
         def choose(group: pa.Table) -> pa.Table:
-            units, row = np.unique(group["unit"].to_numpy(), return_inverse=True)
-            counts = np.zeros((len(units), 2 * span))
-            counts[row, group["slot"].to_numpy()] = group["n"].to_numpy()
-            return pa.table({"unit": units, "class": best_classes(counts[:, :span], counts[:, span:], classes[units], table)})
+            members, row = np.unique(group["unit"].to_numpy(), return_inverse=True)
+            counts = np.zeros((len(members), 2 * span))
+            np.add.at(counts, (row, group["slot"].to_numpy()), group["n"].to_numpy())
+            return pa.table({"unit": members, "class": best_classes(counts[:, :span], counts[:, span:], classes[members], table)})
 
-        moving = (F.col("unit") < words) & (F.pmod(F.xxhash64("unit"), F.lit(parts)) == turn % parts)
-        profiles = pairs.mapInArrow(profile, "unit long, slot long, n long").where(moving).groupBy("unit", "slot").agg(F.sum("n").alias("n"))
+        moving = F.pmod(F.xxhash64("unit"), F.lit(parts)) == turn % parts
+        profiles = near.where(moving).mapInArrow(profile, "unit long, slot long, n long")
         chosen = profiles.groupBy(F.pmod("unit", F.lit(WORD_GROUPS))).applyInArrow(choose, "unit long, class long").toPandas()
         moved = classes.copy()
         moved[chosen["unit"].to_numpy(np.int64)] = chosen["class"]
