@@ -221,5 +221,22 @@ def test_every_notice_has_its_family_and_other_grants_are_unknown(spark):
     assert [(r.notice, r.family) for r in licence_scan.find_licences(rows, model).orderBy("paragraph").collect()] == expected
 
 
+def test_denials_permits_mentions_and_wrapped_notices(spark):
+    model = licence_scan.train([prose(i, 30) for i in range(100)])
+    texts = [
+        "This product is not licensed under the MIT License.",
+        "It is not licensed under the MIT License. It is licensed under the Apache License, Version 2.0.",
+        "The shop was licensed by the city under the alcohol license act.",
+        "See the MIT License.",
+        "Some words first.\n\n# This program is free software: you can redistribute it and/or modify it under the terms of the\n# GNU General Public License as published by the\n# Free Software Foundation, either version 3 of the License.\n\nMore.",
+        "", None, "\n\n",
+    ]
+    rows = spark.createDataFrame([(i, t, None, "") for i, t in enumerate(texts)], SCHEMA)
+    got = licence_scan.find_licences(rows, model).orderBy("doc_id", "paragraph").collect()
+    assert [(r.doc_id, r.paragraph, r.family) for r in got] == [(1, 0, "Apache-2.0"), (3, 0, "MIT"), (4, 2, "GPL")]
+    assert got[2].notice.endswith("of the License.")
+    assert licence_scan.find_licences(rows.limit(0), model).count() == 0
+
+
 def test_short_texts_are_one_shingle():
     assert [len(s) for s in shingle_sets(pa.array(["a b", "A  b", None, "a b c d e f"]), 5)] == [1, 1, 0, 2]

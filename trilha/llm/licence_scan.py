@@ -4,7 +4,8 @@ A softmax regression over words and word pairs, trained on notices of each licen
 ordinary paragraphs, names the family or says unknown. Its probabilities are calibrated on held-out
 paragraphs. A finding counts only when the paragraph's word triples also occur in the family's
 known notices, so prose about licences is not reported. Paragraphs that grant a licence in customary
-words but match no family are reported as unknown.
+words but match no family are reported as unknown. Lines of a wrapped sentence are one paragraph, and
+statements that something is not under a licence don't count.
 """
 
 from __future__ import annotations
@@ -121,12 +122,46 @@ GRANT = (
     r"\b(under|by|subject to)\s+(an?\s+|the\s+)?(terms\s+(and\s+conditions\s+)?of\s+)?[^.;]{0,80}?\b(public\s+)?licen[sc]e\b"
     r"|\bpermission\b[^.]{0,120}\bis\s+(hereby\s+)?granted\b|\bpermission\s+is\s+(hereby\s+)?granted\b"
 )
+# Statements that no licence holds, up to the end of their sentence, and licences that are permits or laws.
+IGNORED = (
+    r"(?i)\b(not|never|no\s+longer|isn't|aren't|wasn't|weren't)\s+((yet|currently|itself|being|been|be|made)\s+)*"
+    r"(licen[sc]ed|released|distributed|published|available|covered|governed)\s+(under|by)\b([^.;!?]|[.;!?]\S)*"
+    r"|\b(driving|driver's|liquor|alcohol|business|marriage|fishing|hunting)\s+licen[sc]es?(\s+(act|law|fee|board|office)s?)?\b"
+)
+# A line goes on in the next one if it stops within a phrase, or if the next one starts in lower case without a full stop before it.
+BROKEN_OFF = r"(?i)(,|\b(a|an|and|at|by|for|in|of|on|or|that|the|this|to|under|with))\s*$"
+SENTENCE_END = r"[.!?:][\"')\]]*\s*$"
+LOWER_START = r"^[\s#*/;-]*[a-z(]"
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
 SAMPLE_DOCUMENTS = 300
 VARIANTS = 24
 
 
+def mention(notice: str) -> str:
+    """A reference to the licence that a family's first notice names, such as "See the MIT License."."""
+    return "See the " + notice.split(" under ")[-1].removeprefix("the ")
+
+
+KNOWN_TEXTS = {family: (*notices, mention(notices[0])) for family, notices in NOTICES.items()}
+
+
+def _paragraphs(lines: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Lines joined where a sentence is wrapped; also the text each paragraph belongs to and its first line there."""
+    parents, flat = pc.list_parent_indices(lines).to_numpy(), pc.list_flatten(lines)
+
+    def like(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(flat, pattern).to_numpy(zero_copy_only=False)
+
+    starts = np.ones(len(flat), bool)
+    filled = like(r"\S")
+    goes_on = like(BROKEN_OFF)[:-1] | (~like(SENTENCE_END)[:-1] & like(LOWER_START)[1:])
+    starts[1:] = (parents[1:] != parents[:-1]) | ~filled[1:] | ~filled[:-1] | ~goes_on
+    first = np.flatnonzero(starts)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(first, len(flat)).astype(np.int32)), flat), " ")
+    return joined, parents[first], first - np.searchsorted(parents, parents[first])
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and adjacent pairs, and the text each belongs to."""
     words, at = hash_words(texts, LETTERS)
@@ -163,12 +198,12 @@ class LicenceModel:
 
 
 def train(ordinary: list[str], seed: int = 0) -> LicenceModel:
-    """Fit on incomplete and framed variants of NOTICES against ordinary paragraphs."""
+    """Fit on incomplete and framed variants of KNOWN_TEXTS against ordinary paragraphs."""
     rng = np.random.default_rng(seed)
     fillers = [w for p in ordinary[:200] for w in p.split()[:20]] or ["note"]
     texts, labels = [], []
-    for label, family in enumerate(NOTICES, 1):
-        for notice in NOTICES[family]:
+    for label, notices in enumerate(KNOWN_TEXTS.values(), 1):
+        for notice in notices:
             words = notice.split()
             for _ in range(VARIANTS):
                 kept = [w for w in words if rng.random() > 0.08] or words
@@ -208,7 +243,7 @@ def train(ordinary: list[str], seed: int = 0) -> LicenceModel:
 
 def ordinary_paragraphs(docs: DataFrame, text_column: str = "text") -> list[str]:
     """Paragraphs of SAMPLE_DOCUMENTS documents, without those that share word triples with a notice."""
-    known = np.unique(np.concatenate([_triples(n) for notices in NOTICES.values() for n in notices]))
+    known = np.unique(np.concatenate([_triples(n) for notices in KNOWN_TEXTS.values() for n in notices]))
     line = F.substring(F.element_at(F.split(F.col(text_column), "\n"), 1), 1, 2000).alias("line")
     picked = docs.where(F.col(text_column) != "").select(F.xxhash64(text_column).alias("hash"), line).orderBy("hash", "line").limit(SAMPLE_DOCUMENTS)
     return [r["line"] for r in picked.collect() if not np.isin(_triples(r["line"]), known).any()]
@@ -218,20 +253,21 @@ def find_licences(
     docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text",
     least_probability: float = 0.5, least_overlap: float = 0.5,
 ) -> DataFrame:
-    """One row per licence notice: id, paragraph (line number from 0), family, probability, overlap, notice.
+    """One row per licence notice: id, paragraph (its first line's number from 0), family, probability, overlap, notice.
 
     overlap is the share of the paragraph's word triples, or of those of the notice nearest to it, that both
     have. The family is unknown where a licence is granted that matches none of NOTICES; probability is then
-    that of no known family. Null and empty texts have no notices. Every line of every text is classified.
+    that of no known family. Null and empty texts have no notices. Every line of every text is classified,
+    with those that continue it; denials (IGNORED) are left out of the judgement, not of the notice.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    known = {family: [_triples(n) for n in notices] for family, notices in NOTICES.items()}
+    known = {family: [_triples(n) for n in notices] for family, notices in KNOWN_TEXTS.items()}
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             lines = pc.split_pattern(pc.fill_null(batch["text"], ""), "\n")
-            parents, texts = pc.list_parent_indices(lines).to_numpy(), pc.list_flatten(lines)
-            first = np.searchsorted(parents, np.arange(batch.num_rows))
+            notices, parents, places = _paragraphs(lines)
+            texts = pc.replace_substring_regex(notices, IGNORED, " ")
             probabilities = model.probabilities(texts)
             best = probabilities.argmax(axis=1)
             named = (best > 0) & (probabilities.max(axis=1) >= least_probability)
@@ -248,7 +284,7 @@ def find_licences(
                 if overlap < least_overlap:
                     label = 0
                 if label or grants[i]:
-                    rows.append((int(parents[i]), int(i - first[parents[i]]), FAMILIES[label], float(probabilities[i, label]), overlap, text))
+                    rows.append((int(parents[i]), int(places[i]), FAMILIES[label], float(probabilities[i, label]), overlap, notices[int(i)].as_py()))
             document, *columns = zip(*rows) if rows else [()] * 6
             types = (pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
             yield pa.RecordBatch.from_arrays(
