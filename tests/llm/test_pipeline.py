@@ -26,3 +26,26 @@ def test_rows_without_an_id_stay_and_repeated_rows_do_not(spark):
         kept = stage(spark, docs, "")
         assert kept.columns == docs.columns
         assert sorted(map(tuple, kept.collect()), key=str) == sorted((rows[i] for i in (0, 1, 2, 4, 7, 8)), key=str)
+
+
+def test_all_stages_leave_each_clean_text_once_in_sequences(spark, tmp_path):
+    # Made-up documents: every third has an invented insult; then copies, a near copy, and texts that are null or empty.
+    rows, toxic = [], []
+    for i in range(900):
+        text = words(i * 100, 40) + (" grumblenook" if i % 3 == 0 else "")
+        rows.append((i, text, None))
+        toxic.append((i, int(i % 3 == 0)))
+    rows += [(1001, rows[1][1], "a"), (1002, rows[2][1] + "  ", None), (1003, rows[4][1] + " more", None), (1004, None, None), (1005, "", "b")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(toxic, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    kept = set(packed["doc_id"])
+    assert kept == {i for i in range(900) if i % 3} | {1004}
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 4096
+    assert not packed.duplicated(["sequence_id", "offset"]).any()
+
+
+def test_stages_accept_a_table_without_rows(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
