@@ -29,11 +29,12 @@ CLASSES = 64
 LENGTHS = 16  # classes of unclustered words, by length in bytes
 END = 0  # stands for the end of a text, in place of a word's hash; its class is CLASSES (length 0)
 CLUSTERED_SHARE = 2.0**-16  # so at most 65,536 words are clustered
-BROADCAST_SHARE = 2.0**-19  # so at most 524,288 words have their counts broadcast
+BROADCAST_SHARE = 2.0**-21  # so at most 2,097,152 words have their counts and classes broadcast (50 MB)
 CLASSED_FROM = 20  # occurrences from which an unclustered word gets a class by its neighbours
 SMALL_GAIN = 1e-3  # clustering ends when the log likelihood rises by less than this share of itself
 FEWEST_MOVING = 1 / 16  # of the clustered words at a time
 WORD_GROUPS = 64
+WORD_BITS = 1 << 25  # of the bitmap that keeps rare words out of a shuffle
 
 
 def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +79,11 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray, allowed: np.ndarray = np.arange(CLASSES)) -> np.ndarray:
+def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The class in which each word makes the corpus likeliest, all other words staying where they are.
 
     after and before: how often each class follows and precedes each word; own: the words' classes;
-    table: counts of class pairs. Of the first CLASSES classes, those in allowed can be chosen.
+    table: counts of class pairs. Only the first CLASSES classes can be chosen.
     """
     best = np.empty(len(own), np.int64)
     for i, (f, p, c) in enumerate(zip(after, before, own)):
@@ -94,10 +95,18 @@ def best_classes(after: np.ndarray, before: np.ndarray, own: np.ndarray, table:
         gain += (_xlogx(rest[:, :CLASSES] + p[:, None]) - _xlogx(rest[:, :CLASSES])).sum(axis=0)
         for total, n in ((rest[:CLASSES].sum(axis=1), f.sum()), (rest[:, :CLASSES].sum(axis=0), p.sum())):
             gain -= _xlogx(total + n) - _xlogx(total)
-        best[i] = allowed[gain[allowed].argmax()]
+        best[i] = gain.argmax()
     return best
 
 
+def _table_of(cells: DataFrame) -> np.ndarray:
+    """The sums of (cell, n) as a square table of class pairs."""
+    sums = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros((CLASSES + LENGTHS) ** 2)
+    table[sums["cell"].to_numpy(np.int64)] = sums["n"]
+    return table.reshape(CLASSES + LENGTHS, -1)
+
+
 def _class_table(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = CLASSES + LENGTHS
@@ -108,10 +117,7 @@ def _class_table(pairs: DataFrame, classes: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(table)
         yield pa.record_batch({"cell": pa.array(cells), "n": pa.array(table[cells])})
 
-    cells = pairs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((CLASSES + LENGTHS) ** 2)
-    table[cells["cell"].to_numpy(np.int64)] = cells["n"]
-    return table.reshape(CLASSES + LENGTHS, -1)
+    return _table_of(pairs.mapInArrow(count, "cell long, n long"))
 
 
 def log_likelihood(table: np.ndarray) -> float:
@@ -175,69 +181,105 @@ def cluster_words(pairs: DataFrame, words: int, rounds: int | None = None) -> tu
     return classes, table
 
 
-def _count_neighbours(clustered: np.ndarray, classes: np.ndarray):
-    """How often each class follows (slot) and precedes (slot + number of classes) each unclustered word."""
+def _often_seen(counts: DataFrame) -> np.ndarray:
+    """A bitmap of WORD_BITS bits, by hash, of the words seen CLASSED_FROM times or more; a few others have their bit set too."""
+    bit = F.expr(f"(word >> 16 & {WORD_BITS - 1}) + 1")
+    pages = counts.where(F.col("n") >= CLASSED_FROM).groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((WORD_BITS >> 15, 4096), np.uint8)
+    for page, bits in pages.toLocalIterator():
+        bitmap[page - 1] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _count_neighbours(clustered: np.ndarray, classes: np.ndarray, often: np.ndarray):
+    """How often each class follows (slot) and precedes (slot + number of classes) each unclustered word in the bitmap."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = CLASSES + LENGTHS
         for batch in small_batches(batches, 4000):
             words = _with_ends(batch["text"])[0]
             own = classes[_units(words, clustered)]
-            rare = np.flatnonzero(own > CLASSES)  # never the last, which is an end
-            distinct, at = np.unique(words[rare], return_inverse=True)
-            before = np.concatenate(([CLASSES], own[:-1]))[rare]
-            cells, counts = np.unique(np.concatenate((at * 2 * span + own[rare + 1], (at * 2 + 1) * span + before)), return_counts=True)
+            bit = words >> 16 & (WORD_BITS - 1)
+            at = np.flatnonzero((own > CLASSES) & (often[bit >> 3] >> (bit & 7) & 1 == 1))  # never the last, which is an end
+            distinct, row = np.unique(words[at], return_inverse=True)
+            before = np.concatenate(([CLASSES], own[:-1]))[at]
+            cells, counts = np.unique(np.concatenate((row * 2 * span + own[at + 1], (row * 2 + 1) * span + before)), return_counts=True)
             yield pa.record_batch({"word": pa.array(distinct[cells // (2 * span)]), "slot": pa.array(cells % (2 * span)), "n": pa.array(counts)})
 
     return count
 
 
-def _rare_pairs(clustered: np.ndarray):
-    """Adjacent words that are both unclustered."""
-
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4000):
-            words = _with_ends(batch["text"])[0]
-            rare = (_lookup(clustered, words) < 0) & (words != END)
-            at = np.flatnonzero(rare[:-1] & rare[1:])
-            yield pa.record_batch({"a": pa.array(words[at]), "b": pa.array(words[at + 1])})
+def joined_classes(word: np.ndarray, slot: np.ndarray, n: np.ndarray, table: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The class, of those allowed, that makes the corpus likeliest when a word joins it; for each word by itself.
 
-    return pairs
-
-
-def class_other_words(texts: DataFrame, counts: DataFrame, clustered: np.ndarray, classes: np.ndarray, table: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """The best class of each unclustered word seen CLASSED_FROM times or more, as (word, class), and the new counts of class pairs."""
-    span = CLASSES + LENGTHS
+    word (0, 1, ... in order), slot and n list how often each class follows and precedes each word.
+    """
+    span = len(table)
+    sides = np.concatenate((table[allowed], table[:, allowed].T), axis=1).T  # by slot and class
+    gains = _xlogx(sides[slot] + n[:, None]) - _xlogx(sides)[slot]
+    begins = np.flatnonzero(np.diff(word, prepend=-1))
+    gain = np.add.reduceat(gains, begins)
+    for side, totals in ((slot < span, sides[:span].sum(axis=0)), (slot >= span, sides[span:].sum(axis=0))):
+        seen = np.add.reduceat(np.where(side, n, 0), begins)
+        gain -= _xlogx(totals + seen[:, None]) - _xlogx(totals)
+    return allowed[gain.argmax(axis=1)]
+
+
+def class_other_words(texts: DataFrame, clustered: np.ndarray, classes: np.ndarray, table: np.ndarray, often: np.ndarray) -> DataFrame:
+    """The best class of each unclustered word seen CLASSED_FROM times or more, as (word, class)."""
     used = np.unique(classes[: len(clustered)])  # an empty class suits any single word, so unlike words would meet there
+    if len(used) == 0:
+        return texts.sparkSession.createDataFrame([], "word long, class long")
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             near = batch["near"]
-            profile = np.zeros((batch.num_rows, 2 * span))
-            profile[pc.list_parent_indices(near).to_numpy(), near.flatten().field("slot").to_numpy()] = near.flatten().field("n").to_numpy()
-            own = CLASSES + (batch["word"].to_numpy() & 15)
-            yield pa.record_batch({"word": batch["word"], "class": pa.array(best_classes(profile[:, :span], profile[:, span:], own, table, used))})
-
-    near = staged(texts.mapInArrow(_count_neighbours(clustered, classes), "word long, slot long, n long").groupBy("word", "slot").agg(F.sum("n").alias("n")), "neighbours")
-    often = counts.where((F.col("n") >= CLASSED_FROM) & F.lit(len(used) > 0)).select("word")
-    profiles = near.join(often, "word").groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("near"))  # at most 2 * span entries
-    chosen = staged(profiles.mapInArrow(choose, "word long, class long"), "word-classes")
-
-    # Pairs with a clustered word or an end move along with the word; pairs of two unclustered words are counted anew.
-    table = table.copy()
-    moved = near.where(F.col("slot") % span <= CLASSES).join(chosen, "word").groupBy(F.expr("word & 15").alias("length"), "class", "slot").agg(F.sum("n").alias("n"))
-    length, new, slot, n = moved.toPandas().to_numpy(np.int64).reshape(-1, 4).T
-    follows, other = slot < span, slot % span
-    for classed, sign in ((CLASSES + length, -1), (new, 1)):
-        np.add.at(table, (np.where(follows, classed, other), np.where(follows, other, classed)), sign * n)
-    table[CLASSES + 1 :, CLASSES + 1 :] = 0
-    pairs = texts.mapInArrow(_rare_pairs(clustered), "a long, b long").groupBy("a", "b").agg(F.count("*").alias("n"))
+            word, slot, n = pc.list_parent_indices(near), near.flatten().field("slot"), near.flatten().field("n")
+            best = joined_classes(word.to_numpy(), slot.to_numpy(), n.to_numpy(), table, used) if batch.num_rows else used[:0]
+            yield pa.record_batch({"word": batch["word"], "class": pa.array(best)})
+
+    # Counts are summed within each batch already, so they are shuffled once, by word, for both groupings.
+    near = texts.mapInArrow(_count_neighbours(clustered, classes, often), "word long, slot long, n long").repartition("word")
+    profiles = near.groupBy("word", "slot").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list(F.struct("slot", "n")).alias("near"),  # at most 2 * (CLASSES + LENGTHS) entries
+        F.sum(F.when(F.col("slot") < CLASSES + LENGTHS, F.col("n"))).alias("seen"),
+    )
+    return staged(profiles.where(F.col("seen") >= CLASSED_FROM).select("word", "near").mapInArrow(choose, "word long, class long"), "word-classes")
+
+
+def _count_class_pairs(texts: DataFrame, known: np.ndarray, known_classes: np.ndarray, chosen: DataFrame, often: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one in all texts.
+
+    Pairs of known words are counted where they are read. Of the others, only words in the bitmap can have
+    a class by their neighbours; it's looked up in chosen.
+    """
+    span = CLASSES + LENGTHS
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 4000):
+            words = _with_ends(batch["text"])[0]
+            at, bit = _lookup(known, words), words >> 16 & (WORD_BITS - 1)
+            own = CLASSES + (words & 15)
+            own[at >= 0] = known_classes[at[at >= 0]]
+            own[(at < 0) & (words != END) & (often[bit >> 3] >> (bit & 7) & 1 == 1)] = -1  # to be looked up
+            words, own = np.insert(words, 0, END), np.insert(own, 0, CLASSES)  # a text begins behind an end
+            open_ = np.minimum(own[:-1], own[1:]) < 0
+            cells = np.bincount((own[:-1] * span + own[1:])[~open_], minlength=span * span)
+            full, pairs = np.flatnonzero(cells), np.flatnonzero(open_)
+            a, b = own[pairs], own[pairs + 1]
+            # A side that needs no lookup has the other's word as its key, which spreads such rows.
+            columns = (
+                (full, np.where(a < 0, words[pairs], words[pairs + 1])), (full // span, a),
+                (full, np.where(b < 0, words[pairs + 1], words[pairs])), (full % span, b), (cells[full], np.ones(len(pairs), np.int64)),
+            )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["word_a", "a", "word_b", "b", "n"])
+
+    pairs = texts.mapInArrow(count, "word_a long, a long, word_b long, b long, n long")
     for side in "ab":
-        pairs = pairs.join(chosen.select(F.col("word").alias(side), F.col("class").alias(f"class_{side}")), side, "left")
-    by_class = [F.coalesce(f"class_{side}", F.expr(f"{CLASSES} + ({side} & 15)")).alias(f"of_{side}") for side in "ab"]
-    a, b, n = pairs.groupBy(*by_class).agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64).reshape(-1, 3).T
-    np.add.at(table, (a, b), n)
-    return chosen, table
+        word = f"word_{side}"
+        looked_up = F.coalesce("class", F.expr(f"{CLASSES} + ({word} & 15)"))
+        pairs = pairs.join(chosen.withColumnRenamed("word", word), word, "left").withColumn(side, F.when(F.col(side) < 0, looked_up).otherwise(F.col(side))).drop("class", word)
+    return _table_of(pairs.select((F.col("a") * span + F.col("b")).alias("cell"), "n"))
 
 
 @dataclass
@@ -269,7 +311,8 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
     pairs = staged(texts.mapInArrow(_count_pairs(clustered), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "pairs")
     classes, table = cluster_words(pairs, len(clustered))
 
-    chosen, table = class_other_words(texts, counts, clustered, classes, table)
+    often = _often_seen(counts)
+    chosen = class_other_words(texts, clustered, classes, table, often)
     by_length = F.expr(f"{CLASSES} + (word & 15)")
     counts = staged(counts.join(chosen, "word", "left").select("word", "n", F.coalesce("class", by_length).alias("class")), "classed-words")
 
@@ -285,6 +328,7 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
         np.add.at(class_types, moved, sign)
     known_classes[places] = own
 
+    table = _count_class_pairs(texts, words, known_classes, chosen, often)
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * len(table))
     transitions = np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5))
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
