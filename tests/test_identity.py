@@ -23,3 +23,16 @@ def test_identity_equals_row_number_in_storage_order(spark, tmp_path):
     assert joined.filter(F.col("id") != F.col("rn")).count() == 0
     again = assign_identity(with_position(spark.read.parquet(path)).filter(F.col("v") % 3 != 0), "id", positioned)
     assert sorted(ids) == sorted(r.id for r in again.select("id").collect())
+
+
+def test_numbering_leaves_rows_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(1000).repartition(5).write.parquet(path)
+    positioned = with_position(spark.read.parquet(path))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that look too large
+    try:
+        plan = assign_identity(positioned, "number", positioned)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

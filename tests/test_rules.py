@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from trilha.operators.rules import (
     accepted,
     check_foreign_key,
+    check_numbered_children,
     check_primary_key,
     check_unique,
     conform,
@@ -142,3 +143,24 @@ def test_primary_key_helper_counts_rows(spark):
         ("a", "x", ()),
         ("b", None, ("foreign_key:k",)),
     ]
+
+
+def test_numbered_children_are_shuffled_once(spark):
+    rows = [("a", 1), ("a", 1), ("a", 2), ("a", 1025), ("a", None), ("a", None), ("x", 3), ("x", 3), ("x", 4), (None, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "id string, seq int").withColumn("violations", F.array().cast("array<string>")).withColumn("text", F.lit("t"))
+    block = F.coalesce(F.shiftright("seq", 10), F.lit(-1))
+    parents = spark.createDataFrame([("a", "n"), ("b", "m")], "id string, name string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        out = check_numbered_children(df, "id", "seq", block, parents, ("name",))
+        found = sorted((r.id or "", r.seq or 0, r.name or "", tuple(r.violations)) for r in out.collect())
+        plan = out._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    unique, orphan = "unique:id,seq", "foreign_key:id"
+    assert found == sorted(
+        [("a", 1, "n", (unique,))] * 2 + [("a", 2, "n", ()), ("a", 1025, "n", ())] + [("a", 0, "n", ())] * 2
+        + [("x", 3, "", (orphan, unique))] * 2 + [("x", 4, "", (orphan,))] + [("", 1, "", ())] * 2
+    )
+    assert plan.count("SortMergeJoin") == 2  # blocks with their parents, and rows with their blocks

@@ -8,8 +8,8 @@ the data and no single-partition window over rows:
 * per-file row counts come from an aggregate over scan metadata only;
 * the running offsets are a window over one row per file, so that step grows with the
   number of files, never with the number of rows;
-* the offsets reach the rows through an ordinary join, which adaptive execution turns into
-  a broadcast where it measures a small offset table.
+* the offsets, one row per file, are broadcast to the rows, which stay where they are: a join by
+  file would move every row, and send each file's rows to one task.
 
 Rows keep their number through any filter or join, so rejected rows leave gaps, as
 identity columns allow.
@@ -47,7 +47,7 @@ def assign_identity(rows: DataFrame, name: str, positioned_input: DataFrame) ->
     the numbering does not depend on which rows were kept.
     """
     offsets = file_offsets(positioned_input)
-    joined = rows.join(offsets, on=SOURCE_FILE, how="left")
+    joined = rows.join(F.broadcast(offsets), on=SOURCE_FILE, how="left")
     return joined.withColumn(
         name, (F.col("_offset") + F.col(SOURCE_ROW) + F.lit(1)).cast("bigint")
     ).drop("_offset")

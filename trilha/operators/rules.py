@@ -11,7 +11,7 @@ need the whole table and are written as aggregate-then-join:
   streamed side;
 * a foreign key that one parent may dominate is checked in blocks: the distinct (key, block)
   pairs look up the parent, and child rows join those pairs, so no task gets all of the
-  parent's children.
+  parent's children. Numbers that must be unique within the key are checked by the same join.
 
 A rule never filters rows: it adds the rule name to a row's list of violations, so
 accepted plus rejected rows always equal the input.
@@ -125,20 +125,22 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def check_unique(df: DataFrame, keys: list[str], rule: str) -> DataFrame:
+def check_unique(df: DataFrame, keys: list[str], rule: str, repeated: DataFrame | None = None) -> DataFrame:
     """Flag every row whose key (all parts non-NULL) is held by another row.
 
-    NULL key parts never collide, as in SQL UNIQUE constraints.
+    NULL key parts never collide, as in SQL UNIQUE constraints. repeated is what repeated_keys
+    gives for df, if it's there already: written to files, its size is known, and where it is small
+    the rows of df need not be shuffled.
     """
     flag = "_repeated_" + "_".join(keys)
-    dups = repeated_keys(df, keys).select(*keys, F.lit(True).alias(flag))
+    dups = (repeated if repeated is not None else repeated_keys(df, keys)).select(*keys, F.lit(True).alias(flag))
     joined = df.join(dups, on=keys, how="left")
     return add_violations(joined, violation(rule, F.col(flag))).drop(flag)
 
 
-def check_primary_key(df: DataFrame, key: str) -> DataFrame:
+def check_primary_key(df: DataFrame, key: str, repeated: DataFrame | None = None) -> DataFrame:
     """Flag every row whose non-NULL key occurs on another row (NULL keys fail not_null)."""
-    return check_unique(df, [key], f"primary_key:{key}")
+    return check_unique(df, [key], f"primary_key:{key}", repeated)
 
 
 def check_foreign_key(
@@ -164,6 +166,27 @@ def check_foreign_key(
     return add_violations(joined, rule).drop(found, part)
 
 
+def check_numbered_children(
+    df: DataFrame, key: str, number: str, block: Column, parents: DataFrame, carry: Iterable[str] = ()
+) -> DataFrame:
+    """Flag rows whose (key, number) is held by another row, and rows whose key names no row of parents.
+
+    As check_unique and check_foreign_key with the same block, but whole rows are shuffled once for
+    both. block must depend on number alone where there is one, and hold a bounded range of numbers.
+    """
+    found, part, repeated = "_parent_found", "_key_block", "_repeated_numbers"
+    df = df.withColumn(part, block)
+    held = df.filter(F.col(key).isNotNull()).groupBy(key, part, number).agg(F.count(F.lit(1)).alias("_rows"))
+    blocks = held.groupBy(key, part).agg(F.collect_list(F.when(F.col("_rows") > 1, F.col(number))).alias(repeated))
+    side = parents.select(F.col(key), *[F.col(c) for c in carry], F.lit(True).alias(found))
+    joined = df.join(blocks.join(side, on=key, how="left"), on=[key, part], how="left")
+    return add_violations(
+        joined,
+        violation(f"unique:{key},{number}", F.array_contains(repeated, F.col(number))),
+        violation(f"foreign_key:{key}", F.col(key).isNotNull() & F.col(found).isNull()),
+    ).drop(found, part, repeated)
+
+
 def accepted(df: DataFrame) -> DataFrame:
     return df.filter(F.size(F.col(VIOLATIONS)) == 0)
 

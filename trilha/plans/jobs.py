@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from trilha.operators.rules import VIOLATIONS, accepted
 from trilha.plans import children, load, reports
-from trilha.plans.silver import RAW_ID, TRIP_COLUMNS, child_rows, number_rows, trip_rows
+from trilha.plans.silver import RAW_ID, TRIP_COLUMNS, number_rows, numbered_child_rows, trip_rows, typed_trips
 from trilha.session import fresh_dir
 from trilha.sinks.snapshot import publish, read_published
-from trilha.sinks.staging import split_by_verdict, staged
+from trilha.sinks.staging import split_by_verdict, staged, with_staged_primary_key
 from trilha.sources.archives import read_archives, staged_members
 from trilha.sources.raw import read_raw
 from trilha.specs import SILVER_PAGAMENTO, SILVER_PASSAGEM, SILVER_TRECHO, SilverTable
@@ -44,7 +44,8 @@ def build_silver_viagem(spark: SparkSession, folder: str, root: str | None = Non
     to the input.
     """
     root = _root(spark, root, "silver_viagem")
-    trips, refused = split_by_verdict(trip_rows(read_raw(spark, folder, "raw_viagem")), "typed-trips")
+    typed = with_staged_primary_key(typed_trips(read_raw(spark, folder, "raw_viagem")), "id_viagem")
+    trips, refused = split_by_verdict(typed, "typed-trips")
     run = publish(spark, root, {"silver_viagem": trips.select(*TRIP_COLUMNS), "quarantine_viagem": _quarantine(refused, TRIP_COLUMNS)})
     return read_published(spark, root, "silver_viagem", run)
 
@@ -53,7 +54,7 @@ def _build_child(spark: SparkSession, folder: str, spec: SilverTable, root: str
     root = _root(spark, root, spec.name)
     trips = staged(accepted(trip_rows(read_raw(spark, folder, "raw_viagem"))).select("id_viagem"), "trip-ids")
     raw = read_raw(spark, folder, spec.raw, positioned=True)
-    rows, refused = split_by_verdict(child_rows(raw, spec, trips), f"typed-{spec.name}")
+    rows, refused = split_by_verdict(numbered_child_rows(raw, spec, trips), f"typed-{spec.name}")
     numbered = number_rows(rows, spec, raw).select(spec.identity, *spec.column_names)
     suffix = spec.name.split("_", 1)[1]
     run = publish(spark, root, {spec.name: numbered, f"quarantine_{suffix}": _quarantine(refused, spec.column_names)})

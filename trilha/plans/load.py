@@ -17,13 +17,13 @@ from trilha.plans.silver import (
     CHILD_SPECS,
     RAW_ID,
     TRIP_COLUMNS,
-    child_rows,
     number_rows,
-    trip_rows,
+    numbered_child_rows,
+    typed_trips,
 )
 from trilha.session import fresh_dir, run_id
 from trilha.sinks.snapshot import latest_run, publish, publish_counted, read_published
-from trilha.sinks.staging import split_by_verdict, staged
+from trilha.sinks.staging import split_by_verdict, staged, with_staged_primary_key
 from trilha.sources.archives import file_records, read_archives
 from trilha.operators.identity import SOURCE_FILE, SOURCE_ROW, with_position
 from trilha.sources.raw import read_raw
@@ -147,14 +147,15 @@ def publish_silver_layer(
     strict fails the whole publish, writing nothing, when any row breaks a rule (as an
     insert into constrained tables would); the error names the rules broken.
     """
-    trips, refused = split_by_verdict(trip_rows(raw["raw_viagem"]), "typed-trips")
+    typed = with_staged_primary_key(typed_trips(raw["raw_viagem"]), "id_viagem")
+    trips, refused = split_by_verdict(typed.select(RAW_ID, *TRIP_COLUMNS, VIOLATIONS), "typed-trips")
     tables = {
         SILVER_VIAGEM.name: trips.select(*TRIP_COLUMNS),
         "quarantine_viagem": refused.select(F.col(RAW_ID).alias("raw_id"), *TRIP_COLUMNS, VIOLATIONS),
     }
     for spec in CHILD_SPECS:
         raw_child = raw[spec.raw]
-        rows, refused = split_by_verdict(child_rows(raw_child, spec, trips), f"typed-{spec.name}")
+        rows, refused = split_by_verdict(numbered_child_rows(raw_child, spec, trips), f"typed-{spec.name}")
         tables[spec.name] = number_rows(rows, spec, raw_child).select(spec.identity, *spec.column_names)
         tables["quarantine_" + spec.name.split("_", 1)[1]] = refused.select(F.col(RAW_ID).alias("raw_id"), *spec.column_names, VIOLATIONS)
     if strict:

@@ -30,6 +30,7 @@ from trilha.operators.rules import (
     VIOLATIONS,
     accepted,
     check_foreign_key,
+    check_numbered_children,
     check_primary_key,
     check_unique,
     conform,
@@ -112,13 +113,28 @@ def child_rows(
     """
     raw, keep = _prepare(raw_child, spec, {c: F.col(c) for c in keep})
     rows = conform(raw, spec, keep)
+    if spec is SILVER_TRECHO:
+        return check_numbered_children(rows, *spec.unique, leg_block(), trips, carry)
     if spec.unique:
         rows = check_unique(rows, list(spec.unique), "unique:" + ",".join(spec.unique))
-    return check_foreign_key(rows, spec.foreign_key, trips, carry, leg_block() if spec is SILVER_TRECHO else None)
+    return check_foreign_key(rows, spec.foreign_key, trips, carry)
+
+
+def numbered_child_rows(raw_child: DataFrame, spec: SilverTable, trips: DataFrame) -> DataFrame:
+    """As child_rows, with the identity column where raw_child has file positions.
+
+    Rows are numbered before they are shuffled, so that none carries the name of its file along.
+    """
+    if not has_position(raw_child):
+        return child_rows(raw_child, spec, trips)
+    numbered = assign_identity(raw_child, spec.identity, raw_child).drop(SOURCE_FILE, SOURCE_ROW)
+    return child_rows(numbered, spec, trips, keep=(spec.identity,))
 
 
 def number_rows(rows: DataFrame, spec: SilverTable, positioned_input: DataFrame | None) -> DataFrame:
-    """Add the identity column to rows (normally the accepted ones)."""
+    """Add the identity column to rows (normally the accepted ones) that have none yet."""
+    if spec.identity in rows.columns:
+        return rows
     if positioned_input is not None and has_position(rows):
         return assign_identity(rows, spec.identity, positioned_input)
     # Input without a file position: a per-partition counter keeps numbers distinct.
