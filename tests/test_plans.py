@@ -50,3 +50,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     # the trip scan needs the 16 Silver source columns, never the 6 dropped ones
     for dropped in ("justificativa_urgencia_viagem", "cpf_viajante", "funcao", "descricao_funcao", "nome_orgao_solicitante"):
         assert dropped not in plan
+
+
+def test_agency_statistics_are_broadcast(spark, data_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that look too large
+    try:
+        plan = reports.spend_outliers_by_agency(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [nome_orgao_superior" in plan

@@ -169,14 +169,15 @@ def top_trips_per_agency(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def spend_outliers_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted trips whose total value is more than three population standard deviations
-    above their agency's mean. The per-agency statistics are an aggregate joined back."""
+    above their agency's mean. The per-agency statistics are an aggregate,
+    one row per agency, broadcast to the trips."""
     base = trips(spark, folder).filter(F.col("valor_total").isNotNull())
     stats = base.groupBy(AGENCY).agg(
         F.avg(F.col("valor_total").cast("double")).alias("agency_mean"),
         F.stddev_pop(F.col("valor_total").cast("double")).alias("agency_stddev"),
     )
     return (
-        base.join(stats, AGENCY)
+        base.join(F.broadcast(stats), AGENCY)
         .filter(F.col("valor_total").cast("double") > F.col("agency_mean") + F.lit(3.0) * F.col("agency_stddev"))
         .select("id_viagem", AGENCY, "valor_total", "agency_mean", "agency_stddev")
     )
