@@ -161,6 +161,22 @@ def test_rarer_words_get_classes_by_their_neighbours(spark, monkeypatch):
     assert np.allclose(broadcast, joined)
 
 
+def test_often_seen_words_are_looked_up_only_beyond_the_most_that_are_broadcast(spark, monkeypatch):
+    # Made-up texts: 50 words seen 20 to 69 times each, none of them a notable share of the corpus, and 30 seen once.
+    often = {f"w{i:02}": 20 + i for i in range(50)} | {"the": 3000}
+    words = [w for w, n in often.items() for _ in range(n)] + [f"once{i}" for i in range(30)]
+    random.Random(5).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::40]), None, "") for i in range(40)], SCHEMA)
+    monkeypatch.setattr(class_lm, "CLUSTERED_SHARE", 0.1)
+    models = []
+    for most in (60, 11):
+        monkeypatch.setattr(class_lm, "BROADCAST_SHARE", 1 / most)
+        models.append(class_lm.train(docs))
+        ranked = sorted(often, key=often.get, reverse=True)[:most]
+        assert models[-1].known.tolist() == sorted(hash_words(pa.array([" ".join(ranked)]))[0].view(np.int64).tolist())
+    assert np.allclose(models[0].transitions, models[1].transitions)
+
+
 def test_fingerprints_tell_edited_from_other_texts():
     def likeness(a, b):
         return np.mean([a[i : i + 4] == b[i : i + 4] for i in range(0, len(a), 4)])

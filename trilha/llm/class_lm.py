@@ -6,9 +6,9 @@ moves to the class where the class bigrams of the corpus become likeliest. Then
 CLASSED_FROM times or more joins the class that suits its neighbours best. The rest
 have fixed classes by length, so that also words never seen in training have one.
 
-Word counts cover the whole corpus and are never sent around whole. A word that makes up more than a
-given share of all tokens is one of a bounded number, and only such words are broadcast;
-counts and classes of rarer ones are joined to the documents that hold them.
+Word counts cover the whole corpus and are never sent around whole. Only words seen CLASSED_FROM times
+or more are broadcast, and of those no more than a fixed number, the most frequent ones;
+counts and classes of the others are joined to the documents that hold them.
 """
 
 from __future__ import annotations
@@ -57,6 +57,12 @@ def _lookup(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == values, at, -1)
 
 
+def _lookup_distinct(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """As _lookup, but searching each distinct value once and in order, which is faster among many keys."""
+    distinct, at = np.unique(values, return_inverse=True)
+    return _lookup(keys, distinct)[at]
+
+
 def _units(words: np.ndarray, clustered: np.ndarray) -> np.ndarray:
     """Clustered words by position, the others behind them by length."""
     at = _lookup(clustered, words)
@@ -181,6 +187,14 @@ def cluster_words(pairs: DataFrame, words: int, rounds: int | None = None) -> tu
     return classes, table
 
 
+def _known_from(counts: DataFrame) -> int:
+    """The fewest occurrences, CLASSED_FROM at least, that no more than 1 / BROADCAST_SHARE words reach."""
+    often = counts.where((F.col("n") >= CLASSED_FROM) & (F.col("word") != END))
+    sizes = often.groupBy("n").agg(F.count("*").alias("words")).toPandas().sort_values("n", ascending=False)  # few rows: different counts add up to the corpus at most
+    too_many = sizes["n"][sizes["words"].cumsum() > 1 / BROADCAST_SHARE]
+    return int(too_many.max()) + 1 if len(too_many) else CLASSED_FROM
+
+
 def _often_seen(counts: DataFrame) -> np.ndarray:
     """A bitmap of WORD_BITS bits, by hash, of the words seen CLASSED_FROM times or more; a few others have their bit set too."""
     bit = F.expr(f"(word >> 16 & {WORD_BITS - 1}) + 1")
@@ -247,21 +261,21 @@ def class_other_words(texts: DataFrame, clustered: np.ndarray, classes: np.ndarr
     return staged(profiles.where(F.col("seen") >= CLASSED_FROM).select("word", "near").mapInArrow(choose, "word long, class long"), "word-classes")
 
 
-def _count_class_pairs(texts: DataFrame, known: np.ndarray, known_classes: np.ndarray, chosen: DataFrame, often: np.ndarray) -> np.ndarray:
+def _count_class_pairs(texts: DataFrame, known: np.ndarray, known_classes: np.ndarray, chosen: DataFrame, others: np.ndarray) -> np.ndarray:
     """How often each class follows each other one in all texts.
 
     Pairs of known words are counted where they are read. Of the others, only words in the bitmap can have
-    a class by their neighbours; it's looked up in chosen.
+    a class by their neighbours; it's looked up in chosen. Without such words, no word is looked up.
     """
     span = CLASSES + LENGTHS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4000):
             words = _with_ends(batch["text"])[0]
-            at, bit = _lookup(known, words), words >> 16 & (WORD_BITS - 1)
+            at, bit = _lookup_distinct(known, words), words >> 16 & (WORD_BITS - 1)
             own = CLASSES + (words & 15)
             own[at >= 0] = known_classes[at[at >= 0]]
-            own[(at < 0) & (words != END) & (often[bit >> 3] >> (bit & 7) & 1 == 1)] = -1  # to be looked up
+            own[(at < 0) & (words != END) & (others[bit >> 3] >> (bit & 7) & 1 == 1)] = -1  # to be looked up
             words, own = np.insert(words, 0, END), np.insert(own, 0, CLASSES)  # a text begins behind an end
             open_ = np.minimum(own[:-1], own[1:]) < 0
             cells = np.bincount((own[:-1] * span + own[1:])[~open_], minlength=span * span)
@@ -289,6 +303,7 @@ class ClassModel:
     counts: DataFrame
     tokens: int
     types: int
+    known_from: int  # occurrences from which a word is known
     known: np.ndarray  # frequent words, sorted
     known_counts: np.ndarray
     known_classes: np.ndarray
@@ -305,7 +320,8 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
     tokens, types, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    known = counts.where((F.col("n") > tokens * BROADCAST_SHARE) & (F.col("word") != END)).orderBy("word").toPandas()
+    known_from = _known_from(counts)
+    known = counts.where((F.col("n") >= known_from) & (F.col("word") != END)).orderBy("word").toPandas()
     words, known_counts = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
     clustered = words[known_counts > max(tokens * CLUSTERED_SHARE, 20)]
     pairs = staged(texts.mapInArrow(_count_pairs(clustered), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "pairs")
@@ -320,7 +336,7 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
     at = sums["class"].to_numpy(np.int64)
     class_tokens, class_types = np.zeros(CLASSES + LENGTHS), np.zeros(CLASSES + LENGTHS)
     class_tokens[at], class_types[at] = sums["n"], sums["types"]
-    known = counts.where((F.col("n") > tokens * BROADCAST_SHARE) & (F.col("word") != END)).orderBy("word").toPandas()
+    known = counts.where((F.col("n") >= known_from) & (F.col("word") != END)).orderBy("word").select("class").toPandas()
     known_classes, own = known["class"].to_numpy(np.int64).copy(), classes[: len(clustered)]
     places = _lookup(words, clustered)
     for moved, sign in ((known_classes[places], -1), (own, 1)):  # the table of counts has clustered words by length
@@ -328,11 +344,11 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
         np.add.at(class_types, moved, sign)
     known_classes[places] = own
 
-    table = _count_class_pairs(texts, words, known_classes, chosen, often)
+    table = _count_class_pairs(texts, words, known_classes, chosen, _often_seen(counts.where(F.col("n") < known_from)))
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * len(table))
     transitions = np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5))
     discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    return ClassModel(counts, int(tokens), int(types), words, known_counts, known_classes, transitions, class_tokens, class_types, discount)
+    return ClassModel(counts, int(tokens), int(types), known_from, words, known_counts, known_classes, transitions, class_tokens, class_types, discount)
 
 
 def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -352,7 +368,7 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
         totals = np.log10(np.maximum(m["class_tokens"], 1))
         for batch in small_batches(batches):
             words, at = _with_ends(batch["text"])
-            found, ends = _lookup(m["known"], words), words == END
+            found, ends = _lookup_distinct(m["known"], words), words == END
             counted = found >= 0
             counts, classes = np.zeros(len(words)), np.where(ends, CLASSES, -1)  # -1: to be looked up
             counts[counted], classes[counted] = m["known_counts"][found[counted]], m["known_classes"][found[counted]]
@@ -377,7 +393,7 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
         partial, f"row long, id {kind}, n_tokens long, n_known long, base double, value double, " + ", ".join(f"{c} array<long>" for c in lists_of)
     ), "partial-scores")
     rare = partials.select("row", F.explode(F.arrays_zip(*lists_of)).alias("w")).select("row", "w.*")
-    rarely = model.counts.where(F.col("n") <= model.tokens * BROADCAST_SHARE)
+    rarely = model.counts.where(F.col("n") < model.known_from)
     n, own, span = F.col("n"), F.col("class"), CLASSES + LENGTHS
     transitions = F.lit(model.transitions.ravel())
 
